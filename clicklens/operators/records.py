@@ -34,10 +34,18 @@ QUARANTINE_REASONS = [
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Apply it after narrowing the rows to the columns a job needs, so the
-    shuffle carries as little as possible.
+    ``df`` must carry the record key and only columns derived from the
+    record, so copies of a record stay equal in every column. Collapsing
+    whole rows then equals keeping one row per key, and it plans as a hash
+    aggregate on the row (a keyed ``dropDuplicates`` keeps its other columns
+    with ``first()``, which forces a sort-based aggregate). Apply it after
+    narrowing the rows to the columns a job needs, so the shuffle carries as
+    little as possible.
     """
-    return df.dropDuplicates(schemas.RECORD_KEY)
+    missing = [c for c in schemas.RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"record key columns missing: {missing}")
+    return df.distinct()
 
 
 def _parts(df: DataFrame) -> dict[str, Column]:
@@ -99,7 +107,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def project_clicks(records: DataFrame, event_time: str = "timestamp") -> DataFrame:
+def project_clicks(records: DataFrame, event_time: str = "timestamp", keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode records into clicks: url, payload time and event time.
 
     ``valid`` marks records whose value is one JSON object with ``url`` and
@@ -107,6 +115,7 @@ def project_clicks(records: DataFrame, event_time: str = "timestamp") -> DataFra
     follow the coercions of :func:`clicklens.functions.json.url_text` and
     :func:`clicklens.functions.json.epoch_seconds`, and are null for invalid
     records. ``event_time`` is the record timestamp, whatever ``time`` says.
+    Columns named in ``keep`` (such as a processing clock) are passed through.
     """
     df = _with_parts(records)
     valid = _valid(df)
@@ -118,12 +127,13 @@ def project_clicks(records: DataFrame, event_time: str = "timestamp") -> DataFra
         F.when(valid, J.url_text(J.field(F.col("_doc"), "url"))).alias("url"),
         F.when(valid, J.epoch_seconds(J.field(F.col("_doc"), "time"))).alias("time"),
         F.col(event_time).alias("event_time"),
+        *keep,
     )
 
 
-def valid_clicks(records: DataFrame, event_time: str = "timestamp") -> DataFrame:
+def valid_clicks(records: DataFrame, event_time: str = "timestamp", keep: tuple[str, ...] = ()) -> DataFrame:
     """Only the valid clicks of :func:`project_clicks`, without the flag."""
-    return project_clicks(records, event_time).where("valid").drop("valid")
+    return project_clicks(records, event_time, keep).where("valid").drop("valid")
 
 
 def quarantine_reason(df: DataFrame) -> Column:
@@ -157,6 +167,3 @@ def quarantine_bad_records(records: DataFrame) -> DataFrame:
     )
 
 
-def split_clicks(records: DataFrame, event_time: str = "timestamp") -> tuple[DataFrame, DataFrame]:
-    """(valid clicks, quarantined records) from one decoding of the records."""
-    return valid_clicks(records, event_time), quarantine_bad_records(records)
