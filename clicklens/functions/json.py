@@ -7,8 +7,8 @@ whole-stage code generation with no Python in the path.
 Two details of Spark's parser shape these helpers:
 
 * It stops after the first complete document and ignores what follows, so
-  ``{"a":1} junk`` would parse. :func:`single_document` wraps the text in an
-  array with a sentinel element to tell one document from several.
+  ``{"a":1} junk`` would parse. :func:`document_of` wraps the text in an array
+  with a sentinel element to tell one document from several.
 * It rejects objects that repeat a field name unless
   ``spark.sql.variant.allowDuplicateKeys`` is on, in which case the last
   occurrence wins (see :func:`clicklens.settings.prepare`).
@@ -29,9 +29,20 @@ def _wrapped(text: Column, sentinel: str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + sentinel + "]")))
 
 
-def single_document(text: Column) -> Column:
+def wrapped_parses(text: Column) -> tuple[Column, Column]:
+    """The two parses :func:`document_of` needs: ``[text,null]`` and ``[text,[]]``.
+
+    The second is only computed for text containing ``]``. Select both into
+    columns first and pass the column references on, so each parse runs
+    once per row.
+    """
+    return _wrapped(text, "null"), F.when(text.contains("]"), _wrapped(text, "[]"))
+
+
+def document_of(text: Column, first: Column, second: Column) -> Column:
     """The variant of ``text`` if it holds exactly one JSON document, else null.
 
+    ``first`` and ``second`` are the parses from :func:`wrapped_parses`.
     ``[text,null]`` must parse to two elements ending in JSON null. The
     parser could still close that array early at a ``]`` inside ``text``
     and ignore the rest, so text containing ``]`` must also parse as
@@ -39,13 +50,11 @@ def single_document(text: Column) -> Column:
     parses on the same element, which cannot be null and ``[]`` at once.
     Surrounding white space is allowed; empty text is not a document.
     """
-    first = _wrapped(text, "null")
     first_ok = (
         first.isNotNull()
         & F.is_variant_null(F.try_variant_get(first, "$[1]", "variant"))
         & F.try_variant_get(first, "$[2]", "variant").isNull()
     )
-    second = _wrapped(text, "[]")
     second_ok = (
         second.isNotNull()
         & (F.to_json(F.try_variant_get(second, "$[1]", "variant")) == F.lit("[]"))

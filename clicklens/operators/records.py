@@ -12,6 +12,8 @@ sit at different offsets and stay separate.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,38 +50,55 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _parts(df: DataFrame) -> dict[str, Column]:
-    value_text = J.utf8_text(F.col("value"))
-    key_text = J.utf8_text(F.col("key"))
-    value_doc = J.single_document(value_text)
-    key_doc = J.single_document(key_text)
-    return {
-        "value_text": value_text,
-        "value_doc": value_doc,
-        "key_ok": F.col("key").isNull() | key_doc.isNotNull(),
-    }
-
-
 def _with_parts(df: DataFrame) -> DataFrame:
+    """Add the decoding steps as columns, one projection per step.
+
+    Each expensive step (UTF-8 check, JSON parse) is selected into its own
+    column and later steps refer to that column, so Spark evaluates it once
+    per row and keeps every projection small enough for code generation.
+    """
     prepare(df.sparkSession)
-    parts = _parts(df)
-    return df.select(
+    texts = df.select("*", J.utf8_text(F.col("value")).alias("_value_text"), J.utf8_text(F.col("key")).alias("_key_text"))
+    value_first, value_second = J.wrapped_parses(F.col("_value_text"))
+    key_first, key_second = J.wrapped_parses(F.col("_key_text"))
+    parsed = texts.select(
         "*",
-        parts["value_text"].alias("_value_text"),
-        parts["value_doc"].alias("_doc"),
-        parts["key_ok"].alias("_key_ok"),
-    ).select(
+        value_first.alias("_v1"),
+        value_second.alias("_v2"),
+        key_first.alias("_k1"),
+        key_second.alias("_k2"),
+    )
+    docs = parsed.select(
+        *df.columns,
+        "_value_text",
+        J.document_of(F.col("_value_text"), F.col("_v1"), F.col("_v2")).alias("_doc"),
+        (F.col("key").isNull() | J.document_of(F.col("_key_text"), F.col("_k1"), F.col("_k2")).isNotNull()).alias(
+            "_key_ok"
+        ),
+    )
+    typed = docs.select(
         "*",
         F.col("_doc").isNotNull().alias("_value_ok"),
         F.when(F.col("_doc").isNotNull(), J.document_type(F.col("_value_text"))).alias("_type"),
-    ).select(
+        J.field(F.col("_doc"), "url").alias("_url"),
+        J.field(F.col("_doc"), "time").alias("_time"),
+    )
+    flagged = typed.select(
         "*",
-        ((F.col("_type") == "object") & J.field_present(F.col("_doc"), "url")).alias("_has_url"),
-        ((F.col("_type") == "object") & J.field_present(F.col("_doc"), "time")).alias("_has_time"),
+        ((F.col("_type") == "object") & F.col("_url").isNotNull()).alias("_has_url"),
+        ((F.col("_type") == "object") & F.col("_time").isNotNull()).alias("_has_time"),
+    ).select("*", _valid().alias("_valid"))
+    # Decode metrics are observed here. The observation also stops Spark from
+    # copying the decoding into filters pushed down towards the scan (a filter
+    # on validity or url would otherwise parse every record a second time).
+    return flagged.observe(
+        f"decode-{uuid.uuid4().hex[:8]}",
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_valid")).alias("valid_clicks"),
     )
 
 
-def _valid(df: DataFrame) -> Column:
+def _valid() -> Column:
     return (
         F.col("_value_ok") & (F.col("_type") == "object") & F.col("_has_url") & F.col("_has_time") & F.col("_key_ok")
     )
@@ -118,14 +137,14 @@ def project_clicks(records: DataFrame, event_time: str = "timestamp", keep: tupl
     Columns named in ``keep`` (such as a processing clock) are passed through.
     """
     df = _with_parts(records)
-    valid = _valid(df)
+    valid = F.col("_valid")
     return df.select(
         "topic",
         "partition",
         "offset",
         valid.alias("valid"),
-        F.when(valid, J.url_text(J.field(F.col("_doc"), "url"))).alias("url"),
-        F.when(valid, J.epoch_seconds(J.field(F.col("_doc"), "time"))).alias("time"),
+        F.when(valid, J.url_text(F.col("_url"))).alias("url"),
+        F.when(valid, J.epoch_seconds(F.col("_time"))).alias("time"),
         F.col(event_time).alias("event_time"),
         *keep,
     )
@@ -156,7 +175,7 @@ def quarantine_bad_records(records: DataFrame) -> DataFrame:
     kept unchanged so the records can be inspected or replayed.
     """
     df = _with_parts(records)
-    return df.where(~_valid(df)).select(
+    return df.where(~F.col("_valid")).select(
         "topic",
         "partition",
         "offset",

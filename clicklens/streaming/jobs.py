@@ -95,7 +95,7 @@ def live_clock(stream: DataFrame, name: str = "proc_time") -> DataFrame:
 
 def url_counts(clicks: DataFrame, clock: str = "proc_time", params: JobParams = DEFAULTS) -> DataFrame:
     """Per-URL counts per processing-time window, as ``counts`` messages."""
-    timed = clicks.select("url", clock).withWatermark(clock, "0 seconds")
+    timed = clicks.where(F.col(clock).isNotNull()).select("url", clock).withWatermark(clock, "0 seconds")
     return messages.encode_counts(windows.tumbling_counts(timed, clock, params.count_window))
 
 

@@ -24,6 +24,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return ("struct", tuple(_norm(x) for x in v.values()))
+    if isinstance(v, tuple):
+        return ("struct", tuple(_norm(x) for x in v))
+    if isinstance(v, list):
+        return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
