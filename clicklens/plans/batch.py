@@ -18,7 +18,7 @@ from clicklens.sources import tables
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return tables.read_records(spark, data_dir)
+    return tables.spread_small_scan(tables.read_records(spark, data_dir))
 
 
 def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
