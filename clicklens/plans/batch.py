@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import joins, listed, messages, records, windows
-from clicklens.settings import DEFAULTS, prepare
-from clicklens.sources import tables
+from clicklens.settings import CLICKS_TOPIC, DEFAULTS, prepare, run_dir
+from clicklens.sources import tables, topics
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +111,11 @@ def listed_url_minutes_backfill(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def publish_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records for topic ``clicks`` built from the click log."""
-    return messages.publish_clicks(tables.read_web_clicks(spark, data_dir))
+    """Publish the click log to topic ``clicks``; returns the records as written.
+
+    Records go to a topic table under the session's checkpoint folder (a run
+    folder of its own), from where they are read back.
+    """
+    records_out = messages.publish_clicks(tables.read_web_clicks(spark, data_dir))
+    path = topics.write_topic(records_out, run_dir(spark, "publish_clicks"), CLICKS_TOPIC)
+    return spark.read.schema(records_out.schema).parquet(path)

@@ -105,3 +105,83 @@ def test_url_counts_live_counts_every_click_once(spark, data_dir):
     per_url = {r["url"]: r["s"] for r in df.groupBy("url").agg(F.sum("count").alias("s")).collect()}
     assert per_url == {r["url"]: r["count"] for r in clicks.collect()}
     assert df.groupBy("url", "window_start").count().where("count > 1").count() == 0
+
+
+LOWER_BOUNDS = """
+, pos AS (
+  SELECT topic, "partition", "offset", min(file_row_number) AS rn
+  FROM read_parquet('{path}', file_row_number = true) GROUP BY ALL
+), ordered AS (
+  SELECT c.*, p.rn,
+         max(epoch_us(c.event_time)) OVER (ORDER BY p.rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_us
+  FROM clicks c JOIN pos p USING (topic, "partition", "offset")
+), mark AS (SELECT max(epoch_us(event_time)) - 20000000 AS m FROM clicks)
+"""
+
+SLIDING_BOUNDS = LOWER_BOUNDS + """
+, hops AS (
+  SELECT (epoch_us(event_time) // 5000000) * 5000000 - i * 5000000 AS s, prior_us
+  FROM ordered, (VALUES (0), (1)) hop(i)
+)
+SELECT s, count(*) AS upper,
+       count(*) FILTER (WHERE prior_us IS NULL OR s + 10000000 > prior_us - 20000000) AS lower
+FROM hops, mark WHERE s + 10000000 <= m GROUP BY s
+"""
+
+MINUTE_BOUNDS = LOWER_BOUNDS + """
+, buckets AS (
+  SELECT o.url, (epoch_us(o.event_time) // 60000000) * 60000000 AS s, o.prior_us
+  FROM ordered o JOIN url_lookup l ON o.url = l.url
+)
+SELECT url, s, count(*) AS upper,
+       count(*) FILTER (WHERE prior_us IS NULL OR s + 60000000 > prior_us - 20000000) AS lower
+FROM buckets, mark WHERE s + 60000000 <= m GROUP BY url, s
+"""
+
+
+def _micros(ts):
+    import datetime as dt
+
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    return (ts - epoch) // dt.timedelta(microseconds=1)
+
+
+@pytest.fixture(scope="module")
+def busier_dir():
+    from tests.conftest import data_root
+
+    return f"{data_root()}/sf0.01"
+
+
+def _bounds(folder, template):
+    sql = reference_sql("count_total").split("-- uses: clicks")[0]
+    body = template.format(path=f"{folder}/click_records.parquet")
+    return duck(folder).sql(sql + body).fetchall()
+
+
+def test_sliding_totals_late_drop_meets_both_bounds(spark, busier_dir):
+    df = streams.sliding_totals_late_drop(spark, busier_dir)
+    got = {_micros(r["window_start"]): r["total"] for r in df.collect()}
+    assert len(got) == df.count()
+    bounds = {s: (lower, upper) for s, upper, lower in _bounds(busier_dir, SLIDING_BOUNDS)}
+    assert set(got) <= set(bounds)
+    for start, (lower, upper) in bounds.items():
+        if lower:
+            assert start in got, start
+        if start in got:
+            assert lower <= got[start] <= upper
+
+
+def test_listed_minutes_late_drop_meets_both_bounds(spark, busier_dir):
+    df = streams.listed_url_minutes_late_drop(spark, busier_dir)
+    got = {(r["url"], _micros(r["window_start"])): r["count"] for r in df.collect()}
+    assert len(got) == df.count()
+    bounds = {(u, s): (lower, upper) for u, s, upper, lower in _bounds(busier_dir, MINUTE_BOUNDS)}
+    assert set(got) <= set(bounds)
+    for key, (lower, upper) in bounds.items():
+        if lower:
+            assert key in got, key
+        if key in got:
+            assert lower <= got[key] <= upper
