@@ -39,8 +39,8 @@ def wrapped_parses(text: Column) -> tuple[Column, Column]:
     return _wrapped(text, "null"), F.when(text.contains("]"), _wrapped(text, "[]"))
 
 
-def document_of(text: Column, first: Column, second: Column) -> Column:
-    """The variant of ``text`` if it holds exactly one JSON document, else null.
+def document_ok(text: Column, first: Column, second: Column) -> Column:
+    """Whether ``text`` holds exactly one JSON document.
 
     ``first`` and ``second`` are the parses from :func:`wrapped_parses`.
     ``[text,null]`` must parse to two elements ending in JSON null. The
@@ -48,7 +48,9 @@ def document_of(text: Column, first: Column, second: Column) -> Column:
     and ignore the rest, so text containing ``]`` must also parse as
     ``[text,[]]`` ending in an empty array: an early close would end both
     parses on the same element, which cannot be null and ``[]`` at once.
-    Surrounding white space is allowed; empty text is not a document.
+    Surrounding white space is allowed; empty text is not a document. The
+    document itself is element ``$[0]`` of ``first``; reading fields through
+    that path avoids copying it out.
     """
     first_ok = (
         first.isNotNull()
@@ -60,8 +62,21 @@ def document_of(text: Column, first: Column, second: Column) -> Column:
         & (F.to_json(F.try_variant_get(second, "$[1]", "variant")) == F.lit("[]"))
         & F.try_variant_get(second, "$[2]", "variant").isNull()
     )
-    ok = F.when(first_ok & ~text.contains("]"), True).when(first_ok, second_ok).otherwise(False)
-    return F.when(ok, F.try_variant_get(first, "$[0]", "variant"))
+    return F.when(first_ok & ~text.contains("]"), True).when(first_ok, second_ok).otherwise(False)
+
+
+def document_of(text: Column, first: Column, second: Column) -> Column:
+    """The variant of ``text`` if it holds exactly one JSON document, else null."""
+    return F.when(document_ok(text, first, second), F.try_variant_get(first, "$[0]", "variant"))
+
+
+# A JSON string with no escapes and no control characters: the usual message key.
+_PLAIN_JSON_STRING = r'^"[^"\\\x00-\x1f]*"$'
+
+
+def plain_json_string(text: Column) -> Column:
+    """Whether ``text`` is a JSON string literal without escapes (valid without parsing)."""
+    return text.rlike(_PLAIN_JSON_STRING)
 
 
 def document_type(text: Column) -> Column:
@@ -77,13 +92,14 @@ def document_type(text: Column) -> Column:
     )
 
 
-def field(doc: Column, name: str) -> Column:
+def field(doc: Column, name: str, prefix: str = "$") -> Column:
     """Top-level field of an object document as a variant.
 
     Null when the field is absent; a variant holding JSON null when the
-    field is present with a null value.
+    field is present with a null value. ``prefix`` is the path of the
+    document inside ``doc`` (``$[0]`` for a wrapped parse).
     """
-    return F.try_variant_get(doc, f"$.{name}", "variant")
+    return F.try_variant_get(doc, f"{prefix}.{name}", "variant")
 
 
 def field_present(doc: Column, name: str) -> Column:

@@ -56,32 +56,44 @@ def _with_parts(df: DataFrame) -> DataFrame:
     Each expensive step (UTF-8 check, JSON parse) is selected into its own
     column and later steps refer to that column, so Spark evaluates it once
     per row and keeps every projection small enough for code generation.
+    Keys that are plain JSON strings (the usual case) are accepted without
+    parsing.
     """
     prepare(df.sparkSession)
-    texts = df.select("*", J.utf8_text(F.col("value")).alias("_value_text"), J.utf8_text(F.col("key")).alias("_key_text"))
+    texts = df.select(
+        "*",
+        J.utf8_text(F.col("value")).alias("_value_text"),
+        J.utf8_text(F.col("key")).alias("_key_text"),
+    ).select("*", J.plain_json_string(F.col("_key_text")).alias("_key_plain"))
     value_first, value_second = J.wrapped_parses(F.col("_value_text"))
     key_first, key_second = J.wrapped_parses(F.col("_key_text"))
+    unparsed_key = F.col("_key_text").isNotNull() & ~F.col("_key_plain")
     parsed = texts.select(
         "*",
         value_first.alias("_v1"),
         value_second.alias("_v2"),
-        key_first.alias("_k1"),
-        key_second.alias("_k2"),
+        F.when(unparsed_key, key_first).alias("_k1"),
+        F.when(unparsed_key, key_second).alias("_k2"),
     )
     docs = parsed.select(
         *df.columns,
         "_value_text",
-        J.document_of(F.col("_value_text"), F.col("_v1"), F.col("_v2")).alias("_doc"),
-        (F.col("key").isNull() | J.document_of(F.col("_key_text"), F.col("_k1"), F.col("_k2")).isNotNull()).alias(
-            "_key_ok"
-        ),
+        "_v1",
+        J.document_ok(F.col("_value_text"), F.col("_v1"), F.col("_v2")).alias("_value_ok"),
+        (
+            F.col("key").isNull()
+            | F.coalesce(F.col("_key_plain"), F.lit(False))
+            | J.document_ok(F.col("_key_text"), F.col("_k1"), F.col("_k2"))
+        ).alias("_key_ok"),
     )
     typed = docs.select(
-        "*",
-        F.col("_doc").isNotNull().alias("_value_ok"),
-        F.when(F.col("_doc").isNotNull(), J.document_type(F.col("_value_text"))).alias("_type"),
-        J.field(F.col("_doc"), "url").alias("_url"),
-        J.field(F.col("_doc"), "time").alias("_time"),
+        *df.columns,
+        "_value_text",
+        "_value_ok",
+        "_key_ok",
+        F.when(F.col("_value_ok"), J.document_type(F.col("_value_text"))).alias("_type"),
+        F.when(F.col("_value_ok"), J.field(F.col("_v1"), "url", "$[0]")).alias("_url"),
+        F.when(F.col("_value_ok"), J.field(F.col("_v1"), "time", "$[0]")).alias("_time"),
     )
     flagged = typed.select(
         "*",
