@@ -198,3 +198,15 @@ def quarantine_bad_records(records: DataFrame) -> DataFrame:
     )
 
 
+
+
+def register_clicks(clicks: DataFrame, name: str = "clicks") -> DataFrame:
+    """Expose clicks as a named view whose time column is the record timestamp.
+
+    ``clicks`` comes from :func:`valid_clicks` (batch or streaming); the view
+    has ``url`` and ``event_time`` (the record timestamp, never the payload
+    ``time``), so SQL over it windows by event time. Returns the view as a
+    DataFrame.
+    """
+    clicks.select("url", "event_time").createOrReplaceTempView(name)
+    return clicks.sparkSession.table(name)

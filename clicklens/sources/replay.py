@@ -42,19 +42,27 @@ class TopicReplay:
         root: str,
         batches: int = 1,
         clock: DataFrame | None = None,
+        batch_of: str | None = None,
     ):
         """``clock``, when given, holds (partition, offset, proc_time): the time
         each record was read. It is joined onto the staged records so a replay
         can carry the read times of the original run as its processing clock.
+
+        ``batch_of`` names a column of ``records`` that already says which
+        micro-batch (0, 1, ...) each record belongs to, as recorded by an
+        earlier run; ``batches`` must then cover its largest value. Without
+        it the dump is cut into ``batches`` equal slices in table order.
         """
         if batches < 1:
             raise ValueError("batches must be at least 1")
         self.spark = spark
-        self.records = records
+        self.batch_of = batch_of
+        self.records = records.drop(batch_of) if batch_of else records
+        self.tagged = records
         self.root = root.rstrip("/")
         self.batches = batches
         self.clock = clock
-        self.schema: StructType = records.schema
+        self.schema: StructType = self.records.schema
         if clock is not None:
             self.schema = StructType(list(records.schema.fields) + [clock.schema["proc_time"]])
         self.released: list[int] = []
@@ -69,6 +77,8 @@ class TopicReplay:
 
     def stage(self) -> TopicReplay:
         """Number, de-duplicate, slice and write the dump (one pass)."""
+        if self.batch_of:
+            return self._stage_recorded()
         positioned = self.records.withColumn(_POS, F.monotonically_increasing_id())
         # monotonically_increasing_id puts the scan partition in the upper
         # 31 bits and the row's place within it in the lower 33.
@@ -95,6 +105,15 @@ class TopicReplay:
         fs.mkdirs(self.spark, self.landing)
         return self
 
+    def _stage_recorded(self) -> TopicReplay:
+        names = self.records.schema.names
+        first = self.tagged.groupBy(*names).agg(F.min(self.batch_of).cast("int").alias(_SLICE))
+        if self.clock is not None:
+            first = first.join(self.clock.select("partition", "offset", "proc_time"), ["partition", "offset"], "left")
+        first.select(*self.schema.names, _SLICE).write.mode("errorifexists").partitionBy(_SLICE).parquet(self.staging)
+        fs.mkdirs(self.spark, self.landing)
+        return self
+
     def stream(self) -> DataFrame:
         """A file stream over the released slices, with the dump's schema."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.landing}/batch-*")
