@@ -46,8 +46,16 @@ def project_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records that are not valid clicks, with the reason."""
-    return records.distinct_records(records.quarantine_bad_records(_records(spark, data_dir)))
+    """Set aside the distinct records that are not valid clicks, with the reason.
+
+    The records are written to their own quarantine table (a run folder
+    under the session's checkpoint directory) and returned from it; the
+    counting jobs only ever see valid clicks.
+    """
+    bad = records.distinct_records(records.quarantine_bad_records(_records(spark, data_dir)))
+    path = f"{run_dir(spark, 'quarantine')}/click_records"
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def url_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run.start([jobs.counts_output(clicks), jobs.quarantine_output(stream)])
     run.feed(replay, _all_slices(replay))
     run.stop()
-    run.flush_open_windows("counts")
+    run.flush_open_counts()
     return run.read("counts")
 
 
@@ -127,7 +127,7 @@ def clickstream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _click_job(run, replay, multiplicity)
     run.feed(replay, _all_slices(replay))
     run.stop()
-    run.flush_open_windows("counts")
+    run.flush_open_counts()
     return jobs.tagged({name: run.read(name) for name in ("counts", "total", "console")})
 
 
@@ -147,7 +147,7 @@ def checkpoint_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     run.drain()
     run.feed(replay, list(range(3, replay.batches)))
     run.stop()
-    run.flush_open_windows("counts", attempt="after")
+    run.flush_open_counts(attempt="after")
     parts = [
         jobs.tagged({name: run.read(name, attempt) for name in ("counts", "total", "console")})
         for attempt in ("before", "after")

@@ -6,7 +6,7 @@ directory. Every output is its own query with its own checkpoint and its own
 leaves the others untouched, and a query started again on the same
 checkpoint resumes after its last committed micro-batch.
 
-For a finite replay, :meth:`StreamRun.flush_open_windows` ends the input:
+For a finite replay, :meth:`StreamRun.flush_open_counts` ends the input:
 processing time moves past every window once the input is exhausted, so the
 windows still open in a query's state are final. They are read from the
 checkpoint with Spark's state data source and stored as one last batch.
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicklens.operators.messages import encode_counts
 from clicklens.sources import fs
 from clicklens.sources.replay import TopicReplay
 from clicklens.streaming.jobs import Output
@@ -41,7 +42,9 @@ class StreamRun:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.trigger = trigger
-        self.state_partitions = state_partitions
+        # A query's state partition count is fixed by its first run; size it
+        # to the cluster's task slots unless the caller chooses.
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.kafka_servers = kafka_servers
         self.outputs: dict[str, Output] = {}
         self.sinks: dict[str, BatchTableSink] = {}
@@ -114,31 +117,27 @@ class StreamRun:
             time.sleep(0.05)
         self.stop()
 
-    def flush_open_windows(self, name: str, checkpoint: str | None = None, attempt: str = "out") -> None:
-        """Store the windows still open in ``name``'s state as a final batch.
+    def flush_open_counts(self, name: str = "counts", attempt: str = "out") -> None:
+        """Store the per-URL windows still open in a counts query's state as a final batch.
 
-        Only valid once the input has ended for good. The rows are built by
-        the same encoding as the query's own output.
+        Only valid once the input has ended for good: processing time then
+        passes every open window, so their counts are final. The state of the
+        last committed micro-batch is read with Spark's state data source
+        (key: url and window; value: the count) and encoded like the query's
+        own output.
         """
-        location = checkpoint or self.checkpoint(name)
+        location = self.checkpoint(name)
         commits = [int(n) for n in fs.list_names(self.spark, f"{location}/commits") if n.isdigit()]
         if not commits:
             return
         state = self.spark.read.format("statestore").load(location)
-        output = self.outputs[name]
-        value_field = state.schema["value"].dataType.fieldNames()[0]
-        key_fields = state.schema["key"].dataType.fieldNames()
-        window_field = next(f for f in key_fields if f == "window")
-        plain_keys = [f for f in key_fields if f != window_field]
         open_windows = state.select(
-            *[F.col(f"key.{k}").alias(k) for k in plain_keys],
-            F.col(f"key.{window_field}.start").alias("window_start"),
-            F.col(f"key.{window_field}.end").alias("window_end"),
-            F.col(f"value.{value_field}").alias("count"),
+            F.col("key.url").alias("url"),
+            F.col("key.window.start").alias("window_start"),
+            F.col("key.window.end").alias("window_end"),
+            F.col("value.count").alias("count"),
         )
-        from clicklens.operators.messages import encode_counts
-
-        rows = encode_counts(open_windows).select(*output.schema.names)
+        rows = encode_counts(open_windows).select(*self.outputs[name].schema.names)
         self.sink(name, attempt)(rows, max(commits) + 1)
 
     def read(self, name: str, attempt: str = "out") -> DataFrame:
