@@ -200,6 +200,30 @@ def quarantine_bad_records(records: DataFrame) -> DataFrame:
 
 
 
+def decoded_records(records: DataFrame, event_time: str = "timestamp", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every record decoded once, ready to feed several jobs.
+
+    Valid records carry the click fields (url, time, event_time); the others
+    carry their quarantine reason and their own key and value bytes. Columns
+    named in ``keep`` are passed through.
+    """
+    df = _with_parts(records)
+    valid = F.col("_valid")
+    return df.select(
+        "topic",
+        "partition",
+        "offset",
+        valid.alias("valid"),
+        F.when(valid, J.url_text(F.col("_url"))).alias("url"),
+        F.when(valid, J.epoch_seconds(F.col("_time"))).alias("time"),
+        F.col(event_time).alias("event_time"),
+        *keep,
+        quarantine_reason(df).alias("reason"),
+        F.when(~valid, F.col("key")).alias("key"),
+        F.when(~valid, F.col("value")).alias("value"),
+    )
+
+
 def register_clicks(clicks: DataFrame, name: str = "clicks") -> DataFrame:
     """Expose clicks as a named view whose time column is the record timestamp.
 

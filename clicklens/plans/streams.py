@@ -70,6 +70,17 @@ def read_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read("records")
 
 
+def _start_decoded(run: StreamRun, replay: TopicReplay, outputs, attempt: str = "out") -> None:
+    """Start the decoder stage on the replayed topic, then the outputs on its table.
+
+    ``outputs`` builds the output list from the decoded stream. The decoder
+    is started first, so draining the queries in start order lets every
+    released slice pass through the decoder before the outputs read it.
+    """
+    run.start([jobs.decoder_output(replay.stream())], attempt=attempt)
+    run.start(outputs(run.table_stream("decoded", jobs.DECODED_SCHEMA)), attempt=attempt)
+
+
 def url_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-URL 5-second processing-time counts published to topic counts.
 
@@ -78,9 +89,11 @@ def url_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ended, the windows still open are final and are flushed too.
     """
     run, replay = _replay(spark, data_dir, "url_counts_job", with_clock=True)
-    stream = replay.stream()
-    clicks = jobs.clicks_of(stream, "proc_time")
-    run.start([jobs.counts_output(clicks), jobs.quarantine_output(stream)])
+
+    def outputs(decoded):
+        return [jobs.counts_output(jobs.clicks_from_decoded(decoded)), jobs.quarantine_output(decoded)]
+
+    _start_decoded(run, replay, outputs)
     run.feed(replay, _all_slices(replay))
     run.stop()
     run.flush_open_counts()
@@ -90,9 +103,11 @@ def url_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 10-second totals published to topic total under random keys."""
     run, replay = _replay(spark, data_dir, "sliding_totals_job")
-    stream = replay.stream()
-    clicks = jobs.clicks_of(stream)
-    run.start([jobs.totals_output(clicks), jobs.quarantine_output(stream)])
+
+    def outputs(decoded):
+        return [jobs.totals_output(jobs.clicks_from_decoded(decoded)), jobs.quarantine_output(decoded)]
+
+    _start_decoded(run, replay, outputs)
     run.feed(replay, _all_slices(replay))
     run.stop()
     return run.read("total")
@@ -102,9 +117,11 @@ def listed_url_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts of the listed URLs, printed to the console as minutes close."""
     multiplicity = _fixed_multiplicity(spark, data_dir)
     run, replay = _replay(spark, data_dir, "listed_url_minutes_job")
-    stream = replay.stream()
-    clicks = jobs.clicks_of(stream)
-    run.start([jobs.console_output(clicks, multiplicity), jobs.quarantine_output(stream)])
+
+    def outputs(decoded):
+        return [jobs.console_output(jobs.clicks_from_decoded(decoded), multiplicity), jobs.quarantine_output(decoded)]
+
+    _start_decoded(run, replay, outputs)
     run.feed(replay, _all_slices(replay))
     run.stop()
     return run.read("console")
@@ -115,16 +132,11 @@ def write_console(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_url_minutes_job(spark, data_dir)
 
 
-def _click_job(run: StreamRun, replay: TopicReplay, multiplicity: DataFrame, **start) -> None:
-    stream = replay.stream()
-    run.start(jobs.click_job_outputs(stream, multiplicity, "proc_time"), **start)
-
-
 def clickstream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three outputs of the click job from one read of topic clicks, tagged by output."""
     multiplicity = _fixed_multiplicity(spark, data_dir)
     run, replay = _replay(spark, data_dir, "clickstream_job", with_clock=True)
-    _click_job(run, replay, multiplicity)
+    _start_decoded(run, replay, lambda decoded: jobs.click_job_outputs(decoded, multiplicity))
     run.feed(replay, _all_slices(replay))
     run.stop()
     run.flush_open_counts()
@@ -139,11 +151,11 @@ def checkpoint_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     multiplicity = _fixed_multiplicity(spark, data_dir)
     run, replay = _replay(spark, data_dir, "checkpoint_restart", batches=SEVERAL_BATCHES, with_clock=True)
-    _click_job(run, replay, multiplicity, attempt="before")
+    _start_decoded(run, replay, lambda decoded: jobs.click_job_outputs(decoded, multiplicity), attempt="before")
     run.feed(replay, [0, 1])
     replay.release(2)
     run.kill()
-    _click_job(run, replay, multiplicity, attempt="after")
+    _start_decoded(run, replay, lambda decoded: jobs.click_job_outputs(decoded, multiplicity), attempt="after")
     run.drain()
     run.feed(replay, list(range(3, replay.batches)))
     run.stop()

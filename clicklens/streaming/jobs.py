@@ -16,6 +16,10 @@ own checkpoints.
   on all clicks *before* the join, so clicks on unlisted URLs still move
   event time forward; filtering the URLs first would stall it.
 * ``quarantine``: records that cannot be decoded, with the reason.
+
+A job reads its topic once: the decoder stage (:func:`decoder_output`)
+decodes every record a single time into an exactly-once parquet table, and
+each output is a query streaming from that table with its own checkpoint.
 """
 
 from __future__ import annotations
@@ -24,7 +28,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from clicklens.operators import joins, messages, records, windows
 from clicklens.settings import COUNTS_TOPIC, DEFAULTS, TOTAL_TOPIC, JobParams
@@ -60,19 +73,40 @@ MINUTES_SCHEMA = StructType(
 QUARANTINE_SCHEMA = StructType(
     [
         StructField("topic", StringType()),
-        StructField("partition", LongType()),
+        StructField("partition", IntegerType()),
         StructField("offset", LongType()),
         StructField("reason", StringType()),
-        StructField("key", StringType()),
-        StructField("value", StringType()),
+        StructField("key", BinaryType()),
+        StructField("value", BinaryType()),
         StructField("timestamp", TimestampType()),
     ]
 )
+# Records decoded once by the decoder stage; read by every output.
+DECODED_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("valid", BooleanType()),
+        StructField("url", StringType()),
+        StructField("time", LongType()),
+        StructField("event_time", TimestampType()),
+        StructField("proc_time", TimestampType()),
+        StructField("reason", StringType()),
+        StructField("key", BinaryType()),
+        StructField("value", BinaryType()),
+    ]
+)
 
 
 @dataclass
 class Output:
-    """One streaming output: its rows, output mode, stored schema and topic."""
+    """One streaming output: its rows, output mode, stored schema and topic.
+
+    ``kind`` is ``"batches"`` for outputs stored batch by batch through
+    :class:`~clicklens.streaming.sinks.BatchTableSink`, or ``"table"`` for
+    an exactly-once parquet file sink that later queries stream from.
+    """
 
     name: str
     frame: DataFrame
@@ -80,6 +114,7 @@ class Output:
     mode: str = "append"
     topic: str | None = None
     echo: bool = False
+    kind: str = "batches"
 
 
 def clicks_of(stream: DataFrame, clock: str | None = None) -> DataFrame:
@@ -118,16 +153,36 @@ def listed_minutes(clicks: DataFrame, multiplicity: DataFrame, params: JobParams
 
 
 def quarantine(stream: DataFrame) -> DataFrame:
-    """Undecodable records with their reason; key and value shown as text."""
-    bad = records.quarantine_bad_records(stream)
-    return bad.select(
-        "topic",
-        F.col("partition").cast("bigint").alias("partition"),
-        "offset",
-        "reason",
-        F.col("key").cast("string").alias("key"),
-        F.col("value").cast("string").alias("value"),
-        "timestamp",
+    """Undecodable records of a record stream, with their reason and own bytes."""
+    return records.quarantine_bad_records(stream)
+
+
+def decoded(stream: DataFrame, clock: str = "proc_time") -> DataFrame:
+    """The decoder stage: every record decoded once, stamped with its processing time.
+
+    The processing time is the ``clock`` column when the stream carries one
+    (a replayed read log), otherwise the wall clock of the micro-batch that
+    reads the record.
+    """
+    if clock not in stream.columns:
+        stream = live_clock(stream, clock)
+    out = records.decoded_records(stream, keep=(clock,))
+    return out.withColumnRenamed(clock, "proc_time") if clock != "proc_time" else out
+
+
+def decoder_output(stream: DataFrame, clock: str = "proc_time") -> Output:
+    return Output("decoded", decoded(stream, clock), DECODED_SCHEMA, kind="table")
+
+
+def clicks_from_decoded(decoded_stream: DataFrame) -> DataFrame:
+    """Valid clicks of the decoder stage's table."""
+    return decoded_stream.where("valid").select("topic", "partition", "offset", "url", "time", "event_time", "proc_time")
+
+
+def quarantine_from_decoded(decoded_stream: DataFrame) -> DataFrame:
+    """Set-aside records of the decoder stage's table."""
+    return decoded_stream.where(~F.col("valid")).select(
+        "topic", "partition", "offset", "reason", "key", "value", F.col("event_time").alias("timestamp")
     )
 
 
@@ -143,23 +198,22 @@ def console_output(clicks: DataFrame, multiplicity: DataFrame, params: JobParams
     return Output("console", listed_minutes(clicks, multiplicity, params), MINUTES_SCHEMA, echo=True)
 
 
-def quarantine_output(stream: DataFrame) -> Output:
-    return Output("quarantine", quarantine(stream), QUARANTINE_SCHEMA)
+def quarantine_output(decoded_stream: DataFrame) -> Output:
+    return Output("quarantine", quarantine_from_decoded(decoded_stream), QUARANTINE_SCHEMA)
 
 
 def click_job_outputs(
-    stream: DataFrame,
+    decoded_stream: DataFrame,
     multiplicity: DataFrame,
-    clock: str = "proc_time",
     params: JobParams = DEFAULTS,
 ) -> list[Output]:
-    """All outputs of the click job over one record stream."""
-    clicks = clicks_of(stream, clock)
+    """The three outputs of the click job, plus the quarantine, over the decoded records."""
+    clicks = clicks_from_decoded(decoded_stream)
     return [
-        counts_output(clicks, clock, params),
+        counts_output(clicks, "proc_time", params),
         totals_output(clicks, params),
         console_output(clicks, multiplicity, params),
-        quarantine_output(stream),
+        quarantine_output(decoded_stream),
     ]
 
 

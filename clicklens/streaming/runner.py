@@ -53,6 +53,13 @@ class StreamRun:
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
+    def table_path(self, name: str) -> str:
+        return f"{self.folder}/tables/{name}"
+
+    def table_stream(self, name: str, schema) -> DataFrame:
+        """Stream the rows a ``table`` output commits, batch by batch, exactly once."""
+        return self.spark.readStream.schema(schema).parquet(self.table_path(name))
+
     def sink(self, name: str, attempt: str = "out") -> BatchTableSink:
         output = self.outputs[name]
         return BatchTableSink(
@@ -75,16 +82,18 @@ class StreamRun:
         try:
             for output in outputs:
                 self.outputs[output.name] = output
-                sink = self.sink(output.name, attempt)
-                self.sinks[output.name] = sink
                 location = (checkpoints or {}).get(output.name, self.checkpoint(output.name))
+                writer = output.frame.writeStream.queryName(f"{output.name}-{time.monotonic_ns()}").outputMode(
+                    output.mode
+                )
+                if output.kind == "table":
+                    writer = writer.format("parquet").option("path", self.table_path(output.name))
+                else:
+                    sink = self.sink(output.name, attempt)
+                    self.sinks[output.name] = sink
+                    writer = writer.foreachBatch(sink)
                 self.queries[output.name] = (
-                    output.frame.writeStream.queryName(f"{output.name}-{time.monotonic_ns()}")
-                    .outputMode(output.mode)
-                    .foreachBatch(sink)
-                    .option("checkpointLocation", location)
-                    .trigger(processingTime=self.trigger)
-                    .start()
+                    writer.option("checkpointLocation", location).trigger(processingTime=self.trigger).start()
                 )
         finally:
             self.spark.conf.set("spark.sql.shuffle.partitions", previous)
@@ -143,6 +152,8 @@ class StreamRun:
     def read(self, name: str, attempt: str = "out") -> DataFrame:
         """Everything output ``name`` stored, without the batch id."""
         output = self.outputs[name]
+        if output.kind == "table":
+            return self.spark.read.schema(output.schema).parquet(self.table_path(name))
         sink = BatchTableSink(f"{self.folder}/{attempt}/{name}")
         return sink.read(self.spark, output.schema).select(*output.schema.names)
 
