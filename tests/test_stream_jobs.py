@@ -185,3 +185,26 @@ def test_listed_minutes_late_drop_meets_both_bounds(spark, busier_dir):
             assert key in got, key
         if key in got:
             assert lower <= got[key] <= upper
+
+
+def test_decoder_stage_quarantines_what_batch_quarantines(spark, data_dir):
+    from clicklens.settings import run_dir
+    from clicklens.sources import tables
+    from clicklens.sources.replay import TopicReplay
+    from clicklens.streaming import jobs
+    from clicklens.streaming.runner import StreamRun
+
+    folder = run_dir(spark, "decoder-quarantine")
+    replay = TopicReplay(spark, tables.read_records(spark, data_dir), f"{folder}/source", 2).stage()
+    run = StreamRun(spark, folder)
+    run.start([jobs.decoder_output(replay.stream())])
+    run.start([jobs.quarantine_output(run.table_stream("decoded", jobs.DECODED_SCHEMA))])
+    run.feed(replay, [0, 1])
+    run.stop()
+    got = run.read("quarantine")
+    want = batch.quarantine_bad_records(spark, data_dir)
+    assert_same(spark_rows(got), spark_rows(want, got.columns), "quarantine")
+    decoded = run.read("decoded")
+    valid = decoded.where("valid").select("topic", "partition", "offset", "url", "time", "event_time")
+    want_clicks = batch.project_clicks(spark, data_dir).where("valid").drop("valid")
+    assert_same(spark_rows(valid), spark_rows(want_clicks, valid.columns), "decoded clicks")
