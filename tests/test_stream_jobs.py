@@ -29,10 +29,14 @@ def data_dir():
     return f"{data_root()}/sf0.001"
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", FIXED)
-def test_stream_job_matches_reference_sql(spark, data_dir, name):
-    df = getattr(streams, name)(spark, data_dir)
-    assert_same(spark_rows(df), duck_rows(duck(data_dir), reference_sql(name), df.columns), name)
+def test_stream_job_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+
+    folder_path = f"{data_root()}/{folder}"
+    df = getattr(streams, name)(spark, folder_path)
+    assert_same(spark_rows(df), duck_rows(duck(folder_path), reference_sql(name), df.columns), f"{name}@{folder}")
 
 
 def test_url_counts_job_publishes_every_window_once(spark, data_dir):
