@@ -2,7 +2,7 @@
 
 import pytest
 
-from clicklens.plans import batch, reference_sql
+from clicklens.plans import batch, reference_sql, reports
 from tests.helpers import assert_same, duck, duck_rows, spark_rows
 
 JOBS = [
@@ -19,6 +19,8 @@ JOBS = [
     "listed_url_minutes_backfill",
     "read_url_lookup",
     "publish_clicks",
+    "quarantine_summary",
+    "url_read_lag",
 ]
 
 
@@ -28,7 +30,8 @@ def test_job_matches_reference_sql(spark, name, folder):
     from tests.conftest import data_root
 
     data_dir = f"{data_root()}/{folder}"
-    df = getattr(batch, name)(spark, data_dir)
+    module = reports if hasattr(reports, name) else batch
+    df = getattr(module, name)(spark, data_dir)
     got = spark_rows(df)
     want = duck_rows(duck(data_dir), reference_sql(name), df.columns)
     assert_same(got, want, f"{name}@{folder}")
