@@ -13,9 +13,11 @@ number. Rows reach Python in Arrow batches and are only counted there.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -23,6 +25,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clicklens.settings import DEFAULTS
 
+# Functions of this module run in Python workers. Ship them by value, so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OUT = StructType(
     [
         StructField("url", StringType()),

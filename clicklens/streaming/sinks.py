@@ -13,12 +13,17 @@ from __future__ import annotations
 
 import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clicklens.sources import fs
 
+# Functions of this module run in Python workers. Ship them by value, so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class BatchTableSink:
     """Store every micro-batch of a streaming result under ``path``."""
@@ -56,16 +61,26 @@ class BatchTableSink:
         return spark.read.schema(full).parquet(self.path)
 
 
-def print_rows(df: DataFrame, columns: list[str] | None = None, out=None) -> None:
-    """Print one line per row, streaming partitions to the driver one at a time.
+def _print_lines(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        for line in batch.column(0).to_pylist():
+            print(line)
+        sys.stdout.flush()
+        yield pa.record_batch([pa.array([batch.num_rows], pa.int64())], names=["printed"])
+
+
+def print_rows(df: DataFrame, columns: list[str] | None = None) -> None:
+    """Print one line per row on the stdout of the tasks that hold the rows.
 
-    Used for the console output of small result batches (one row per listed
-    URL and closed minute); the stored batch, not the printed text, is the
-    result.
+    As with a console sink on a cluster, each executor prints its own rows
+    (in local mode they all reach the terminal); nothing is gathered on the
+    driver. Lines are formatted in the JVM and handed to Python in Arrow
+    batches only to be written out.
     """
-    out = out or sys.stdout
     cols = columns or df.columns
-    lines = df.select(F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols]))
-    for row in lines.toLocalIterator():
-        print(row[0], file=out)
-    out.flush()
+    lines = df.select(
+        F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols]).alias("line")
+    )
+    lines.mapInArrow(_print_lines, "printed long").write.format("noop").mode("overwrite").save()
