@@ -26,7 +26,7 @@ from clicklens.sources import fs, tables
 from clicklens.sources.replay import TopicReplay
 from clicklens.streaming import jobs
 from clicklens.streaming.idle import idle_flush_counts
-from clicklens.streaming.runner import StreamRun
+from clicklens.streaming.runner import StreamRun, start_click_job
 
 # Micro-batches for jobs that must see data arrive in several pieces.
 SEVERAL_BATCHES = 4
@@ -136,7 +136,7 @@ def clickstream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three outputs of the click job from one read of topic clicks, tagged by output."""
     multiplicity = _fixed_multiplicity(spark, data_dir)
     run, replay = _replay(spark, data_dir, "clickstream_job", with_clock=True)
-    _start_decoded(run, replay, lambda decoded: jobs.click_job_outputs(decoded, multiplicity))
+    start_click_job(run, replay.stream(), multiplicity)
     run.feed(replay, _all_slices(replay))
     run.stop()
     run.flush_open_counts()
@@ -151,11 +151,11 @@ def checkpoint_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     multiplicity = _fixed_multiplicity(spark, data_dir)
     run, replay = _replay(spark, data_dir, "checkpoint_restart", batches=SEVERAL_BATCHES, with_clock=True)
-    _start_decoded(run, replay, lambda decoded: jobs.click_job_outputs(decoded, multiplicity), attempt="before")
+    start_click_job(run, replay.stream(), multiplicity, attempt="before")
     run.feed(replay, [0, 1])
     replay.release(2)
     run.kill()
-    _start_decoded(run, replay, lambda decoded: jobs.click_job_outputs(decoded, multiplicity), attempt="after")
+    start_click_job(run, replay.stream(), multiplicity, attempt="after")
     run.drain()
     run.feed(replay, list(range(3, replay.batches)))
     run.stop()

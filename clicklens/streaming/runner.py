@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklens.operators.messages import encode_counts
 from clicklens.sources import fs
 from clicklens.sources.replay import TopicReplay
-from clicklens.streaming.jobs import Output
+from clicklens.settings import DEFAULTS, JobParams
+from clicklens.streaming.jobs import DECODED_SCHEMA, Output, click_job_outputs, decoder_output
 from clicklens.streaming.sinks import BatchTableSink
 
 
@@ -160,3 +161,28 @@ class StreamRun:
     def read_batches(self, name: str, attempt: str = "out") -> DataFrame:
         output = self.outputs[name]
         return BatchTableSink(f"{self.folder}/{attempt}/{name}").read(self.spark, output.schema)
+
+
+def start_click_job(
+    run: StreamRun,
+    records: DataFrame,
+    multiplicity: DataFrame,
+    params: JobParams = DEFAULTS,
+    attempt: str = "out",
+) -> StreamRun:
+    """Start the whole click job on a record stream: one entry point, all outputs.
+
+    ``records`` is a stream with the message-record schema (a Kafka topic or
+    a replay), read once by the decoder query; the ``counts``, ``total``,
+    ``console`` and ``quarantine`` queries then stream from the decoded
+    table, each with its own checkpoint under ``run``'s folder. A stream
+    carrying a ``proc_time`` column (a replayed read log) uses it as the
+    processing clock; otherwise the decoder stamps the wall clock.
+    ``multiplicity`` is the lookup list as (url, listed), held fixed for the
+    run. Starting again on the same folder resumes every query after its
+    last committed micro-batch.
+    """
+    run.start([decoder_output(records)], attempt=attempt)
+    decoded = run.table_stream("decoded", DECODED_SCHEMA)
+    run.start(click_job_outputs(decoded, multiplicity, params), attempt=attempt)
+    return run
