@@ -40,7 +40,7 @@ from pyspark.sql.types import (
 )
 
 from clicklens.operators import joins, messages, records, windows
-from clicklens.settings import COUNTS_TOPIC, DEFAULTS, TOTAL_TOPIC, JobParams
+from clicklens.settings import BROADCAST_LOOKUP_MAX_ROWS, COUNTS_TOPIC, DEFAULTS, TOTAL_TOPIC, JobParams
 
 COUNTS_SCHEMA = StructType(
     [
@@ -141,15 +141,34 @@ def sliding_totals(clicks: DataFrame, params: JobParams = DEFAULTS) -> DataFrame
     return messages.encode_totals(totals)
 
 
-def listed_minutes(clicks: DataFrame, multiplicity: DataFrame, params: JobParams = DEFAULTS) -> DataFrame:
+def listed_minutes(
+    clicks: DataFrame,
+    multiplicity: DataFrame,
+    params: JobParams = DEFAULTS,
+    max_broadcast_rows: int = BROADCAST_LOOKUP_MAX_ROWS,
+) -> DataFrame:
     """Per-minute matches of the listed URLs, with window bounds and rowtime.
 
     ``multiplicity`` is the lookup list reduced to (url, listed), read once
     and held fixed for the run (:func:`clicklens.operators.joins.hold_fixed`).
+    A list of checked size is broadcast and joined right after the watermark,
+    so only listed clicks reach the window state. A larger list would need a
+    shuffle join on URL per micro-batch, where a hot URL lands in one task;
+    instead all clicks are counted per URL and minute first (with map-side
+    partial counts) and the closed minutes are joined with the list.
     """
     marked = clicks.select("url", "event_time").withWatermark("event_time", params.watermark_delay)
-    matched = joins.join_multiplicity(marked, multiplicity)
-    return windows.weighted_window_counts(matched, "event_time", params.minute_window)
+    if joins.fits(multiplicity, max_broadcast_rows):
+        matched = joins.join_multiplicity(marked, multiplicity, max_broadcast_rows)
+        return windows.weighted_window_counts(matched, "event_time", params.minute_window)
+    per_url = windows.tumbling_counts(marked, "event_time", params.minute_window)
+    return per_url.join(multiplicity, "url", "inner").select(
+        "url",
+        "window_start",
+        "window_end",
+        (F.col("window_end") - F.expr("INTERVAL 1 MILLISECOND")).alias("rowtime"),
+        (F.col("count") * F.col("listed")).cast("bigint").alias("count"),
+    )
 
 
 def quarantine(stream: DataFrame) -> DataFrame:
@@ -194,8 +213,14 @@ def totals_output(clicks: DataFrame, params: JobParams = DEFAULTS) -> Output:
     return Output("total", sliding_totals(clicks, params), TOTALS_SCHEMA, topic=TOTAL_TOPIC)
 
 
-def console_output(clicks: DataFrame, multiplicity: DataFrame, params: JobParams = DEFAULTS) -> Output:
-    return Output("console", listed_minutes(clicks, multiplicity, params), MINUTES_SCHEMA, echo=True)
+def console_output(
+    clicks: DataFrame,
+    multiplicity: DataFrame,
+    params: JobParams = DEFAULTS,
+    max_broadcast_rows: int = BROADCAST_LOOKUP_MAX_ROWS,
+) -> Output:
+    frame = listed_minutes(clicks, multiplicity, params, max_broadcast_rows)
+    return Output("console", frame, MINUTES_SCHEMA, echo=True)
 
 
 def quarantine_output(decoded_stream: DataFrame) -> Output:

@@ -10,6 +10,7 @@ closes everything before it.
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -67,7 +68,8 @@ def test_sliding_totals_streaming(spark):
     assert got == STREAMING_TOTALS
 
 
-def test_listed_minutes_streaming_with_duplicate_lookup(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [1000, 0])
+def test_listed_minutes_streaming_with_duplicate_lookup(spark, max_broadcast_rows):
     for listed, expected in [
         (["/url/4", "/url/6"], {("/url/4", 0): 5, ("/url/4", 60): 1, ("/url/6", 0): 3}),
         (["/url/4", "/url/4", "/url/6"], {("/url/4", 0): 10, ("/url/4", 60): 2, ("/url/6", 0): 3}),
@@ -75,7 +77,8 @@ def test_listed_minutes_streaming_with_duplicate_lookup(spark):
         lookup = spark.createDataFrame([(u,) for u in listed], "url string")
         multiplicity = joins.hold_fixed(joins.lookup_multiplicity(lookup))
         run, replay = _run(spark, "golden-minutes")
-        run.start([jobs.console_output(jobs.clicks_of(replay.stream()), multiplicity)])
+        clicks = jobs.clicks_of(replay.stream())
+        run.start([jobs.console_output(clicks, multiplicity, max_broadcast_rows=max_broadcast_rows)])
         run.feed(replay, list(range(replay.batches)))
         run.stop()
         rows = run.read("console").collect()
