@@ -61,7 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
     directory). Only when neither is set, as in local tests, a fresh local
-    folder is created and registered as the checkpoint directory.
+    folder is created and registered as the context's checkpoint directory,
+    which later calls then find.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -73,8 +74,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="clicklens-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -145,3 +145,13 @@ def test_payload_text(spark):
     df = spark.createDataFrame([(b'{"a":1}',), (None,), (b"",), (b"\xff\xfe",)], "v binary")
     got = [r["p"] for r in df.select(payload_text(F.col("v")).alias("p")).collect()]
     assert got == ['{"a":1}', "", "", ""]
+
+
+def test_lookup_csv_is_read_exactly_as_stored(spark, tmp_path):
+    from clicklens.sources import tables
+
+    # A made-up headerless lookup file: a repeat, a trailing space, both Unicode forms.
+    path = tmp_path / "urls.csv"
+    path.write_text("/url/4\n/url/6\n/url/4\n/cart \n/es/größe\n/es/größe\n", encoding="utf-8")
+    got = [r["url"] for r in tables.read_lookup(spark, str(path)).collect()]
+    assert got == ["/url/4", "/url/6", "/url/4", "/cart ", "/es/größe", "/es/größe"]
