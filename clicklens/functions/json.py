@@ -102,10 +102,6 @@ def field(doc: Column, name: str, prefix: str = "$") -> Column:
     return F.try_variant_get(doc, f"{prefix}.{name}", "variant")
 
 
-def field_present(doc: Column, name: str) -> Column:
-    return field(doc, name).isNotNull()
-
-
 def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 

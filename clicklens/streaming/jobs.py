@@ -171,11 +171,6 @@ def listed_minutes(
     )
 
 
-def quarantine(stream: DataFrame) -> DataFrame:
-    """Undecodable records of a record stream, with their reason and own bytes."""
-    return records.quarantine_bad_records(stream)
-
-
 def decoded(stream: DataFrame, clock: str = "proc_time") -> DataFrame:
     """The decoder stage: every record decoded once, stamped with its processing time.
 

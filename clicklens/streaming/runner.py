@@ -158,10 +158,6 @@ class StreamRun:
         sink = BatchTableSink(f"{self.folder}/{attempt}/{name}")
         return sink.read(self.spark, output.schema).select(*output.schema.names)
 
-    def read_batches(self, name: str, attempt: str = "out") -> DataFrame:
-        output = self.outputs[name]
-        return BatchTableSink(f"{self.folder}/{attempt}/{name}").read(self.spark, output.schema)
-
 
 def start_click_job(
     run: StreamRun,

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clicklens.operators import records
+from clicklens.operators.records import QUARANTINE_REASONS
 from clicklens.schemas import RECORD
 
 
@@ -183,6 +184,7 @@ def test_clicks_match_python(decoded):
 
 def test_quarantine_reasons_in_order(decoded):
     rows, _, _, reasons = decoded
+    assert set(reasons.values()) <= set(QUARANTINE_REASONS)
     by_value = {value: reasons.get(offset) for key, value, _, _, offset, *_ in rows if key == b'"/k"'}
     assert by_value[None] == "null_value"
     assert by_value[b'{"url":"/p/1\xff","time":1}'] == "not_utf8"
