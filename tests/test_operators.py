@@ -155,3 +155,35 @@ def test_lookup_csv_is_read_exactly_as_stored(spark, tmp_path):
     path.write_text("/url/4\n/url/6\n/url/4\n/cart \n/es/größe\n/es/größe\n", encoding="utf-8")
     got = [r["url"] for r in tables.read_lookup(spark, str(path)).collect()]
     assert got == ["/url/4", "/url/6", "/url/4", "/cart ", "/es/größe", "/es/größe"]
+
+
+def test_published_records_decode_back_to_the_click_log(spark, sf0001):
+    import datetime as _dt
+
+    from clicklens.schemas import RECORD
+    from clicklens.sources import tables
+
+    log = tables.read_web_clicks(spark, sf0001)
+    published = messages.publish_clicks(log).withColumn("offset", F.monotonically_increasing_id())
+    as_records = published.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        "topic",
+        F.lit(0).alias("partition"),
+        "offset",
+        F.lit(_dt.datetime(2026, 3, 1, tzinfo=UTC)).cast("timestamp").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.array(F.struct(F.col("header_key").alias("key"), F.col("header_value").cast("binary").alias("value"))).alias(
+            "headers"
+        ),
+    )
+    assert as_records.schema.simpleString() == RECORD.simpleString()
+    decoded = records.project_clicks(as_records)
+    assert decoded.where(~F.col("valid")).count() == 0
+    got = Counter((r["url"], r["time"]) for r in decoded.collect())
+    want = Counter(
+        (r["url"], int(r["clicked_at"].timestamp() // 1))
+        for r in log.collect()
+        if r["url"] is not None and r["clicked_at"] is not None
+    )
+    assert got == want
