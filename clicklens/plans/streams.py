@@ -63,10 +63,11 @@ def _all_slices(replay: TopicReplay) -> list[int]:
 def read_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of topic clicks, read as a stream from the earliest offset, once each."""
     run, replay = _replay(spark, data_dir, "read_click_stream")
-    stream = replay.stream()
-    run.start([jobs.Output("records", stream, schemas.RECORD)])
-    run.feed(replay, _all_slices(replay))
-    run.stop()
+    with run:
+        stream = replay.stream()
+        run.start([jobs.Output("records", stream, schemas.RECORD)])
+        run.feed(replay, _all_slices(replay))
+        run.stop()
     return run.read("records")
 
 
@@ -89,27 +90,29 @@ def url_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ended, the windows still open are final and are flushed too.
     """
     run, replay = _replay(spark, data_dir, "url_counts_job", with_clock=True)
+    with run:
 
-    def outputs(decoded):
-        return [jobs.counts_output(jobs.clicks_from_decoded(decoded)), jobs.quarantine_output(decoded)]
+        def outputs(decoded):
+            return [jobs.counts_output(jobs.clicks_from_decoded(decoded)), jobs.quarantine_output(decoded)]
 
-    _start_decoded(run, replay, outputs)
-    run.feed(replay, _all_slices(replay))
-    run.stop()
-    run.flush_open_counts()
+        _start_decoded(run, replay, outputs)
+        run.feed(replay, _all_slices(replay))
+        run.stop()
+        run.flush_open_counts()
     return run.read("counts")
 
 
 def sliding_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 10-second totals published to topic total under random keys."""
     run, replay = _replay(spark, data_dir, "sliding_totals_job")
+    with run:
 
-    def outputs(decoded):
-        return [jobs.totals_output(jobs.clicks_from_decoded(decoded)), jobs.quarantine_output(decoded)]
+        def outputs(decoded):
+            return [jobs.totals_output(jobs.clicks_from_decoded(decoded)), jobs.quarantine_output(decoded)]
 
-    _start_decoded(run, replay, outputs)
-    run.feed(replay, _all_slices(replay))
-    run.stop()
+        _start_decoded(run, replay, outputs)
+        run.feed(replay, _all_slices(replay))
+        run.stop()
     return run.read("total")
 
 
@@ -117,13 +120,14 @@ def listed_url_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts of the listed URLs, printed to the console as minutes close."""
     multiplicity = _fixed_multiplicity(spark, data_dir)
     run, replay = _replay(spark, data_dir, "listed_url_minutes_job")
+    with run:
 
-    def outputs(decoded):
-        return [jobs.console_output(jobs.clicks_from_decoded(decoded), multiplicity), jobs.quarantine_output(decoded)]
+        def outputs(decoded):
+            return [jobs.console_output(jobs.clicks_from_decoded(decoded), multiplicity), jobs.quarantine_output(decoded)]
 
-    _start_decoded(run, replay, outputs)
-    run.feed(replay, _all_slices(replay))
-    run.stop()
+        _start_decoded(run, replay, outputs)
+        run.feed(replay, _all_slices(replay))
+        run.stop()
     return run.read("console")
 
 
@@ -136,10 +140,11 @@ def clickstream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three outputs of the click job from one read of topic clicks, tagged by output."""
     multiplicity = _fixed_multiplicity(spark, data_dir)
     run, replay = _replay(spark, data_dir, "clickstream_job", with_clock=True)
-    start_click_job(run, replay.stream(), multiplicity)
-    run.feed(replay, _all_slices(replay))
-    run.stop()
-    run.flush_open_counts()
+    with run:
+        start_click_job(run, replay.stream(), multiplicity)
+        run.feed(replay, _all_slices(replay))
+        run.stop()
+        run.flush_open_counts()
     return jobs.tagged({name: run.read(name) for name in ("counts", "total", "console")})
 
 
@@ -151,19 +156,20 @@ def checkpoint_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     multiplicity = _fixed_multiplicity(spark, data_dir)
     run, replay = _replay(spark, data_dir, "checkpoint_restart", batches=SEVERAL_BATCHES, with_clock=True)
-    start_click_job(run, replay.stream(), multiplicity, attempt="before")
-    run.feed(replay, [0, 1])
-    replay.release(2)
-    run.kill()
-    start_click_job(run, replay.stream(), multiplicity, attempt="after")
-    run.drain()
-    run.feed(replay, list(range(3, replay.batches)))
-    run.stop()
-    run.flush_open_counts(attempt="after")
-    parts = [
-        jobs.tagged({name: run.read(name, attempt) for name in ("counts", "total", "console")})
-        for attempt in ("before", "after")
-    ]
+    with run:
+        start_click_job(run, replay.stream(), multiplicity, attempt="before")
+        run.feed(replay, [0, 1])
+        replay.release(2)
+        run.kill()
+        start_click_job(run, replay.stream(), multiplicity, attempt="after")
+        run.drain()
+        run.feed(replay, list(range(3, replay.batches)))
+        run.stop()
+        run.flush_open_counts(attempt="after")
+        parts = [
+            jobs.tagged({name: run.read(name, attempt) for name in ("counts", "total", "console")})
+            for attempt in ("before", "after")
+        ]
     return parts[0].unionByName(parts[1]).distinct()
 
 
@@ -175,32 +181,34 @@ def stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     output folder. Returns the rows of both runs.
     """
     run, replay = _replay(spark, data_dir, "stop_and_resume", batches=SEVERAL_BATCHES)
-    stream = replay.stream()
-    clicks = jobs.clicks_of(stream)
-    run.start([jobs.totals_output(clicks)], attempt="first")
-    released = 0
-    while released < replay.batches - 1:
-        run.feed(replay, [released])
-        released += 1
-        if not run.read("total", "first").isEmpty():
-            break
-    run.stop()
-    copy = f"{run.folder}/checkpoints-copy/total"
-    fs.copy_tree(spark, run.checkpoint("total"), copy)
-    run.start([jobs.totals_output(jobs.clicks_of(replay.stream()))], checkpoints={"total": copy}, attempt="resumed")
-    run.drain()
-    run.feed(replay, list(range(released, replay.batches)))
-    run.stop()
+    with run:
+        stream = replay.stream()
+        clicks = jobs.clicks_of(stream)
+        run.start([jobs.totals_output(clicks)], attempt="first")
+        released = 0
+        while released < replay.batches - 1:
+            run.feed(replay, [released])
+            released += 1
+            if not run.read("total", "first").isEmpty():
+                break
+        run.stop()
+        copy = f"{run.folder}/checkpoints-copy/total"
+        fs.copy_tree(spark, run.checkpoint("total"), copy)
+        run.start([jobs.totals_output(jobs.clicks_of(replay.stream()))], checkpoints={"total": copy}, attempt="resumed")
+        run.drain()
+        run.feed(replay, list(range(released, replay.batches)))
+        run.stop()
     return run.read("total", "first").unionByName(run.read("total", "resumed"))
 
 
 def sliding_totals_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding totals over several micro-batches; clicks late for a window are dropped from it."""
     run, replay = _replay(spark, data_dir, "sliding_totals_late_drop", batches=SEVERAL_BATCHES)
-    stream = replay.stream()
-    run.start([jobs.totals_output(jobs.clicks_of(stream))])
-    run.feed(replay, _all_slices(replay))
-    run.stop()
+    with run:
+        stream = replay.stream()
+        run.start([jobs.totals_output(jobs.clicks_of(stream))])
+        run.feed(replay, _all_slices(replay))
+        run.stop()
     return run.read("total").select("window_start", "window_end", "total", "value")
 
 
@@ -208,40 +216,41 @@ def listed_url_minutes_late_drop(spark: SparkSession, data_dir: str) -> DataFram
     """Per-minute listed-URL counts over several micro-batches, late clicks dropped."""
     multiplicity = _fixed_multiplicity(spark, data_dir)
     run, replay = _replay(spark, data_dir, "listed_url_minutes_late_drop", batches=SEVERAL_BATCHES)
-    stream = replay.stream()
-    run.start([jobs.console_output(jobs.clicks_of(stream), multiplicity)])
-    run.feed(replay, _all_slices(replay))
-    run.stop()
+    with run:
+        stream = replay.stream()
+        run.start([jobs.console_output(jobs.clicks_of(stream), multiplicity)])
+        run.feed(replay, _all_slices(replay))
+        run.stop()
     return run.read("console")
 
 
 def result_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads of topics counts and total as text, read as one stream."""
-    run, replay = _replay(
-        spark, data_dir, "result_feed_job", record_tables=("count_messages", "total_messages")
-    )
-    stream = replay.stream()
-    payloads = messages.message_payloads(stream)
-    schema = payloads.schema
-    run.start([jobs.Output("payloads", payloads, schema, echo=True)])
-    run.feed(replay, _all_slices(replay))
-    run.stop()
+    run, replay = _replay(spark, data_dir, "result_feed_job", record_tables=("count_messages", "total_messages"))
+    with run:
+        stream = replay.stream()
+        payloads = messages.message_payloads(stream)
+        schema = payloads.schema
+        run.start([jobs.Output("payloads", payloads, schema, echo=True)])
+        run.feed(replay, _all_slices(replay))
+        run.stop()
     return run.read("payloads")
 
 
 def _idle_counts(spark: SparkSession, data_dir: str, name: str, live: bool, batches: int, timeout_s: float) -> DataFrame:
     run, replay = _replay(spark, data_dir, name, batches=batches, with_clock=not live)
-    stream = replay.stream()
-    if live:
-        stream = jobs.live_clock(stream)
-    counts = idle_flush_counts(jobs.clicks_of(stream, "proc_time"), "proc_time")
-    schema = counts.schema
-    run.start([jobs.Output("counts", counts, schema)])
-    for i in _all_slices(replay):
-        replay.release(i)
-        _wait_for_input(run, "counts", timeout_s)
-    _wait_until_flushed(run, "counts", timeout_s)
-    run.stop()
+    with run:
+        stream = replay.stream()
+        if live:
+            stream = jobs.live_clock(stream)
+        counts = idle_flush_counts(jobs.clicks_of(stream, "proc_time"), "proc_time")
+        schema = counts.schema
+        run.start([jobs.Output("counts", counts, schema)])
+        for i in _all_slices(replay):
+            replay.release(i)
+            _wait_for_input(run, "counts", timeout_s)
+        _wait_until_flushed(run, "counts", timeout_s)
+        run.stop()
     return run.read("counts")
 
 

@@ -51,6 +51,13 @@ class StreamRun:
         self.sinks: dict[str, BatchTableSink] = {}
         self.queries: dict[str, StreamingQuery] = {}
 
+    def __enter__(self) -> StreamRun:
+        return self
+
+    def __exit__(self, *exc) -> None:
+        # Never leave queries running behind a failed step.
+        self.stop()
+
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
