@@ -15,12 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.settings import BROADCAST_LOOKUP_MAX_ROWS, checkpoint_root
+from clicklens.settings import BROADCAST_LOOKUP_MAX_BYTES, BROADCAST_LOOKUP_MAX_ROWS, checkpoint_root
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, reading at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits(df: DataFrame, max_rows: int, max_bytes: int | None = None, text: str = "url") -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (and ``max_bytes`` of ``text``).
+
+    The check reads at most ``max_rows + 1`` rows, so it costs little even
+    when the answer is no.
+    """
+    head = df.limit(max_rows + 1)
+    if max_bytes is None:
+        return head.count() <= max_rows
+    stats = head.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(text)).alias("b")).first()
+    return stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
 
 
 def hold_fixed(df: DataFrame) -> DataFrame:
@@ -38,8 +46,13 @@ def lookup_multiplicity(lookup: DataFrame) -> DataFrame:
     return lookup.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("listed"))
 
 
+def small_enough(lookup_side: DataFrame, max_rows: int) -> bool:
+    """Whether a lookup-derived table may be broadcast: bounded rows and URL bytes."""
+    return fits(lookup_side, max_rows, BROADCAST_LOOKUP_MAX_BYTES)
+
+
 def _maybe_broadcast(side: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(side) if fits(side, max_rows) else side
+    return F.broadcast(side) if small_enough(side, max_rows) else side
 
 
 def join_lookup(clicks: DataFrame, lookup: DataFrame, max_broadcast_rows: int = BROADCAST_LOOKUP_MAX_ROWS) -> DataFrame:

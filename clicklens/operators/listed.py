@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.operators.joins import fits, join_multiplicity, lookup_multiplicity
+from clicklens.operators.joins import lookup_multiplicity, small_enough
 from clicklens.operators.records import distinct_records
 from clicklens.operators.windows import utc_day, window_bounds
 from clicklens.settings import BROADCAST_LOOKUP_MAX_ROWS, DEFAULTS
@@ -32,8 +32,8 @@ def _listed_counts(
 ) -> DataFrame:
     multiplicity = lookup_multiplicity(lookup)
     narrow = clicks.select("topic", "partition", "offset", "url", "event_time")
-    if fits(multiplicity, max_broadcast_rows):
-        matched = distinct_records(join_multiplicity(narrow, multiplicity, max_broadcast_rows))
+    if small_enough(multiplicity, max_broadcast_rows):
+        matched = distinct_records(narrow.join(F.broadcast(multiplicity), "url", "inner"))
         counts = matched.groupBy(F.col("url"), bucket().alias("bucket")).agg(F.sum("listed").cast("bigint").alias("count"))
     else:
         per_url = distinct_records(narrow).groupBy(F.col("url"), bucket().alias("bucket")).agg(F.count(F.lit(1)).alias("n"))

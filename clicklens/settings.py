@@ -41,8 +41,10 @@ class JobParams:
 
 DEFAULTS = JobParams()
 
-# Largest lookup list (distinct URLs) that is shipped whole to every task.
-BROADCAST_LOOKUP_MAX_ROWS = 2_000_000
+# Largest lookup list that is shipped whole to every task: distinct URLs and
+# bytes of URL text. Beyond either bound the jobs use a plan without broadcast.
+BROADCAST_LOOKUP_MAX_ROWS = 1_000_000
+BROADCAST_LOOKUP_MAX_BYTES = 64 * 1024 * 1024
 
 
 def prepare(spark: SparkSession) -> SparkSession:

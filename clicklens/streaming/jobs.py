@@ -158,8 +158,8 @@ def listed_minutes(
     partial counts) and the closed minutes are joined with the list.
     """
     marked = clicks.select("url", "event_time").withWatermark("event_time", params.watermark_delay)
-    if joins.fits(multiplicity, max_broadcast_rows):
-        matched = joins.join_multiplicity(marked, multiplicity, max_broadcast_rows)
+    if joins.small_enough(multiplicity, max_broadcast_rows):
+        matched = marked.join(F.broadcast(multiplicity), "url", "inner")
         return windows.weighted_window_counts(matched, "event_time", params.minute_window)
     per_url = windows.tumbling_counts(marked, "event_time", params.minute_window)
     return per_url.join(multiplicity, "url", "inner").select(
