@@ -1,6 +1,6 @@
 """Named jobs of the click pipeline, each a function of (spark, data folder).
 
-``reference_sql(name)`` returns a DuckDB statement that computes the same
+``duckdb_sql(name)`` returns a DuckDB statement that computes the same
 rows over the stored tables; the test suite compares each job with it.
 """
 
@@ -11,7 +11,7 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """DuckDB SQL computing the rows of job ``name`` over the stored tables.
 
     Statements over decoded clicks start from the shared ``clicks.sql``
@@ -23,5 +23,5 @@ def reference_sql(name: str) -> str:
     return body
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != "clicks")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from clicklens.plans import batch, reference_sql, reports
+from clicklens.plans import batch, duckdb_sql, reports
 from tests.helpers import assert_same, duck, duck_rows, spark_rows
 
 JOBS = [
@@ -26,12 +26,12 @@ JOBS = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_duckdb_sql(spark, name, folder):
     from tests.conftest import data_root
 
     data_dir = f"{data_root()}/{folder}"
     module = reports if hasattr(reports, name) else batch
     df = getattr(module, name)(spark, data_dir)
     got = spark_rows(df)
-    want = duck_rows(duck(data_dir), reference_sql(name), df.columns)
+    want = duck_rows(duck(data_dir), duckdb_sql(name), df.columns)
     assert_same(got, want, f"{name}@{folder}")

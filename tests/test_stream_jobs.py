@@ -10,7 +10,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.plans import batch, reference_sql, streams
+from clicklens.plans import batch, duckdb_sql, streams
 from tests.helpers import assert_same, duck, duck_rows, spark_rows
 
 FIXED = [
@@ -31,12 +31,12 @@ def data_dir():
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", FIXED)
-def test_stream_job_matches_reference_sql(spark, name, folder):
+def test_stream_job_matches_duckdb_sql(spark, name, folder):
     from tests.conftest import data_root
 
     folder_path = f"{data_root()}/{folder}"
     df = getattr(streams, name)(spark, folder_path)
-    assert_same(spark_rows(df), duck_rows(duck(folder_path), reference_sql(name), df.columns), f"{name}@{folder}")
+    assert_same(spark_rows(df), duck_rows(duck(folder_path), duckdb_sql(name), df.columns), f"{name}@{folder}")
 
 
 def test_url_counts_job_publishes_every_window_once(spark, data_dir):
@@ -96,7 +96,7 @@ def test_checkpoint_restart_equals_unbroken_run(spark, data_dir):
     df = streams.checkpoint_restart(spark, data_dir)
     keys = df.groupBy("output", "url", "window_start").count().where("count > 1").count()
     assert keys == 0
-    want = duck_rows(duck(data_dir), reference_sql("clickstream_job"), df.columns)
+    want = duck_rows(duck(data_dir), duckdb_sql("clickstream_job"), df.columns)
     got = spark_rows(df)
     counts_got = {k: v for k, v in got.items() if k[0][1] == "counts"}
     counts_want = {k: v for k, v in want.items() if k[0][1] == "counts"}
@@ -160,7 +160,7 @@ def busier_dir():
 
 
 def _bounds(folder, template):
-    sql = reference_sql("count_total").split("-- uses: clicks")[0]
+    sql = duckdb_sql("count_total").split("-- uses: clicks")[0]
     body = template.format(path=f"{folder}/click_records.parquet")
     return duck(folder).sql(sql + body).fetchall()
 
