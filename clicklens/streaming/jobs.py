@@ -106,6 +106,8 @@ class Output:
     ``kind`` is ``"batches"`` for outputs stored batch by batch through
     :class:`~clicklens.streaming.sinks.BatchTableSink`, or ``"table"`` for
     an exactly-once parquet file sink that later queries stream from.
+    ``timers`` marks queries with processing-time timeouts, which run a
+    micro-batch at every trigger and so are never idle.
     """
 
     name: str
@@ -115,6 +117,7 @@ class Output:
     topic: str | None = None
     echo: bool = False
     kind: str = "batches"
+    timers: bool = False
 
 
 def clicks_of(stream: DataFrame, clock: str | None = None) -> DataFrame:
@@ -200,8 +203,24 @@ def quarantine_from_decoded(decoded_stream: DataFrame) -> DataFrame:
     )
 
 
-def counts_output(clicks: DataFrame, clock: str = "proc_time", params: JobParams = DEFAULTS) -> Output:
-    return Output("counts", url_counts(clicks, clock, params), COUNTS_SCHEMA, topic=COUNTS_TOPIC)
+def counts_output(
+    clicks: DataFrame, clock: str = "proc_time", params: JobParams = DEFAULTS, flush_on_idle: bool = False
+) -> Output:
+    """The ``counts`` output.
+
+    By default a built-in window aggregate (partial counts before the
+    shuffle) that closes a window when a later micro-batch moves the clock
+    past it. With ``flush_on_idle`` the windows are closed by processing-time
+    timers instead (:mod:`clicklens.streaming.idle`), so the last ones are
+    sent even when no more input arrives; that form counts rows in Python.
+    """
+    if flush_on_idle:
+        from clicklens.streaming.idle import idle_flush_counts
+
+        frame = messages.encode_counts(idle_flush_counts(clicks, clock, params.count_window))
+    else:
+        frame = url_counts(clicks, clock, params)
+    return Output("counts", frame, COUNTS_SCHEMA, topic=COUNTS_TOPIC, timers=flush_on_idle)
 
 
 def totals_output(clicks: DataFrame, params: JobParams = DEFAULTS) -> Output:
@@ -226,11 +245,12 @@ def click_job_outputs(
     decoded_stream: DataFrame,
     multiplicity: DataFrame,
     params: JobParams = DEFAULTS,
+    flush_on_idle: bool = False,
 ) -> list[Output]:
     """The three outputs of the click job, plus the quarantine, over the decoded records."""
     clicks = clicks_from_decoded(decoded_stream)
     return [
-        counts_output(clicks, "proc_time", params),
+        counts_output(clicks, "proc_time", params, flush_on_idle),
         totals_output(clicks, params),
         console_output(clicks, multiplicity, params),
         quarantine_output(decoded_stream),

@@ -107,16 +107,45 @@ class StreamRun:
             self.spark.conf.set("spark.sql.shuffle.partitions", previous)
         return self.queries
 
-    def drain(self) -> None:
-        """Wait until every query has processed all input released so far."""
-        for query in self.queries.values():
-            query.processAllAvailable()
+    def _last_batch(self, name: str) -> int:
+        progress = self.queries[name].lastProgress
+        return progress["batchId"] if progress else -1
+
+    def _await_batches(self, name: str, after_batch: int, timeout_s: float) -> None:
+        """Wait until micro-batch ``after_batch`` + 2 of ``name`` has completed.
+
+        Batch ``after_batch + 1`` may have started before the input was
+        released; the one after it cannot have, so it has read that input.
+        """
+        query = self.queries[name]
+        deadline = time.monotonic() + timeout_s
+        while time.monotonic() < deadline:
+            if query.exception():
+                raise query.exception()
+            if self._last_batch(name) >= after_batch + 2:
+                return
+            time.sleep(0.2)
+        raise TimeoutError(f"{name}: no new micro-batch within {timeout_s}s")
+
+    def drain(self, timeout_s: float = 600) -> None:
+        """Wait until every query has processed all input released so far.
+
+        Queries are drained in start order, so a decoder stage finishes
+        before the queries reading its table. Queries with timers run a
+        micro-batch at every trigger and never go idle; for them this waits
+        for a micro-batch that started after everything upstream was done.
+        """
+        for name, query in self.queries.items():
+            if self.outputs[name].timers:
+                self._await_batches(name, self._last_batch(name), timeout_s)
+            else:
+                query.processAllAvailable()
 
     def feed(self, replay: TopicReplay, slices: list[int], after_each: Callable[[int], None] | None = None) -> None:
         """Release slices one at a time; each becomes its own micro-batch."""
         for i in slices:
-            replay.release(i)
-            self.drain()
+            if replay.release(i):
+                self.drain()
             if after_each:
                 after_each(i)
 
@@ -172,6 +201,7 @@ def start_click_job(
     multiplicity: DataFrame,
     params: JobParams = DEFAULTS,
     attempt: str = "out",
+    flush_on_idle: bool = False,
 ) -> StreamRun:
     """Start the whole click job on a record stream: one entry point, all outputs.
 
@@ -183,9 +213,10 @@ def start_click_job(
     processing clock; otherwise the decoder stamps the wall clock.
     ``multiplicity`` is the lookup list as (url, listed), held fixed for the
     run. Starting again on the same folder resumes every query after its
-    last committed micro-batch.
+    last committed micro-batch. ``flush_on_idle`` closes processing-time
+    windows by timers, for a live topic that may go quiet.
     """
     run.start([decoder_output(records)], attempt=attempt)
     decoded = run.table_stream("decoded", DECODED_SCHEMA)
-    run.start(click_job_outputs(decoded, multiplicity, params), attempt=attempt)
+    run.start(click_job_outputs(decoded, multiplicity, params, flush_on_idle), attempt=attempt)
     return run

@@ -138,3 +138,28 @@ def test_sql_over_registered_clicks_uses_record_time(spark):
         "GROUP BY url, window(event_time, '60 seconds')"
     ).collect()
     assert sorted((r["url"], _seconds(r["s"]), r["n"]) for r in got) == [("/a", 0, 1), ("/a", 60, 1), ("/b", 60, 1)]
+
+
+def test_live_click_job_flushes_counts_on_idle_input(spark):
+    from clicklens.streaming.runner import start_click_job
+
+    lookup = spark.createDataFrame([("/url/4",), ("/url/6",)], "url string")
+    multiplicity = joins.hold_fixed(joins.lookup_multiplicity(lookup))
+    run, replay = _run(spark, "golden-live")
+    with run:
+        start_click_job(run, replay.stream(), multiplicity, flush_on_idle=True)
+        run.feed(replay, list(range(replay.batches)))
+        counts_query = run.queries["counts"]
+        import time
+
+        deadline = time.monotonic() + 90
+        while time.monotonic() < deadline:
+            done = run.read("counts").groupBy().sum("count").first()[0]
+            if done == sum(len(b) for b in BATCHES):
+                break
+            time.sleep(1)
+        assert counts_query.isActive
+    rows = run.read("counts").collect()
+    assert sum(r["count"] for r in rows) == sum(len(b) for b in BATCHES)
+    for r in rows:
+        assert json.loads(r["value"]) == {":key": r["url"], ":count": r["count"]}
