@@ -30,7 +30,7 @@ from clicklens.llm.words import mix, split_words, window_hashes, word_hashes
 CHOICES = 4
 RUNS = 3
 # Larger buckets are split, up to this many times.
-BUCKET = 1000
+BUCKET = 5000
 LEVELS = 3
 # Sets compared with each other in one task.
 SIDE = 500
@@ -91,25 +91,34 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def descend(sets: DataFrame) -> DataFrame:
-    """(bucket, id) of every bucket to be compared: small ones, and those at the last level."""
-    runs = sets.select("id", "choices", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"))
-    open_rows = runs.withColumn("bucket", F.col("run").cast("long"))
+    """(bucket, n, id) of every bucket to be compared, n its size.
+
+    A bucket is split while it is large, unless most of the bucket that it
+    came from followed: then its sets are much alike and would stay together.
+    """
+    runs = F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run")
+    open_rows = sets.select("id", runs).select("id", "run", F.col("run").cast("long").alias("bucket"), F.lit(None).cast("long").alias("from"))
     done = None
     for level in range(LEVELS):
-        token = F.explode(F.element_at("choices", F.col("run") * LEVELS + level + 1))
-        rows = open_rows.withColumn("token", token).withColumn("bucket", F.xxhash64("bucket", "token")).drop("token")
-        rows = store(rows, "buckets")
-        # A bucket's members tell it apart, so buckets of the same sets are compared once.
+        token = F.explode(F.element_at("choices", F.col("run") * LEVELS + level + 1)).alias("token")
+        rows = open_rows.join(sets.select("id", "choices"), "id").select("id", "run", "bucket", "from", token)
+        rows = store(rows.select("id", "run", F.xxhash64("bucket", "token").alias("bucket"), "from"), "buckets")
         members = rows.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
+            F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"), F.max("from").alias("from")
         )
-        split = F.col("n") > BUCKET if level < LEVELS - 1 else F.lit(False)
-        sizes = members.where("n > 1").withColumn("split", split)
-        sizes = store(sizes.groupBy("n", "members", "split").agg(F.min("bucket").alias("bucket")), "bucket-sizes")
-        found = rows.join(sizes, "bucket")
+        split = F.col("n") > BUCKET
+        if level:
+            split &= F.col("n") < F.col("from") / 2
+        if level == LEVELS - 1:
+            split = F.lit(False)
+        # Buckets of the same members are compared once.
+        sizes = members.where("n > 1").groupBy("n", "members", split.alias("split")).agg(F.min("bucket").alias("bucket"))
+        found = store(rows.select("id", "run", "bucket").join(store(sizes, "bucket-sizes"), "bucket"), "shared-buckets")
         ready = found.where("not split").select("bucket", "n", "id")
         done = ready if done is None else done.union(ready)
-        open_rows = found.where("split").select("id", "choices", "run", "bucket")
+        open_rows = found.where("split").select("id", "run", "bucket", F.col("n").alias("from"))
+        if open_rows.isEmpty():
+            break
     return done
 
 
