@@ -57,7 +57,7 @@ def draw_blocks(sizes: DataFrame, sources: DataFrame, block_words: int, repeats:
         sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))
     )
     # A pass over a source that its target does not reach takes no blocks.
-    passes = F.least(F.lit(repeats), F.ceil(F.col("target") / F.col("source_size"))).cast("long")
+    passes = F.least(F.lit(repeats), F.ceil(F.try_divide("target", "source_size"))).cast("long")
     blocks = docs.where(passes > 0).select(
         "id", "row", "size", "source_no", "target", F.explode(F.sequence(F.lit(1).cast("long"), passes)).alias("copy")
     )
