@@ -71,7 +71,7 @@ def document_of(text: Column, first: Column, second: Column) -> Column:
 
 
 # A JSON string with no escapes and no control characters: the usual message key.
-_PLAIN_JSON_STRING = r'^"[^"\\\x00-\x1f]*"$'
+_PLAIN_JSON_STRING = r'^"[^"\\\x00-\x1f]*"\z'
 
 
 def plain_json_string(text: Column) -> Column:
@@ -121,7 +121,7 @@ def url_text(value: Column) -> Column:
 
 
 # A string that holds an integer or a decimal number, blanks around it allowed.
-_NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+_NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 
 
 def _text_seconds(text: Column) -> Column:

@@ -4,6 +4,9 @@
   hour, to watch decoding failures over a run.
 * ``url_read_lag``: per URL and 5-second processing-time window, how long
   after their event time the job read the clicks (consumer lag).
+* ``payload_time_skew``: per URL and hour, clicks whose payload time is far
+  off the record timestamp, to find producers with wrong clocks.
+* ``top_urls_hourly``: the most clicked URLs of every hour.
 """
 
 from __future__ import annotations
@@ -45,3 +48,35 @@ def url_read_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .select("url", *windows.window_bounds(), "clicks", "min_lag_ms", "max_lag_ms", "total_lag_ms")
     )
+
+
+def payload_time_skew(spark: SparkSession, data_dir: str, seconds: int = 20) -> DataFrame:
+    """Clicks whose payload time is more than ``seconds`` off the record timestamp, per URL and UTC hour."""
+    narrow = records.distinct_records(clicks(spark, data_dir))
+    # Payload times can be any 64-bit number, so their difference needs more room.
+    skew = F.col("time").cast("decimal(20,0)") - F.unix_seconds("event_time").cast("decimal(20,0)")
+    behind, ahead = F.col("skew") < -seconds, F.col("skew") > seconds
+    hour = F.window("event_time", "1 hour").start.alias("hour")
+    return (
+        narrow.select("url", hour, skew.alias("skew"))
+        .where(behind | ahead)
+        .groupBy("url", "hour")
+        .agg(F.count("*").alias("records"), F.count_if(behind).alias("behind"), F.count_if(ahead).alias("ahead"))
+    )
+
+
+def top_urls_hourly(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The ``places`` most clicked URLs of every UTC hour, ties included, from the clicks as view ``Urls``."""
+    records.register_clicks(records.distinct_records(clicks(spark, data_dir)), "Urls")
+    return spark.sql(
+        """
+        SELECT hour, rank, url, count FROM (
+          SELECT hour, url, count, rank() OVER (PARTITION BY hour ORDER BY count DESC) AS rank
+          FROM (
+            SELECT window(event_time, '1 hour').start AS hour, url, count(*) AS count
+            FROM Urls GROUP BY window(event_time, '1 hour'), url
+          )
+        ) WHERE rank <= :places
+        """,
+        args={"places": places},
+    )

@@ -15,9 +15,11 @@ Run folders are created under the session's checkpoint directory
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clicklens import schemas
 from clicklens.operators import joins, messages
@@ -237,7 +239,7 @@ def result_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read("payloads")
 
 
-def _idle_counts(spark: SparkSession, data_dir: str, name: str, live: bool, batches: int, timeout_s: float) -> DataFrame:
+def _idle_counts(spark: SparkSession, data_dir: str, name: str, live: bool, batches: int) -> DataFrame:
     run, replay = _replay(spark, data_dir, name, batches=batches, with_clock=not live)
     with run:
         stream = replay.stream()
@@ -246,41 +248,43 @@ def _idle_counts(spark: SparkSession, data_dir: str, name: str, live: bool, batc
         counts = idle_flush_counts(jobs.clicks_of(stream, "proc_time"), "proc_time")
         schema = counts.schema
         run.start([jobs.Output("counts", counts, schema)])
+        released = False
         for i in _all_slices(replay):
-            replay.release(i)
-            _wait_for_input(run, "counts", timeout_s)
-        _wait_until_flushed(run, "counts", timeout_s)
+            # An empty slice makes no micro-batch.
+            if replay.release(i):
+                released = True
+                _wait_for(run, "counts", _read_input)
+        if released:
+            _wait_for(run, "counts", _flushed)
         run.stop()
     return run.read("counts")
 
 
-def _wait_for_input(run: StreamRun, name: str, timeout_s: float) -> None:
+def _wait_for(run: StreamRun, name: str, done: Callable[[StreamingQueryProgress], bool]) -> None:
+    """Wait until a micro-batch of ``name`` that ends from now on is as ``done`` asks."""
     query = run.queries[name]
-    start = len(query.recentProgress)
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
-        if any(p["numInputRows"] > 0 for p in query.recentProgress[start:]):
+    last = query.lastProgress
+    seen = last["batchId"] if last else -1
+    while query.isActive:
+        if any(done(p) for p in query.recentProgress if p["batchId"] > seen):
             return
         time.sleep(0.2)
-    raise TimeoutError(f"{name}: released input was not read within {timeout_s}s")
+    raise query.exception() or RuntimeError(f"{name} was stopped before it had read its input")
 
 
-def _wait_until_flushed(run: StreamRun, name: str, timeout_s: float) -> None:
-    """Wait for a batch with no input that leaves no open window in state."""
-    query = run.queries[name]
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
-        progress = query.lastProgress
-        if progress and progress["numInputRows"] == 0 and progress["stateOperators"]:
-            if all(op["numRowsTotal"] == 0 for op in progress["stateOperators"]):
-                return
-        time.sleep(0.5)
-    raise TimeoutError(f"{name}: open windows were not flushed within {timeout_s}s")
+def _read_input(progress: StreamingQueryProgress) -> bool:
+    return progress["numInputRows"] > 0
+
+
+def _flushed(progress: StreamingQueryProgress) -> bool:
+    """Whether a batch had no input and left no open window in state."""
+    operators = progress["stateOperators"]
+    return not progress["numInputRows"] and bool(operators) and all(op["numRowsTotal"] == 0 for op in operators)
 
 
 def url_counts_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-URL 5-second counts on the read-log clock, all emitted once input goes idle."""
-    return _idle_counts(spark, data_dir, "url_counts_idle_flush", live=False, batches=1, timeout_s=300)
+    return _idle_counts(spark, data_dir, "url_counts_idle_flush", live=False, batches=1)
 
 
 def url_counts_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,4 +293,4 @@ def url_counts_live(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are replayed in several micro-batches and stamped with the clock
     of the batch that reads them; idle windows are flushed on time.
     """
-    return _idle_counts(spark, data_dir, "url_counts_live", live=True, batches=SEVERAL_BATCHES, timeout_s=300)
+    return _idle_counts(spark, data_dir, "url_counts_live", live=True, batches=SEVERAL_BATCHES)

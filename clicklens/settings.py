@@ -62,9 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, staged replays and job outputs.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set, as in local tests, a fresh local
-    folder is created and registered as the context's checkpoint directory,
-    which later calls then find.
+    directory). When neither is set, a local session gets a fresh local
+    folder, registered as the context's checkpoint directory, which later
+    calls then find; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -74,6 +74,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="clicklens-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

@@ -22,7 +22,7 @@ reads the topic directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,7 +51,8 @@ class TopicReplay:
         ``batch_of`` names a column of ``records`` that already says which
         micro-batch (0, 1, ...) each record belongs to, as recorded by an
         earlier run; ``batches`` must then cover its largest value. Without
-        it the dump is cut into ``batches`` equal slices in table order.
+        it the dump is cut into ``batches`` about equal slices, in order of
+        read time if a clock is given, else in table order.
         """
         if batches < 1:
             raise ValueError("batches must be at least 1")
@@ -97,14 +98,26 @@ class TopicReplay:
         first = numbered.groupBy(*names).agg(F.min(_POS).alias(_POS))
         if self.clock is not None:
             first = first.join(self.clock.select("partition", "offset", "proc_time"), ["partition", "offset"], "left")
-        sliced = first.select(
-            *self.schema.names,
-            F.floor(F.col(_POS) * F.lit(self.batches) / F.lit(max(total, 1))).cast("int").alias(_SLICE),
-        )
+        if self.clock is None or self.batches == 1:
+            position = F.floor(F.col(_POS) * F.lit(self.batches) / F.lit(max(total, 1))).cast("int")
+        else:
+            position = self._read_order(first)
+        sliced = first.select(*self.schema.names, position.alias(_SLICE))
         sliced.write.mode("errorifexists").partitionBy(_SLICE).parquet(self.staging)
         fs.mkdirs(self.spark, self.landing)
         return self
 
+    def _read_order(self, rows: DataFrame) -> Column:
+        """Slice of each record by its read time, as the original run met them.
+
+        A later slice then holds only later read times, so a query on that
+        clock never finds a record behind it.
+        """
+        shares = F.array(*[F.lit(i / self.batches) for i in range(1, self.batches)])
+        cuts = rows.agg(F.percentile_approx(F.unix_micros("proc_time"), shares)).head()[0] or []
+        later = [(F.unix_micros("proc_time") > cut).cast("int") for cut in cuts]
+        return F.coalesce(sum(later, F.lit(0)), F.lit(0))
+
     def _stage_recorded(self) -> TopicReplay:
         names = self.records.schema.names
         first = self.tagged.groupBy(*names).agg(F.min(self.batch_of).cast("int").alias(_SLICE))

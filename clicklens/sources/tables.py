@@ -28,22 +28,6 @@ def read_records(spark: SparkSession, data_dir: str, name: str = "click_records"
     return _read(spark, table_path(data_dir, name), schemas.RECORD)
 
 
-def spread_small_scan(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Hash-spread a scan that has fewer splits than the cluster has task slots.
-
-    Decoding is CPU-heavy per row; a table stored as one large row group
-    would otherwise be decoded by a single task. Spreading by (partition,
-    offset) also lays the rows out as the later de-duplication and read-log
-    join need them, so those steps add no exchange of their own. A scan with
-    enough splits, as any large table has, is returned unchanged: the raw
-    rows are never shuffled at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, *keys)
-
-
 def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click job's read log: (partition, offset, arrived_at)."""
     return _read(spark, table_path(data_dir, "click_arrivals"), schemas.ARRIVALS)
@@ -57,10 +41,16 @@ def read_web_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     """The URL lookup list, exactly as stored.
 
-    Parquet tables and headerless one-column CSV files are both accepted.
+    Parquet tables and headerless one-column CSV files are both accepted. In
+    a CSV file a URL with a comma has to be quoted; a line of several fields
+    is an error when the list is read.
     Rows, repeats and nulls are kept; text is not trimmed, case-folded,
     normalised or cut to any length.
     """
     if path.endswith(".csv"):
-        return spark.read.schema(schemas.LOOKUP).option("header", "false").csv(path)
+        return (
+            spark.read.schema(schemas.LOOKUP)
+            .options(header="false", mode="FAILFAST", columnPruning="false")
+            .csv(path)
+        )
     return _read(spark, path, schemas.LOOKUP)

@@ -111,23 +111,20 @@ class StreamRun:
         progress = self.queries[name].lastProgress
         return progress["batchId"] if progress else -1
 
-    def _await_batches(self, name: str, after_batch: int, timeout_s: float) -> None:
+    def _await_batches(self, name: str, after_batch: int) -> None:
         """Wait until micro-batch ``after_batch`` + 2 of ``name`` has completed.
 
         Batch ``after_batch + 1`` may have started before the input was
         released; the one after it cannot have, so it has read that input.
         """
         query = self.queries[name]
-        deadline = time.monotonic() + timeout_s
-        while time.monotonic() < deadline:
-            if query.exception():
-                raise query.exception()
+        while query.isActive:
             if self._last_batch(name) >= after_batch + 2:
                 return
             time.sleep(0.2)
-        raise TimeoutError(f"{name}: no new micro-batch within {timeout_s}s")
+        raise query.exception() or RuntimeError(f"{name} was stopped before it had read its input")
 
-    def drain(self, timeout_s: float = 600) -> None:
+    def drain(self) -> None:
         """Wait until every query has processed all input released so far.
 
         Queries are drained in start order, so a decoder stage finishes
@@ -137,7 +134,7 @@ class StreamRun:
         """
         for name, query in self.queries.items():
             if self.outputs[name].timers:
-                self._await_batches(name, self._last_batch(name), timeout_s)
+                self._await_batches(name, self._last_batch(name))
             else:
                 query.processAllAvailable()
 

@@ -21,6 +21,8 @@ JOBS = [
     "publish_clicks",
     "quarantine_summary",
     "url_read_lag",
+    "payload_time_skew",
+    "top_urls_hourly",
 ]
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+import pytest
 from pyspark.sql import functions as F
 
 from clicklens.functions.text import json_string, payload_text
@@ -157,6 +158,26 @@ def test_lookup_csv_is_read_exactly_as_stored(spark, tmp_path):
     assert got == ["/url/4", "/url/6", "/url/4", "/cart ", "/es/größe", "/es/größe"]
 
 
+def test_lookup_csv_keeps_quoted_commas_and_rejects_others(spark, tmp_path):
+    from clicklens.sources import tables
+
+    # Made-up lookup files.
+    quoted, bare = tmp_path / "quoted.csv", tmp_path / "bare.csv"
+    quoted.write_text('"/search?q=a,b"\n/home\n')
+    bare.write_text("/search?q=a,b\n/home\n")
+    assert [r["url"] for r in tables.read_lookup(spark, str(quoted)).collect()] == ["/search?q=a,b", "/home"]
+    with pytest.raises(Exception, match="MALFORMED"):
+        tables.read_lookup(spark, str(bare)).collect()
+
+
+def test_text_after_a_json_string_is_not_part_of_it(spark):
+    from clicklens.functions.json import plain_json_string
+
+    # Made-up keys: line ends that Java's $ would let pass.
+    df = spark.createDataFrame([('"x"',), ('"x"\u2028',), ('"x"\u0085',), ('"x"\n',)], "k string")
+    assert [r[0] for r in df.select(plain_json_string(F.col("k"))).collect()] == [True, False, False, False]
+
+
 def test_published_records_decode_back_to_the_click_log(spark, sf0001):
     import datetime as _dt
 

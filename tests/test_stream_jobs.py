@@ -103,6 +103,11 @@ def test_checkpoint_restart_equals_unbroken_run(spark, data_dir):
     assert counts_got == counts_want
 
 
+def test_checkpoint_restart_counts_every_click_of_disordered_tables(spark, odd):
+    counts = streams.checkpoint_restart(spark, odd).where("output = 'counts'")
+    assert counts.agg(F.sum("count")).head()[0] == batch.count_total(spark, odd).head()[0]
+
+
 def test_url_counts_live_counts_every_click_once(spark, data_dir):
     df = streams.url_counts_live(spark, data_dir)
     clicks = batch.count_by_key(spark, data_dir)
