@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.functions import json as J
 from clicklens.functions.text import json_string, payload_text
-from clicklens.settings import CLICKS_TOPIC, PUBLISH_HEADER_KEY, PUBLISH_HEADER_VALUE
+from clicklens.settings import CLICKS_TOPIC, PUBLISH_HEADER_KEY, PUBLISH_HEADER_VALUE, prepare
 
 # Wire names of the result fields.
 COUNT_FIELDS = {"url": ":key", "count": ":count"}
@@ -84,3 +85,41 @@ def message_payloads(messages: DataFrame) -> DataFrame:
     it is not parsed or checked as JSON.
     """
     return messages.select("topic", "partition", "offset", payload_text(F.col("value")).alias("payload"))
+
+
+def published_counts(messages: DataFrame) -> DataFrame:
+    """(topic, partition, offset, url, count) of ``counts`` messages, read strictly.
+
+    A message counts when its value is one JSON object with a string as
+    ``:key`` and a 64-bit integer as ``:count``; the others get a null url
+    and a count of 0.
+    """
+    prepare(messages.sparkSession)
+    place = ["topic", "partition", "offset"]
+    texts = messages.select(*place, J.utf8_text(F.col("value")).alias("text"))
+    first, second = J.wrapped_parses(F.col("text"))
+    parsed = texts.select("*", first.alias("first"), second.alias("second"))
+    document = J.document_ok(F.col("text"), F.col("first"), F.col("second"))
+    fields = parsed.select(
+        *place,
+        *[F.when(document, J.field(F.col("first"), name, "$[0]")).alias(c) for c, name in COUNT_FIELDS.items()],
+    )
+    readable = (F.schema_of_variant("url") == "STRING") & (F.schema_of_variant("count") == "BIGINT")
+    return fields.select(
+        *place,
+        F.when(readable, F.try_variant_get("url", "$", "string")).alias("url"),
+        F.when(readable, F.try_variant_get("count", "$", "bigint")).otherwise(0).alias("count"),
+    )
+
+
+def read_results(payloads: DataFrame) -> DataFrame:
+    """Payloads of the result topics with the ``url`` and ``count`` (or total) they carry."""
+    fields = F.from_json("payload", "`:key` STRING, `:count` BIGINT, `:total` BIGINT")
+    return payloads.select("topic", "partition", "offset", "payload", fields.alias("result")).select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("result").getField(":key").alias("url"),
+        F.coalesce(F.col("result").getField(":count"), F.col("result").getField(":total")).alias("count"),
+        "payload",
+    )

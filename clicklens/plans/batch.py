@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.operators import joins, listed, messages, records, windows
-from clicklens.settings import CLICKS_TOPIC, DEFAULTS, prepare, run_dir
+from clicklens.settings import BROADCAST_LOOKUP_MAX_ROWS, CLICKS_TOPIC, DEFAULTS, prepare, run_dir
 from clicklens.sources import tables, topics
 
 
@@ -70,16 +70,23 @@ def count_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.count_total(records.distinct_records(narrow))
 
 
-def join_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_lookup(
+    spark: SparkSession, data_dir: str, max_broadcast_rows: int = BROADCAST_LOOKUP_MAX_ROWS
+) -> DataFrame:
     """Each click paired with every lookup row naming exactly its URL.
 
-    Clicks are joined with the broadcast multiplicities (no fan-out), so
-    only clicks on listed URLs are de-duplicated; each is then repeated once
-    per lookup row that names it.
+    Clicks are joined with the multiplicities of the listed URLs (no fan-out)
+    and then repeated once per lookup row that names them. With a list small
+    enough to broadcast, only clicks on listed URLs are de-duplicated. For a
+    larger list the copies go first: with no aggregate after the shuffle
+    join, adaptive execution can split the clicks of a hot URL over tasks.
     """
     narrow = clicks(spark, data_dir).select("topic", "partition", "offset", "url", "event_time")
     multiplicity = joins.lookup_multiplicity(_lookup(spark, data_dir))
-    matched = records.distinct_records(joins.join_multiplicity(narrow, multiplicity))
+    if joins.small_enough(multiplicity, max_broadcast_rows):
+        matched = records.distinct_records(narrow.join(F.broadcast(multiplicity), "url"))
+    else:
+        matched = records.distinct_records(narrow).join(multiplicity, "url")
     return matched.select(
         "topic", "partition", "offset", "url", "event_time", F.explode(F.array_repeat(F.lit(0), F.col("listed").cast("int"))).alias("_copy")
     ).drop("_copy")

@@ -7,16 +7,19 @@
 * ``payload_time_skew``: per URL and hour, clicks whose payload time is far
   off the record timestamp, to find producers with wrong clocks.
 * ``top_urls_hourly``: the most clicked URLs of every hour.
+* ``reconcile_counts``: URLs whose published counts differ from the clicks.
+* ``topic_delivery_audit``: gaps, copies and unread records per partition.
+* ``watermark_delay_report``: how far clicks lie out of event-time order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklens.operators import joins, records, windows
+from clicklens.operators import joins, messages, records, windows
 from clicklens.plans.batch import _records, clicks
-from clicklens.settings import DEFAULTS
+from clicklens.settings import CLICKS_TOPIC, DEFAULTS
 from clicklens.sources import tables
 
 
@@ -80,3 +83,98 @@ def top_urls_hourly(spark: SparkSession, data_dir: str, places: int = 10) -> Dat
         """,
         args={"places": places},
     )
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URLs whose counts published to topic ``counts`` do not add up to their stored clicks.
+
+    Published and recomputed counts are summed side by side, so no join is
+    needed and a hot URL is summed in parts first. Unreadable messages come
+    with a null URL and a count of 0, which never differs.
+    """
+    stored = tables.read_records(spark, data_dir, "count_messages")
+    published = records.distinct_records(messages.published_counts(stored))
+    clicked = records.distinct_records(clicks(spark, data_dir).select("topic", "partition", "offset", "url"))
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    sides = published.select("url", F.col("count").alias("published"), none.alias("recomputed")).unionByName(
+        clicked.select("url", none.alias("published"), one.alias("recomputed"))
+    )
+    return (
+        sides.groupBy("url")
+        .agg(F.sum("published").alias("published"), F.sum("recomputed").alias("recomputed"))
+        .withColumn("difference", F.col("published") - F.col("recomputed"))
+        .where("difference != 0")
+    )
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition of topic ``clicks``: missing offsets, stored copies and records not read, or read again."""
+    stored = tables.read_records(spark, data_dir).where(F.col("topic") == CLICKS_TOPIC)
+    rows = stored.select("partition", "offset", F.lit(1).alias("stored"), F.lit(None).cast("timestamp").alias("read_at"))
+    reads = tables.read_arrivals(spark, data_dir).select(
+        "partition", "offset", F.lit(0).alias("stored"), F.col("arrived_at").alias("read_at")
+    )
+    offsets = rows.unionByName(reads).groupBy("partition", "offset").agg(
+        F.sum("stored").alias("rows"), F.min("read_at").alias("first_read"), F.max("read_at").alias("last_read")
+    )
+    record, read = F.col("rows") > 0, F.col("first_read").isNotNull()
+    at = F.when(record, F.col("offset"))
+    return (
+        offsets.groupBy("partition")
+        .agg(
+            F.count_if(record).alias("records"),
+            F.min(at).alias("first_offset"),
+            F.max(at).alias("last_offset"),
+            (F.sum("rows") - F.count_if(record)).alias("copies"),
+            F.count_if(record & ~read).alias("unread"),
+            F.count_if(record & (F.col("first_read") < F.col("last_read"))).alias("reread"),
+            F.count_if(~record).alias("unstored"),
+        )
+        .withColumn("missing", F.coalesce(F.expr("last_offset - first_offset + 1 - records"), F.lit(0)))
+        .select(
+            "partition", "records", "first_offset", "last_offset", "copies", "missing", "unread", "reread", "unstored"
+        )
+    )
+
+
+def watermark_delay_report(spark: SparkSession, data_dir: str, block: int = 1 << 20) -> DataFrame:
+    """How far clicks lag the latest event time before them, per topic partition.
+
+    A topic partition may hold a large share of all clicks, so it is read in
+    blocks of ``block`` offsets: the latest event time before a block comes
+    from the maxima of the earlier blocks, the rest from the block itself.
+    The 99th percentile is read from counts per millisecond of lag, whose
+    number depends on how large the lags are, not on the number of clicks.
+    """
+    place = ["topic", "partition"]
+    narrow = clicks(spark, data_dir).select(
+        *place, "offset", F.unix_micros("event_time").alias("at"), F.expr(f"offset div {block}").alias("block")
+    )
+    # Stored once, as the maxima and the lags both read the decoded clicks.
+    rows = joins.hold_fixed(records.distinct_records(narrow.repartition(*place, "block")))
+    before = Window.partitionBy(*place).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*place, "block").agg(F.max("at").alias("top")).select(
+        *place, "block", F.max("top").over(before).alias("earlier")
+    )
+    within = Window.partitionBy(*place, "block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest("earlier", F.max("at").over(within))
+    lags = rows.join(blocks, [*place, "block"]).select(
+        *place, F.greatest(F.coalesce(latest - F.col("at"), F.lit(0)), F.lit(0)).alias("lag")
+    )
+    limit = F.expr(f"INTERVAL {DEFAULTS.watermark_delay}")
+    per_ms = lags.groupBy(*place, F.expr("lag div 1000").alias("ms")).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("lag") > 0).alias("behind"),
+        F.count_if(F.timestamp_micros("lag") > F.timestamp_micros(F.lit(0)) + limit).alias("late"),
+    )
+    up_to = Window.partitionBy(*place).orderBy("ms").rowsBetween(Window.unboundedPreceding, 0)
+    shares = per_ms.select(
+        "*", F.sum("n").over(up_to).alias("so_far"), F.sum("n").over(Window.partitionBy(*place)).alias("clicks")
+    )
+    return shares.groupBy(*place).agg(
+        F.sum("n").alias("clicks"),
+        F.sum("behind").alias("out_of_order"),
+        F.sum("late").alias("late"),
+        F.max("ms").alias("max_lag_ms"),
+        F.min(F.when(F.col("so_far") * 100 >= F.col("clicks") * 99, F.col("ms"))).alias("p99_lag_ms"),
+    )

@@ -23,10 +23,10 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clicklens import schemas
 from clicklens.operators import joins, messages
-from clicklens.settings import DEFAULTS, prepare, run_dir
-from clicklens.sources import fs, tables
+from clicklens.settings import COUNTS_TOPIC, DEFAULTS, TOTAL_TOPIC, prepare, run_dir
+from clicklens.sources import fs, tables, topics
 from clicklens.sources.replay import TopicReplay
-from clicklens.streaming import jobs
+from clicklens.streaming import archive, jobs
 from clicklens.streaming.idle import idle_flush_counts
 from clicklens.streaming.runner import StreamRun, start_click_job
 
@@ -239,6 +239,31 @@ def result_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read("payloads")
 
 
+def result_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the per-URL counts and sliding totals to their topics and read both back as one stream.
+
+    Returns one row per message read, with the URL and number it carries.
+    """
+    run = StreamRun(spark, run_dir(spark, "result_topics_job"), trigger=DEFAULTS.trigger_interval)
+    root = f"{run.folder}/topics"
+    for topic, job in ((COUNTS_TOPIC, url_counts_job), (TOTAL_TOPIC, sliding_totals_job)):
+        topics.write_topic(topics.topic_records(job(spark, data_dir), topic), root, topic)
+    with run:
+        payloads = messages.message_payloads(topics.stream_topics(spark, root, [COUNTS_TOPIC, TOTAL_TOPIC]))
+        run.start([jobs.Output("payloads", payloads, payloads.schema, echo=True)])
+        run.drain()
+        run.stop()
+    return messages.read_results(run.read("payloads"))
+
+
+def archive_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every record of topic clicks by day; returns what the archive holds per day and partition."""
+    folder = run_dir(spark, "archive_clicks_job")
+    path = f"{folder}/archive"
+    archive.archive_records(tables.stream_records(spark, data_dir), path, f"{folder}/checkpoint")
+    return archive.archive_contents(archive.read_archive(spark, path))
+
+
 def _idle_counts(spark: SparkSession, data_dir: str, name: str, live: bool, batches: int) -> DataFrame:
     run, replay = _replay(spark, data_dir, name, batches=batches, with_clock=not live)
     with run:

@@ -28,6 +28,15 @@ def read_records(spark: SparkSession, data_dir: str, name: str = "click_records"
     return _read(spark, table_path(data_dir, name), schemas.RECORD)
 
 
+def stream_records(spark: SparkSession, data_dir: str, name: str = "click_records") -> DataFrame:
+    """The files of a stored topic as a stream, with the message-record schema.
+
+    The path is written as a pattern, because a file stream takes a single
+    file only that way; a folder of files matches it too.
+    """
+    return spark.readStream.schema(schemas.RECORD).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click job's read log: (partition, offset, arrived_at)."""
     return _read(spark, table_path(data_dir, "click_arrivals"), schemas.ARRIVALS)

@@ -7,7 +7,10 @@ records. With ``kafka_servers`` the records go to the Kafka topic instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicklens import schemas
 
 
 def topic_path(root: str, topic: str) -> str:
@@ -24,3 +27,27 @@ def write_topic(df: DataFrame, root: str, topic: str, kafka_servers: str | None
     path = topic_path(root, topic)
     df.write.mode("append").parquet(path)
     return path
+
+
+def topic_records(messages: DataFrame, topic: str, partitions: int = 4) -> DataFrame:
+    """Messages (key, value) as the records of a new, empty topic.
+
+    The key's hash picks the partition, so messages of one key stay together.
+    Offsets rise within a partition and never repeat, but leave gaps.
+    """
+    return messages.select(
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+        F.array().cast(schemas.RECORD["headers"].dataType).alias("headers"),
+    )
+
+
+def stream_topics(spark: SparkSession, root: str, topics: list[str]) -> DataFrame:
+    """Stream the records of several topic tables under ``root`` as one."""
+    names = ",".join(topics)
+    return spark.readStream.schema(schemas.RECORD).parquet(topic_path(root, f"{{{names}}}"))

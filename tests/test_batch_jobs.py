@@ -23,6 +23,9 @@ JOBS = [
     "url_read_lag",
     "payload_time_skew",
     "top_urls_hourly",
+    "reconcile_counts",
+    "topic_delivery_audit",
+    "watermark_delay_report",
 ]
 
 
@@ -37,3 +40,14 @@ def test_job_matches_duckdb_sql(spark, name, folder):
     got = spark_rows(df)
     want = duck_rows(duck(data_dir), duckdb_sql(name), df.columns)
     assert_same(got, want, f"{name}@{folder}")
+
+
+def test_long_lookup_lists_give_the_same_pairs(spark, odd):
+    """With no broadcast allowed, the shuffle join comes last, so a hot URL can be split."""
+    pairs = batch.join_lookup(spark, odd, max_broadcast_rows=0)
+    assert_same(spark_rows(pairs), duck_rows(duck(odd), duckdb_sql("join_lookup"), pairs.columns))
+
+
+def test_lags_are_the_same_in_small_blocks(spark, odd):
+    report = reports.watermark_delay_report(spark, odd, block=100)
+    assert_same(spark_rows(report), duck_rows(duck(odd), duckdb_sql("watermark_delay_report"), report.columns))
