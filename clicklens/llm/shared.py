@@ -25,14 +25,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bound_batches(df: DataFrame) -> DataFrame:
+def bound_batches(df: DataFrame, size: int = BATCH_BYTES) -> DataFrame:
     """Bound the bytes, not only the rows, of the batches sent to Python workers."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
     return df
 
 
-def document_blocks(docs: DataFrame, name: str) -> DataFrame:
-    """Pack the rows of ``docs`` into numbered, compressed blocks of about 16 MB.
+def document_blocks(docs: DataFrame, name: str, size: int = BATCH_BYTES) -> DataFrame:
+    """Pack the rows of ``docs`` into numbered, compressed blocks of about ``size`` bytes.
 
     Returns (block, documents). A block is what one worker call handles, and
     the key under which results of a later shuffle come back to its documents.
@@ -53,7 +53,7 @@ def document_blocks(docs: DataFrame, name: str) -> DataFrame:
                     }
                 )
 
-    return store(bound_batches(docs).mapInArrow(pack, "block long, documents binary"), name)
+    return store(bound_batches(docs, size).mapInArrow(pack, "block long, documents binary"), name)
 
 
 def open_block(documents: bytes) -> pa.Table:
@@ -66,3 +66,4 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch["block"][i].as_py(), open_block(batch["documents"][i].as_py())
+            pa.default_memory_pool().release_unused()

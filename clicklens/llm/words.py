@@ -6,6 +6,7 @@ feed and carriage return. A null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,16 @@ class Words(NamedTuple):
     def text_numbers(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def parts(self, size: int) -> Iterator[Words]:
+        """Runs of texts of about ``size`` words together; a longer text is a run of its own."""
+        start, last = 0, len(self.bounds) - 1
+        while start < last:
+            reach = np.searchsorted(self.bounds, self.bounds[start] + size, side="right") - 1
+            stop = max(start + 1, int(reach))
+            low, high = self.bounds[start], self.bounds[stop]
+            yield Words(self.bounds[start : stop + 1] - low, self.codes[low:high], self.vocabulary)
+            start = stop
+
 
 def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     if isinstance(texts, pa.ChunkedArray):

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from clicklens.llm import (
     vector_links,
     web_archive,
 )
+from clicklens.llm.words import split_words
 
 random.seed(3)
 WORDS = ["".join(random.choices("abcdefgh", k=random.randint(1, 7))) for _ in range(300)]
@@ -265,3 +267,11 @@ def test_pipeline(spark, sf0001):
     out = corpus_pipeline.run(spark, sf0001)
     assert out.count() > 100
     assert out.where(f"regexp_count(text, '{mixing.WORD.replace(chr(92), chr(92) * 2)}') != n_words").count() == 0
+
+
+def test_runs_of_texts_cover_every_text_once():
+    words = split_words(pa.array(["a b", "", "c d e f g h", None, "a", "b c"]))
+    parts = list(words.parts(3))
+    assert [len(part.bounds) - 1 for part in parts] == [2, 1, 3]
+    assert np.concatenate([part.codes for part in parts]).tolist() == words.codes.tolist()
+    assert np.concatenate([np.diff(part.bounds) for part in parts]).tolist() == np.diff(words.bounds).tolist()
