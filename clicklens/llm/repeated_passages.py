@@ -18,13 +18,21 @@ from pyspark.sql import functions as F
 from clicklens.llm.shared import blocks_of, document_blocks, open_block
 from clicklens.llm.words import Words, among, split_words, window_hashes, window_starts, word_hashes
 
+# Words whose windows are hashed at once, which bounds the memory of a task.
+HASHED_WORDS = 200_000
+
 
 def text_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every window that lies within one text."""
-    starts = window_starts(words.bounds, width)
-    if not len(starts):
-        return starts, np.zeros(0, np.uint64)
-    return starts, window_hashes(word_hashes(words.vocabulary)[words.codes], width)[starts]
+    """Start and hash of every window that lies within one text, hashed a run of texts at a time."""
+    known = word_hashes(words.vocabulary)
+    starts, hashes, passed = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for part in words.parts(HASHED_WORDS):
+        inside = window_starts(part.bounds, width)
+        if len(inside):
+            starts.append(inside + passed)
+            hashes.append(window_hashes(known[part.codes], width)[inside])
+        passed += len(part.codes)
+    return np.concatenate(starts), np.concatenate(hashes)
 
 
 def window_counts(blocks: DataFrame, width: int, ranges: int) -> DataFrame:
@@ -38,7 +46,7 @@ def window_counts(blocks: DataFrame, width: int, ranges: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, documents in blocks_of(batches):
-            _, hashes = text_windows(split_words(documents["text"]), width)
+            hashes = text_windows(split_words(documents["text"]), width)[1]
             distinct, counts = np.unique(hashes, return_counts=True)
             cuts = np.concatenate([[0], np.searchsorted(distinct, edges, side="right"), [len(distinct)]])
             rows = [
