@@ -6,9 +6,9 @@ counter per (url, window) in Spark's state store and arms a processing-time
 timeout for the moment the window's end will have passed; when it fires,
 the count is emitted once and the state removed, with or without new input.
 
-The state is keyed by URL *and* window, so a hot URL is spread over its
-windows rather than held in one group, and each group only ever keeps one
-number. Rows reach Python in Arrow batches and are only counted there.
+Clicks are counted per URL and window before the shuffle, one Arrow batch at
+a time, so the task that keeps the state of a hot URL gets a few partial
+counts instead of all its clicks. The state is one number per URL and window.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,20 @@ _OUT = StructType(
 _STATE = StructType([StructField("count", LongType()), StructField("end_ms", LongType())])
 
 
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counted = batch_counts(batch)
+        yield from counted.to_batches()
+
+
+def batch_counts(batch: pa.RecordBatch) -> pa.Table:
+    """Clicks and latest clock value of each URL and window of a batch."""
+    groups = pa.Table.from_batches([batch]).group_by(["url", "start_ms", "end_ms"])
+    counted = groups.aggregate([("clock_ms", "max"), ("clock_ms", "count")])
+    names = ["url", "start_ms", "end_ms", "clock_ms", "clicks"]
+    return counted.select(["url", "start_ms", "end_ms", "clock_ms_max", "clock_ms_count"]).rename_columns(names)
+
+
 def _count_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     url, start_ms = key
     if state.hasTimedOut:
@@ -49,7 +64,7 @@ def _count_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         return
     seen, latest, end_ms = 0, None, None
     for batch in batches:
-        seen += len(batch)
+        seen += int(batch["clicks"].sum())
         newest = int(batch["clock_ms"].max())
         latest = newest if latest is None else max(latest, newest)
         end_ms = int(batch["end_ms"].iloc[0])
@@ -64,7 +79,9 @@ def idle_flush_counts(clicks: DataFrame, clock: str = "proc_time", size: str = D
 
     Needs a processing-time trigger: timeouts are checked at every trigger,
     also when no new records arrive. Clicks without a clock value are in no
-    window.
+    window. A window sent is forgotten, so all its clicks must be read before
+    its timer fires. That always holds when ``clock`` is the time of the
+    micro-batch that counts the click (``current_timestamp()`` in this query).
     """
     window = F.window(clock, size)
     keyed = clicks.where(F.col(clock).isNotNull()).select(
@@ -73,7 +90,8 @@ def idle_flush_counts(clicks: DataFrame, clock: str = "proc_time", size: str = D
         F.unix_millis(window.end).alias("end_ms"),
         F.unix_millis(F.col(clock)).alias("clock_ms"),
     )
-    counted = keyed.groupBy("url", "start_ms").applyInPandasWithState(
+    partial = keyed.mapInArrow(_count_batches, "url string, start_ms long, end_ms long, clock_ms long, clicks long")
+    counted = partial.groupBy("url", "start_ms").applyInPandasWithState(
         _count_window, _OUT, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
     return counted.select(

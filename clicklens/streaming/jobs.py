@@ -212,12 +212,14 @@ def counts_output(
     shuffle) that closes a window when a later micro-batch moves the clock
     past it. With ``flush_on_idle`` the windows are closed by processing-time
     timers instead (:mod:`clicklens.streaming.idle`), so the last ones are
-    sent even when no more input arrives; that form counts rows in Python.
+    sent even when no more input arrives. The clock is then the time of the
+    micro-batch that counts a click, not ``clock``: a click that an earlier
+    stage hands on late would otherwise reopen a window already sent.
     """
     if flush_on_idle:
         from clicklens.streaming.idle import idle_flush_counts
 
-        frame = messages.encode_counts(idle_flush_counts(clicks, clock, params.count_window))
+        frame = messages.encode_counts(idle_flush_counts(live_clock(clicks, clock), clock, params.count_window))
     else:
         frame = url_counts(clicks, clock, params)
     return Output("counts", frame, COUNTS_SCHEMA, topic=COUNTS_TOPIC, timers=flush_on_idle)

@@ -9,6 +9,7 @@ closes everything before it.
 
 import datetime as dt
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +141,14 @@ def test_sql_over_registered_clicks_uses_record_time(spark):
     assert sorted((r["url"], _seconds(r["s"]), r["n"]) for r in got) == [("/a", 0, 1), ("/a", 60, 1), ("/b", 60, 1)]
 
 
+def _await_clicks(run, clicks):
+    deadline = time.monotonic() + 90
+    while time.monotonic() < deadline:
+        if run.read("counts").groupBy().sum("count").first()[0] == clicks:
+            return
+        time.sleep(1)
+
+
 def test_live_click_job_flushes_counts_on_idle_input(spark):
     from clicklens.streaming.runner import start_click_job
 
@@ -150,16 +159,36 @@ def test_live_click_job_flushes_counts_on_idle_input(spark):
         start_click_job(run, replay.stream(), multiplicity, flush_on_idle=True)
         run.feed(replay, list(range(replay.batches)))
         counts_query = run.queries["counts"]
-        import time
-
-        deadline = time.monotonic() + 90
-        while time.monotonic() < deadline:
-            done = run.read("counts").groupBy().sum("count").first()[0]
-            if done == sum(len(b) for b in BATCHES):
-                break
-            time.sleep(1)
+        _await_clicks(run, sum(len(b) for b in BATCHES))
         assert counts_query.isActive
     rows = run.read("counts").collect()
     assert sum(r["count"] for r in rows) == sum(len(b) for b in BATCHES)
     for r in rows:
         assert json.loads(r["value"]) == {":key": r["url"], ":count": r["count"]}
+
+
+def test_clicks_handed_on_late_do_not_reopen_a_sent_window(spark):
+    run, replay = _run(spark, "golden-slow-decoder")
+    with run:
+        # All clicks were decoded at one time, but the last ones arrive after the first were sent.
+        stream = replay.stream().withColumn("proc_time", F.lit(ORIGIN))
+        run.start([jobs.counts_output(jobs.clicks_of(stream, "proc_time"), flush_on_idle=True)])
+        run.feed(replay, [0])
+        _await_clicks(run, len(BATCHES[0]))
+        run.feed(replay, list(range(1, replay.batches)))
+        _await_clicks(run, sum(len(b) for b in BATCHES))
+    rows = run.read("counts").collect()
+    assert len({(r["url"], r["window_start"]) for r in rows}) == len(rows)
+    assert sum(r["count"] for r in rows) == sum(len(b) for b in BATCHES)
+
+
+def test_partial_counts_of_a_batch():
+    import pyarrow as pa
+
+    from clicklens.streaming.idle import batch_counts
+
+    rows = [("/a", 0, 5000, 10), ("/a", 0, 5000, 30), ("/a", 5000, 10000, 5000), ("/b", 0, 5000, 20)]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("url", "start_ms", "end_ms", "clock_ms"), r, strict=True)) for r in rows])
+    got = {tuple(row.values()) for row in batch_counts(batch).to_pylist()}
+    assert got == {("/a", 0, 5000, 30, 2), ("/a", 5000, 10000, 5000, 1), ("/b", 0, 5000, 20, 1)}
+    assert batch_counts(batch.slice(0, 0)).num_rows == 0
