@@ -81,10 +81,11 @@ def covered_words(words: Words, repeated: np.ndarray, width: int) -> np.ndarray:
     """Marks every word that lies in a window whose hash is in ``repeated``."""
     starts, hashes = text_windows(words, width)
     hits = starts[among(hashes, repeated)]
-    edges = np.zeros(len(words.codes) + 1, np.int64)
-    np.add.at(edges, hits, 1)
-    np.add.at(edges, hits + width, -1)
-    return np.cumsum(edges)[:-1] > 0
+    edges = np.zeros(len(words.codes) + 1, np.int8)
+    # Windows start at different words, so each edge is met once from either side.
+    edges[hits] += 1
+    edges[hits + width] -= 1
+    return np.cumsum(edges, dtype=np.int32)[:-1] > 0
 
 
 def without_repeated_passages(
@@ -109,6 +110,7 @@ def without_repeated_passages(
     out = packed.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
 
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         documents = open_block(block["documents"][0].as_py())
         words = split_words(documents["text"])
         parts = [np.frombuffer(h, np.uint64) for h in found["hashes"].to_pylist()]
