@@ -103,7 +103,7 @@ def descend(sets: DataFrame) -> DataFrame:
         token = F.explode(F.element_at("choices", F.col("run") * LEVELS + level + 1)).alias("token")
         rows = open_rows.join(sets.select("id", "choices"), "id").select("id", "run", "bucket", "from", token)
         rows = store(rows.select("id", "run", F.xxhash64("bucket", "token").alias("bucket"), "from"), "buckets")
-        members = rows.groupBy("bucket").agg(
+        members = rows.groupBy("run", "bucket").agg(
             F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members"), F.max("from").alias("from")
         )
         split = F.col("n") > BUCKET
@@ -111,8 +111,10 @@ def descend(sets: DataFrame) -> DataFrame:
             split &= F.col("n") < F.col("from") / 2
         if level == LEVELS - 1:
             split = F.lit(False)
-        # Buckets of the same members are compared once.
-        sizes = members.where("n > 1").groupBy("n", "members", split.alias("split")).agg(F.min("bucket").alias("bucket"))
+        # Buckets of the same members are compared once. To be split, each run
+        # keeps its own: its next choices are another chance to stay together.
+        sizes = members.where("n > 1").groupBy("n", "members", split.alias("split"), F.when(split, F.col("run")).alias("run"))
+        sizes = sizes.agg(F.min("bucket").alias("bucket")).drop("run")
         found = store(rows.select("id", "run", "bucket").join(store(sizes, "bucket-sizes"), "bucket"), "shared-buckets")
         ready = found.where("not split").select("bucket", "n", "id")
         done = ready if done is None else done.union(ready)

@@ -118,6 +118,19 @@ def test_text_links(spark):
     assert rows[3].component_id == 1
 
 
+@pytest.mark.parametrize("lasting", range(set_links.RUNS))
+def test_large_buckets_are_split_in_every_run(spark, monkeypatch, lasting):
+    monkeypatch.setattr(set_links, "BUCKET", 5)
+    # All sets meet at first; after that, only the choices of one run keep them together.
+    rows = []
+    for i in range(10):
+        choices = [[1], [100 + i], [100 + i]] * set_links.RUNS
+        choices[lasting * set_links.LEVELS + 1] = [1]
+        rows.append((i, choices))
+    sets = spark.createDataFrame(rows, "id long, choices array<array<bigint>>")
+    assert sorted(r["id"] for r in set_links.descend(sets).collect()) == list(range(10))
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(1)
     near = rng.normal(size=8)
