@@ -161,26 +161,27 @@ def test_scores(spark):
         assert rows[i].score < 0
 
 
-def test_spelling_is_a_distribution():
-    import pyarrow as pa
-
-    counts = {"place": [], "zeros": [], "ones": [], "parent": []}
-    words = pa.array(["ab", "abc", "b"])
-    grams, _, _ = context_tree.word_grams(words)
-    above = [np.full(len(grams), -1)] * 8
-    for i, ones, places in context_tree.decision_places(grams):
-        for place, one, parent in zip(places.tolist(), ones.tolist(), above[i].tolist(), strict=True):
-            counts["place"].append(place)
-            counts["zeros"].append(int(not one))
-            counts["ones"].append(int(one))
-            counts["parent"].append(parent)
-        above[i] = places
-    table = pa.table(counts).group_by(["place", "parent"]).aggregate([("zeros", "sum"), ("ones", "sum")])
-    table = table.rename_columns(["place", "parent", "zeros", "ones"])
-    chance = context_tree.weigh_contexts(table).chance
+def test_spelling_is_a_distribution(spark):
     # All single-byte words together, each with its closing space, cannot exceed 1.
     letters = pa.array([bytes([b]) for b in range(256) if b != 32])
-    assert 0.1 < (10 ** context_tree.word_scores(chance, letters)).sum() <= 1
+    counts = Counter(dict.fromkeys(context_tree.word_grams(letters)[0].tolist(), 0))
+    grams, at, _ = context_tree.word_grams(pa.array(["ab", "abc", "b"]))
+    counts.update(grams[at].tolist())
+    found = context_tree.gram_scores(spark.createDataFrame(list(counts.items()), "gram long, n long")).toArrow()
+    scores = context_tree.word_scores(letters, found["gram"].to_numpy(), found["score"].to_numpy())
+    assert 0.1 < (10**scores).sum() <= 1
+
+
+def test_long_contexts_last_in_varied_text(spark):
+    signs = "abcdefghijklmnopqrstuvwxyz0123456789!#$%&()*+,-./:;<=>?@[]^_{|}~"
+    draw = random.Random(5)
+    words = ["".join(draw.choices(signs, k=12)) for _ in range(40_000)]
+    # New words that, but for their start, are spelled like known ones.
+    ends = [word[1:] for word in words[:200]]
+    rows = [(i, " ".join(words[i::20] * 10)) for i in range(20)] + [(20, " ".join(ends))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    row = by_id(context_tree.score_texts(docs, "doc_id", "text", F.col("doc_id") < 20))[20]
+    assert row.score / len(ends) > -13
 
 
 def test_languages(spark):
