@@ -54,14 +54,12 @@ SENTENCES = {
     "gpl3-notice-2": "licensed under the gnu general public license version 3",
     "gpl2-notice": "licensed under the gnu general public license version 2",
     "gpl2-later": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation either version 2 of the license or at your "
-        "option any later version"
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+        "the free software foundation either version 2 of the license or at your option any later version"
     ),
     "gpl3-later": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation either version 3 of the license or at your "
-        "option any later version"
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+        "the free software foundation either version 3 of the license or at your option any later version"
     ),
     "mpl2-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
@@ -102,7 +100,8 @@ RULES = [
 MARKS = "(?i)licen|permi|redistribut|copyright"
 # A sentence ends at a mark followed by white space, or at a line that ends a
 # paragraph or stands by itself; list numbers before a sentence are dropped.
-SENTENCE_END = r"(?<=[.:;!?])\s+|\n\s*\n"
+# "v. 2.0" and "Free Software Foundation; either version 2" go on.
+SENTENCE_END = r"(?<=[.:;!?])(?<!(?i:\bv\.|software foundation;))\s+|\n\s*\n"
 
 
 def normalise(sentence: Column) -> Column:

@@ -210,6 +210,22 @@ def test_licences(spark):
     assert names == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"], 4: [], 7: ["Apache-2.0"]}
 
 
+def test_official_licence_notices(spark):
+    gpl = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,"""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    texts = [(2, gpl.format(";", ";", 2)), (3, gpl.format(":", ",", 3)), (4, mpl), (5, mpl.replace("\n", " "))]
+    found = by_id(licences.find_licences(spark.createDataFrame(texts, "id long, t string"), "id", "t"))
+    names = {i: r.licences for i, r in found.items()}
+    assert names == {2: ["GPL-2.0-or-later"], 3: ["GPL-3.0-or-later"], 4: ["MPL-2.0"], 5: ["MPL-2.0"]}
+
+
 def test_mix(spark):
     rows = [(i, prose(5 + i % 40, i), f"s{i % 4}" if i % 7 else None) for i in range(400)] + [(999, None, "empty")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
