@@ -127,14 +127,18 @@ def find_licences(docs: DataFrame, id_column: str, text_column: str) -> DataFram
     """
     known = F.create_map(*[F.lit(x) for name, text in SENTENCES.items() for x in (text, name)])
     # A notice may stand on a line of its own between lines of other text, or
-    # run over several lines, so both readings of line ends are tried.
+    # run over several lines, so both readings of line ends are tried, on one
+    # sentence after the other to keep the order of the text.
     text = docs[text_column]
-    by_line = F.split(text, SENTENCE_END.replace(r"\n\s*\n", r"\n"))
-    wrapped = F.split(text, SENTENCE_END)
-    lines = F.transform(by_line, lambda s: F.element_at(known, normalise(s)))
-    runs = F.transform(wrapped, lambda s: F.when(s.contains("\n"), F.element_at(known, normalise(s))))
+
+    def names_in(sentence: Column) -> Column:
+        whole = F.array(F.element_at(known, normalise(sentence)))
+        lines = F.transform(F.split(sentence, "\n"), lambda line: F.element_at(known, normalise(line)))
+        return F.when(sentence.contains("\n"), F.concat(whole, lines)).otherwise(whole)
+
+    names = F.flatten(F.transform(F.split(text, SENTENCE_END), names_in))
     found = docs.where(text.rlike(MARKS)).select(
-        docs[id_column], F.filter(F.concat(lines, runs), lambda name: name.isNotNull()).alias("sentences")
+        docs[id_column], F.array_compact(names).alias("sentences")
     )
     found = found.where(F.size("sentences") > 0)
     sentences = F.col("sentences")

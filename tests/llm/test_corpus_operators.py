@@ -226,6 +226,13 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/."""
     assert names == {2: ["GPL-2.0-or-later"], 3: ["GPL-3.0-or-later"], 4: ["MPL-2.0"], 5: ["MPL-2.0"]}
 
 
+def test_licence_sentences_keep_their_order(spark):
+    grant, keep = (licences.SENTENCES[x] for x in ("mit-grant", "mit-keep"))
+    text = f"{grant.replace(' to deal', chr(10) + 'to deal')}:\n\n{keep}."
+    row = licences.find_licences(spark.createDataFrame([(1, text)], "id long, t string"), "id", "t").head()
+    assert (row.sentences, row.licences) == (["mit-grant", "mit-keep"], ["MIT"])
+
+
 def test_mix(spark):
     rows = [(i, prose(5 + i % 40, i), f"s{i % 4}" if i % 7 else None) for i in range(400)] + [(999, None, "empty")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
