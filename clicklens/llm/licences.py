@@ -97,7 +97,7 @@ RULES = [
 ]
 
 # Every known sentence holds one of these, in any letter case.
-MARKS = "(?i)licen|permi|redistribut|copyright"
+MARKS = "(?i)licen|permi|redistribut|copyright|unencumbered"
 # A sentence ends at a mark followed by white space, or at a line that ends a
 # paragraph or stands by itself; list numbers before a sentence are dropped.
 # "v. 2.0" and "Free Software Foundation; either version 2" go on.
@@ -136,10 +136,8 @@ def find_licences(docs: DataFrame, id_column: str, text_column: str) -> DataFram
         lines = F.transform(F.split(sentence, "\n"), lambda line: F.element_at(known, normalise(line)))
         return F.when(sentence.contains("\n"), F.concat(whole, lines)).otherwise(whole)
 
-    names = F.flatten(F.transform(F.split(text, SENTENCE_END), names_in))
-    found = docs.where(text.rlike(MARKS)).select(
-        docs[id_column], F.array_compact(names).alias("sentences")
-    )
+    known_names = F.flatten(F.transform(F.split(text, SENTENCE_END), names_in))
+    found = docs.where(text.rlike(MARKS)).select(docs[id_column], F.array_compact(known_names).alias("sentences"))
     found = found.where(F.size("sentences") > 0)
     sentences = F.col("sentences")
     names = []

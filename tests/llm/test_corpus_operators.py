@@ -233,6 +233,12 @@ def test_licence_sentences_keep_their_order(spark):
     assert (row.sentences, row.licences) == (["mit-grant", "mit-keep"], ["MIT"])
 
 
+def test_every_licence_sentence_is_found_alone(spark):
+    texts = spark.createDataFrame(list(licences.SENTENCES.items()), "id string, t string")
+    found = by_id(licences.find_licences(texts, "id", "t"))
+    assert {i: r.sentences for i, r in found.items()} == {i: [i] for i in licences.SENTENCES}
+
+
 def test_mix(spark):
     rows = [(i, prose(5 + i % 40, i), f"s{i % 4}" if i % 7 else None) for i in range(400)] + [(999, None, "empty")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
