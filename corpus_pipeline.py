@@ -22,6 +22,16 @@ def without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
     return docs.join(store(rejected.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
 
 
+def without_copied_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of those that have the same doc_id and text.
+
+    Only rows whose doc_id occurs again are shuffled with their texts.
+    """
+    again = store(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    copied = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(again, "doc_id", "left_anti").union(copied).select(docs.columns)
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text in any language of the labelled ones."""
     found = language.identify_languages(docs, "doc_id", "text", "lang", F.lit(True)).withColumnRenamed("id", "doc_id")
@@ -31,6 +41,8 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by similarity, keep the one with the smallest id."""
+    # A copied row has the id that is kept, so the links alone would keep both.
+    docs = without_copied_rows(docs)
     found = set_links.link_texts(docs, "doc_id", "text").withColumnRenamed("id", "doc_id")
     return without(docs, found.where("not kept"), "near-duplicates")
 

@@ -312,6 +312,13 @@ def test_pipeline(spark, sf0001):
     assert out.where(f"regexp_count(text, '{mixing.WORD.replace(chr(92), chr(92) * 2)}') != n_words").count() == 0
 
 
+def test_copied_rows_leave_one_document(spark):
+    docs = spark.createDataFrame([(1, prose(90, 31)), (1, prose(90, 31)), (2, prose(90, 32)), (3, None)], "doc_id long, text string")
+    docs = docs.withColumn("n_chars", F.length("text"))
+    kept = corpus_pipeline.without_repeats(spark, corpus_pipeline.one_of_each_group(spark, docs, ""), "")
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, prose(90, 31)), (2, prose(90, 32)), (3, "")]
+
+
 def test_runs_of_texts_cover_every_text_once():
     words = split_words(pa.array(["a b", "", "c d e f g h", None, "a", "b c"]))
     parts = list(words.parts(3))
