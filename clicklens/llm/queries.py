@@ -7,11 +7,26 @@ Each function takes (spark, data folder) and reads the tables ``documents``,
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.llm import context_tree, decontamination, language, licences, mixing, repeated_passages, set_links, token_counts, vector_links, web_archive
+from clicklens.llm import (
+    context_tree,
+    decontamination,
+    filter_audit,
+    language,
+    licences,
+    mixing,
+    repeated_passages,
+    set_links,
+    source_audit,
+    token_counts,
+    top_scores,
+    vector_links,
+    web_archive,
+)
 from clicklens.settings import run_dir
 from clicklens.sources.tables import table_path
 
@@ -20,6 +35,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def duckdb_sql(name: str) -> str:
+    """DuckDB SQL that computes the rows of an operator's query over the stored tables."""
+    return Path(__file__).with_name(f"{name}.sql").read_text()
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and which exceed a context of 4096 tokens.
 
@@ -103,3 +123,19 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of documents that share 80% or more of their five-word shingles."""
     docs = read(spark, data_dir, "documents")
     return set_links.link_texts(docs, "doc_id", "text").withColumnRenamed("id", "doc_id")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, pair by pair and term by term."""
+    return source_audit.audit_sources(read(spark, data_dir, "documents"), "text", "lang", "source")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors of highest inner product for every hundredth embedding."""
+    return top_scores.top_scores(read(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove of each source, for every order of applying them."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return filter_audit.audit_filters(docs, "doc_id", "text", "source", labels)
