@@ -106,16 +106,29 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def url_text(value: Column) -> Column:
-    """Click URL from its JSON value.
+# A number outside of strings, and all that stands between it and the last one.
+_NUMBER = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(document: Column) -> Column:
+    """A JSON document with its numbers put in quotes, so that they are read as they were written."""
+    return F.regexp_replace(document, F.lit(_NUMBER), F.lit('$1"$2"'))
+
+
+def url_text(value: Column, document: Column) -> Column:
+    """Click URL from its JSON value, which is field ``url`` of ``document``.
 
     A string gives its decoded text unchanged; a number or boolean its JSON
-    text; JSON null the text ``"null"``; an object or array ``""``.
+    text; JSON null the text ``"null"``; an object or array ``""``. A parsed
+    number has lost its spelling (1.50 or 1e3), so numbers, rare as they are,
+    are taken from the document a second time.
     """
     kind = _kind(value)
+    number = ~kind.isin("STRING", "BOOLEAN")
     return (
         F.when(F.is_variant_null(value), F.lit("null"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
+        .when(number, F.try_variant_get(F.try_parse_json(numbers_as_text(document)), "$.url", "string"))
         .otherwise(F.try_variant_get(value, "$", "string"))
     )
 

@@ -155,7 +155,7 @@ def project_clicks(records: DataFrame, event_time: str = "timestamp", keep: tupl
         "partition",
         "offset",
         valid.alias("valid"),
-        F.when(valid, J.url_text(F.col("_url"))).alias("url"),
+        F.when(valid, J.url_text(F.col("_url"), F.col("_value_text"))).alias("url"),
         F.when(valid, J.epoch_seconds(F.col("_time"))).alias("time"),
         F.col(event_time).alias("event_time"),
         *keep,
@@ -214,7 +214,7 @@ def decoded_records(records: DataFrame, event_time: str = "timestamp", keep: tup
         "partition",
         "offset",
         valid.alias("valid"),
-        F.when(valid, J.url_text(F.col("_url"))).alias("url"),
+        F.when(valid, J.url_text(F.col("_url"), F.col("_value_text"))).alias("url"),
         F.when(valid, J.epoch_seconds(F.col("_time"))).alias("time"),
         F.col(event_time).alias("event_time"),
         *keep,

@@ -10,6 +10,9 @@
 * ``reconcile_counts``: URLs whose published counts differ from the clicks.
 * ``topic_delivery_audit``: gaps, copies and unread records per partition.
 * ``watermark_delay_report``: how far clicks lie out of event-time order.
+* ``daily_section_counts``: clicks and pages per day and section of the site.
+* ``nightly_url_report_job``: clicks per URL and day, kept in a stored report
+  that every night adds to.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 
 from clicklens.operators import joins, messages, records, windows
 from clicklens.plans.batch import _records, clicks
-from clicklens.settings import CLICKS_TOPIC, DEFAULTS
+from clicklens.operators.nightly import add_to_report, midnights, read_report
+from clicklens.settings import CLICKS_TOPIC, DEFAULTS, run_dir
 from clicklens.sources import tables
 
 
@@ -178,3 +182,36 @@ def watermark_delay_report(spark: SparkSession, data_dir: str, block: int = 1 <<
         F.max("ms").alias("max_lag_ms"),
         F.min(F.when(F.col("so_far") * 100 >= F.col("clicks") * 99, F.col("ms"))).alias("p99_lag_ms"),
     )
+
+
+def daily_section_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and distinct pages per UTC day and section of the site.
+
+    A page is a URL without query and fragment; its sections are the page and
+    each of its beginnings that ends in a slash. Clicks are counted per page
+    first, so a section adds up pages, not clicks.
+    """
+    page = F.regexp_extract("url", r"^[^?#]*", 0).alias("page")
+    narrow = clicks(spark, data_dir).select("topic", "partition", "offset", page, windows.utc_day("event_time").alias("day"))
+    pages = records.distinct_records(narrow).groupBy("day", "page").agg(F.count("*").alias("clicks"))
+    names = F.split("page", "/")
+    folders = F.transform(
+        F.sequence(F.lit(1), F.size(names) - 1), lambda depth: F.concat(F.array_join(F.slice(names, F.lit(1), depth), "/"), F.lit("/"))
+    )
+    sections = F.array_distinct(F.when(F.size(names) > 1, F.array_append(folders, F.col("page"))).otherwise(F.array("page")))
+    return (
+        pages.select("day", "clicks", F.explode(sections).alias("section"))
+        .groupBy("day", "section")
+        .agg(F.sum("clicks").alias("clicks"), F.count("*").alias("pages"))
+    )
+
+
+def nightly_url_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of clicks per URL and day after a run at every midnight of the read log, and one at its end."""
+    path = run_dir(spark, "nightly_url_report_job")
+    log = tables.read_arrivals(spark, data_dir)
+    previous = None
+    for until in [*midnights(log), None]:
+        add_to_report(clicks(spark, data_dir), log, path, previous, until)
+        previous = until
+    return read_report(spark, path)

@@ -23,48 +23,54 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clicklens import schemas
 from clicklens.operators import joins, messages
+from clicklens.operators.windows import sliding_totals
 from clicklens.settings import COUNTS_TOPIC, DEFAULTS, TOTAL_TOPIC, prepare, run_dir
 from clicklens.sources import fs, tables, topics
-from clicklens.sources.replay import TopicReplay
+from clicklens.sources.replay import StoredTopic, TopicReplay
 from clicklens.streaming import archive, jobs
 from clicklens.streaming.idle import idle_flush_counts
-from clicklens.streaming.runner import StreamRun, start_click_job
+from clicklens.streaming.retention import RetainedTopic
+from clicklens.streaming.runner import StreamRun, folder_and_file, start_click_job
 
 # Micro-batches for jobs that must see data arrive in several pieces.
 SEVERAL_BATCHES = 4
 
 
+def _in_place(spark: SparkSession, data_dir: str, name: str, *record_tables: str) -> tuple[StreamRun, StoredTopic]:
+    """A run over the whole stored topic, read where it lies."""
+    prepare(spark)
+    folder = run_dir(spark, name)
+    path = tables.table_pattern(data_dir, *(record_tables or ("click_records",)))
+    return StreamRun(spark, folder, trigger=DEFAULTS.trigger_interval), StoredTopic(spark, path, f"{folder}/source").stage()
+
+
 def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    batches: int = 1,
-    with_clock: bool = False,
-    record_tables: tuple[str, ...] = ("click_records",),
+    spark: SparkSession, data_dir: str, name: str, batches: int = SEVERAL_BATCHES, read_log: DataFrame | None = None
 ) -> tuple[StreamRun, TopicReplay]:
+    """A run over the stored topic cut into micro-batches, by read time if a read log is given."""
     prepare(spark)
     folder = run_dir(spark, name)
-    frames = [tables.read_records(spark, data_dir, t) for t in record_tables]
-    records = frames[0]
-    for frame in frames[1:]:
-        records = records.unionByName(frame)
-    clock = joins.latest_arrivals(tables.read_arrivals(spark, data_dir)) if with_clock else None
-    replay = TopicReplay(spark, records, f"{folder}/source", batches, clock).stage()
+    replay = TopicReplay(spark, tables.read_records(spark, data_dir), f"{folder}/source", batches, read_log).stage()
     return StreamRun(spark, folder, trigger=DEFAULTS.trigger_interval), replay
 
 
+def _read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the job read each record last, fixed for the run."""
+    return joins.hold_fixed(joins.latest_arrivals(tables.read_arrivals(spark, data_dir)))
+
+
 def _fixed_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup = tables.read_lookup(spark, tables.table_path(data_dir, "url_lookup"))
     return joins.hold_fixed(joins.lookup_multiplicity(lookup))
 
 
-def _all_slices(replay: TopicReplay) -> list[int]:
+def _all_slices(replay: TopicReplay | StoredTopic) -> list[int]:
     return list(range(replay.batches))
 
 
 def read_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of topic clicks, read as a stream from the earliest offset, once each."""
-    run, replay = _replay(spark, data_dir, "read_click_stream")
+    run, replay = _in_place(spark, data_dir, "read_click_stream")
     with run:
         stream = replay.stream()
         run.start([jobs.Output("records", stream, schemas.RECORD)])
@@ -73,15 +79,15 @@ def read_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.read("records")
 
 
-def _start_decoded(run: StreamRun, replay: TopicReplay, outputs, attempt: str = "out") -> None:
+def _start_decoded(run: StreamRun, replay: TopicReplay | StoredTopic, outputs, read_log: DataFrame | None = None) -> None:
     """Start the decoder stage on the replayed topic, then the outputs on its table.
 
     ``outputs`` builds the output list from the decoded stream. The decoder
     is started first, so draining the queries in start order lets every
     released slice pass through the decoder before the outputs read it.
     """
-    run.start([jobs.decoder_output(replay.stream())], attempt=attempt)
-    run.start(outputs(run.table_stream("decoded", jobs.DECODED_SCHEMA)), attempt=attempt)
+    run.start([jobs.decoder_output(replay.stream(), read_log=read_log)])
+    run.start(outputs(run.table_stream("decoded", jobs.DECODED_SCHEMA)))
 
 
 def url_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +97,13 @@ def url_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows close as the clock passes them; once the replayed input has
     ended, the windows still open are final and are flushed too.
     """
-    run, replay = _replay(spark, data_dir, "url_counts_job", with_clock=True)
+    run, replay = _in_place(spark, data_dir, "url_counts_job")
     with run:
 
         def outputs(decoded):
             return [jobs.counts_output(jobs.clicks_from_decoded(decoded)), jobs.quarantine_output(decoded)]
 
-        _start_decoded(run, replay, outputs)
+        _start_decoded(run, replay, outputs, _read_log(spark, data_dir))
         run.feed(replay, _all_slices(replay))
         run.stop()
         run.flush_open_counts()
@@ -106,7 +112,7 @@ def url_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 10-second totals published to topic total under random keys."""
-    run, replay = _replay(spark, data_dir, "sliding_totals_job")
+    run, replay = _in_place(spark, data_dir, "sliding_totals_job")
     with run:
 
         def outputs(decoded):
@@ -121,7 +127,7 @@ def sliding_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_url_minutes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute counts of the listed URLs, printed to the console as minutes close."""
     multiplicity = _fixed_multiplicity(spark, data_dir)
-    run, replay = _replay(spark, data_dir, "listed_url_minutes_job")
+    run, replay = _in_place(spark, data_dir, "listed_url_minutes_job")
     with run:
 
         def outputs(decoded):
@@ -141,9 +147,9 @@ def write_console(spark: SparkSession, data_dir: str) -> DataFrame:
 def clickstream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three outputs of the click job from one read of topic clicks, tagged by output."""
     multiplicity = _fixed_multiplicity(spark, data_dir)
-    run, replay = _replay(spark, data_dir, "clickstream_job", with_clock=True)
+    run, replay = _in_place(spark, data_dir, "clickstream_job")
     with run:
-        start_click_job(run, replay.stream(), multiplicity)
+        start_click_job(run, replay.stream(), multiplicity, read_log=_read_log(spark, data_dir))
         run.feed(replay, _all_slices(replay))
         run.stop()
         run.flush_open_counts()
@@ -157,13 +163,14 @@ def checkpoint_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     restart, tagged by output.
     """
     multiplicity = _fixed_multiplicity(spark, data_dir)
-    run, replay = _replay(spark, data_dir, "checkpoint_restart", batches=SEVERAL_BATCHES, with_clock=True)
+    read_log = _read_log(spark, data_dir)
+    run, replay = _replay(spark, data_dir, "checkpoint_restart", read_log=read_log)
     with run:
-        start_click_job(run, replay.stream(), multiplicity, attempt="before")
+        start_click_job(run, replay.stream(), multiplicity, attempt="before", read_log=read_log)
         run.feed(replay, [0, 1])
-        replay.release(2)
-        run.kill()
-        start_click_job(run, replay.stream(), multiplicity, attempt="after")
+        if replay.release(2):
+            run.kill_midway("decoded")
+        start_click_job(run, replay.stream(), multiplicity, attempt="after", read_log=read_log)
         run.drain()
         run.feed(replay, list(range(3, replay.batches)))
         run.stop()
@@ -182,7 +189,7 @@ def stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     resumed run starts from a copy of its checkpoint and writes to a fresh
     output folder. Returns the rows of both runs.
     """
-    run, replay = _replay(spark, data_dir, "stop_and_resume", batches=SEVERAL_BATCHES)
+    run, replay = _replay(spark, data_dir, "stop_and_resume")
     with run:
         stream = replay.stream()
         clicks = jobs.clicks_of(stream)
@@ -205,7 +212,7 @@ def stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_totals_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding totals over several micro-batches; clicks late for a window are dropped from it."""
-    run, replay = _replay(spark, data_dir, "sliding_totals_late_drop", batches=SEVERAL_BATCHES)
+    run, replay = _replay(spark, data_dir, "sliding_totals_late_drop")
     with run:
         stream = replay.stream()
         run.start([jobs.totals_output(jobs.clicks_of(stream))])
@@ -217,7 +224,7 @@ def sliding_totals_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_url_minutes_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute listed-URL counts over several micro-batches, late clicks dropped."""
     multiplicity = _fixed_multiplicity(spark, data_dir)
-    run, replay = _replay(spark, data_dir, "listed_url_minutes_late_drop", batches=SEVERAL_BATCHES)
+    run, replay = _replay(spark, data_dir, "listed_url_minutes_late_drop")
     with run:
         stream = replay.stream()
         run.start([jobs.console_output(jobs.clicks_of(stream), multiplicity)])
@@ -228,7 +235,7 @@ def listed_url_minutes_late_drop(spark: SparkSession, data_dir: str) -> DataFram
 
 def result_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads of topics counts and total as text, read as one stream."""
-    run, replay = _replay(spark, data_dir, "result_feed_job", record_tables=("count_messages", "total_messages"))
+    run, replay = _in_place(spark, data_dir, "result_feed_job", "count_messages", "total_messages")
     with run:
         stream = replay.stream()
         payloads = messages.message_payloads(stream)
@@ -256,6 +263,126 @@ def result_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.read_results(run.read("payloads"))
 
 
+def append_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append counts and totals to topics that hold messages already, each when its window closes.
+
+    The run is killed midway and restarted from its saved progress. Returns
+    the appended messages, read from the topics.
+    """
+    read_log = _read_log(spark, data_dir)
+    run, timed = _replay(spark, data_dir, "append_results_job", read_log=read_log)
+    ordered = TopicReplay(spark, tables.read_records(spark, data_dir), f"{run.folder}/ordered", timed.batches).stage()
+    run.topics_root = f"{run.folder}/topics"
+    stored = {COUNTS_TOPIC: "count_messages", TOTAL_TOPIC: "total_messages"}
+    logs = [topics.TopicLog(spark, run.topics_root, topic, run.writer) for topic in stored]
+    for log, table in zip(logs, stored.values(), strict=True):
+        log.create(tables.read_records(spark, data_dir, table))
+
+    def start() -> None:
+        clicks = jobs.with_read_times(jobs.clicks_of(timed.stream()), read_log)
+        run.start([jobs.counts_output(clicks), jobs.totals_output(jobs.clicks_of(ordered.stream()))])
+
+    with run:
+        start()
+        for i in _all_slices(timed):
+            released = [timed.release(i), ordered.release(i)]
+            if i == timed.batches // 2 and any(released):
+                run.kill_midway("counts" if released[0] else "total")
+                start()
+            run.drain()
+        run.stop()
+        run.flush_open_counts()
+    appended = [log.read().where(F.col("writer") == run.writer) for log in logs]
+    return messages.read_results(messages.message_payloads(appended[0].unionByName(appended[1])))
+
+
+def topic_retention_job(spark: SparkSession, data_dir: str, retention: str = "1 hour") -> DataFrame:
+    """Store topic clicks as a stream delivers it, then drop its expired records and merge its files.
+
+    Returns what each topic partition keeps, read from the stored topic, and
+    how many records it lost.
+    """
+    run, replay = _replay(spark, data_dir, "topic_retention_job")
+    topic = RetainedTopic(spark, f"{run.folder}/clicks")
+    for i in _all_slices(replay):
+        replay.release(i)
+    query = replay.stream(files_at_once=1).writeStream.foreachBatch(topic.add)
+    query.option("checkpointLocation", run.checkpoint("clicks")).trigger(availableNow=True).start().awaitTermination()
+    if not topic.segments:
+        return spark.createDataFrame([], "topic string, partition int, kept long, removed long, first_offset long, last_offset long")
+    removed = topic.clean(retention)
+    kept = topic.read().groupBy("topic", "partition").agg(
+        F.count("*").alias("kept"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    )
+    return removed.join(kept, ["topic", "partition"], "left").select(
+        "topic", "partition", F.coalesce("kept", F.lit(0)).alias("kept"), "removed", "first_offset", "last_offset"
+    )
+
+
+def rescale_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-URL counts, stopped midway with 4 state partitions and resumed with 8.
+
+    The number of state partitions is fixed for a saved progress. The second
+    run therefore has one of its own: it reads the open windows of the first
+    run as its first input, and of the topic only what that run had not read.
+    """
+    read_log = _read_log(spark, data_dir)
+    first, replay = _replay(spark, data_dir, "rescale_and_resume", 2 * SEVERAL_BATCHES, read_log)
+    first.state_partitions = 4
+    released = 0
+    with first:
+        first.start([jobs.counts_output(jobs.with_read_times(jobs.clicks_of(replay.stream()), read_log))])
+        while released < replay.batches // 2:
+            first.feed(replay, [released])
+            released += 1
+    second = StreamRun(spark, f"{first.folder}/rescaled", trigger=DEFAULTS.trigger_interval, state_partitions=8)
+    carried, done = f"{second.folder}/carried", f"{second.folder}/read-files"
+    first.open_counts().write.parquet(carried)
+    first.read_files("counts").write.parquet(done)
+    windows = spark.readStream.schema("url string, window_start timestamp, window_end timestamp, count long").parquet(carried)
+    placed = replay.stream().select("*", folder_and_file("_metadata.file_path").alias("file"))
+    unread = placed.join(spark.read.parquet(done), "file", "left_anti").drop("file")
+    clicks = jobs.with_read_times(jobs.clicks_of(unread), read_log)
+    with second:
+        counts = jobs.rescaled_counts(clicks, windows)
+        second.start([jobs.Output("counts", counts, jobs.COUNTS_SCHEMA)])
+        second.drain()
+        second.feed(replay, list(range(released, replay.batches)))
+        second.stop()
+        second.flush_open_counts()
+    return first.read("counts").unionByName(second.read("counts")).select("url", "window_start", "window_end", "count")
+
+
+def late_drop_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored log of the sliding totals: per micro-batch its clicks, its watermark and what it dropped as late.
+
+    Spark's own count of dropped rows is taken after clicks were added up, so
+    late clicks are counted from the records of the micro-batch, by the
+    watermark that the query reports for it.
+    """
+    run, replay = _replay(spark, data_dir, "late_drop_log")
+    path = f"{run.folder}/log"
+
+    def log(i: int) -> None:
+        read = [progress for progress in run.queries["total"].recentProgress if progress["numInputRows"] > 0]
+        if replay.released(i) is None or not read:
+            return
+        clicks = jobs.clicks_of(replay.released(i)).select("event_time")
+        watermark = F.lit(read[-1]["eventTime"].get("watermark")).cast("timestamp")
+        totals = sliding_totals(clicks).withColumn("late", F.col("window_end") <= watermark)
+        row = totals.agg(F.sum(F.when(F.col("late"), F.col("total")).otherwise(0)).alias("dropped"), F.sum("total").alias("pairs"))
+        # Every click is in two windows.
+        row = row.where("pairs > 0").select(F.expr("pairs div 2").alias("clicks"), watermark.alias("watermark"), "dropped")
+        row.write.mode("overwrite").parquet(f"{path}/batch={i}")
+
+    with run:
+        run.start([jobs.totals_output(jobs.clicks_of(replay.stream()))])
+        run.feed(replay, _all_slices(replay), after_each=log)
+        run.stop()
+    schema = "batch long, clicks long, watermark timestamp, dropped long"
+    return (spark.read.schema(schema).parquet(path) if fs.exists(spark, path) else spark.createDataFrame([], schema)).select("batch", "clicks", "watermark", "dropped")
+
+
 def archive_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every record of topic clicks by day; returns what the archive holds per day and partition."""
     folder = run_dir(spark, "archive_clicks_job")
@@ -264,13 +391,14 @@ def archive_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.archive_contents(archive.read_archive(spark, path))
 
 
-def _idle_counts(spark: SparkSession, data_dir: str, name: str, live: bool, batches: int) -> DataFrame:
-    run, replay = _replay(spark, data_dir, name, batches=batches, with_clock=not live)
+def _idle_counts(spark: SparkSession, data_dir: str, name: str, live: bool) -> DataFrame:
+    run, replay = (_replay if live else _in_place)(spark, data_dir, name)
     with run:
-        stream = replay.stream()
         if live:
-            stream = jobs.live_clock(stream)
-        counts = idle_flush_counts(jobs.clicks_of(stream, "proc_time"), "proc_time")
+            clicks = jobs.clicks_of(jobs.live_clock(replay.stream()), "proc_time")
+        else:
+            clicks = jobs.with_read_times(jobs.clicks_of(replay.stream()), _read_log(spark, data_dir))
+        counts = idle_flush_counts(clicks, "proc_time")
         schema = counts.schema
         run.start([jobs.Output("counts", counts, schema)])
         released = False
@@ -309,7 +437,7 @@ def _flushed(progress: StreamingQueryProgress) -> bool:
 
 def url_counts_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-URL 5-second counts on the read-log clock, all emitted once input goes idle."""
-    return _idle_counts(spark, data_dir, "url_counts_idle_flush", live=False, batches=1)
+    return _idle_counts(spark, data_dir, "url_counts_idle_flush", live=False)
 
 
 def url_counts_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,4 +446,4 @@ def url_counts_live(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are replayed in several micro-batches and stamped with the clock
     of the batch that reads them; idle windows are flushed on time.
     """
-    return _idle_counts(spark, data_dir, "url_counts_live", live=True, batches=SEVERAL_BATCHES)
+    return _idle_counts(spark, data_dir, "url_counts_live", live=True)

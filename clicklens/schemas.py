@@ -47,6 +47,9 @@ ARRIVALS = StructType(
     ]
 )
 
+# Starts of the click job.
+RUNS = StructType([StructField("run_id", LongType()), StructField("started_at", TimestampType())])
+
 # Click log to be published to the clicks topic.
 WEB_CLICKS = StructType([StructField("url", StringType()), StructField("clicked_at", TimestampType())])
 

@@ -7,6 +7,8 @@ these helpers go through the JVM's ``FileSystem`` rather than Python's
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def new_name() -> str:
+    """A name that no other file or folder has."""
+    return uuid.uuid4().hex[:12]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
@@ -48,3 +55,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Callers pass only folders that they wrote themselves in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)

@@ -18,6 +18,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(data_dir: str, *names: str) -> str:
+    """Path of one or more stored tables, as a pattern.
+
+    A file stream takes a single file only that way; a folder of files
+    matches it too.
+    """
+    return table_path(data_dir, f"{{{','.join(names)}}}")
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -29,12 +38,8 @@ def read_records(spark: SparkSession, data_dir: str, name: str = "click_records"
 
 
 def stream_records(spark: SparkSession, data_dir: str, name: str = "click_records") -> DataFrame:
-    """The files of a stored topic as a stream, with the message-record schema.
-
-    The path is written as a pattern, because a file stream takes a single
-    file only that way; a folder of files matches it too.
-    """
-    return spark.readStream.schema(schemas.RECORD).parquet(table_path(data_dir, f"{{{name}}}"))
+    """The files of a stored topic as a stream, with the message-record schema."""
+    return spark.readStream.schema(schemas.RECORD).parquet(table_pattern(data_dir, name))
 
 
 def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +47,11 @@ def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, table_path(data_dir, "click_arrivals"), schemas.ARRIVALS)
 
 
+def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every start of the click job: (run_id, started_at)."""
+    return _read(spark, table_path(data_dir, "job_runs"), schemas.RUNS)
+
+
 def read_web_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click log that the publisher turns into topic records."""
     return _read(spark, table_path(data_dir, "web_clicks"), schemas.WEB_CLICKS)

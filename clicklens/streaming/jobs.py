@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -106,8 +106,9 @@ class Output:
     ``kind`` is ``"batches"`` for outputs stored batch by batch through
     :class:`~clicklens.streaming.sinks.BatchTableSink`, or ``"table"`` for
     an exactly-once parquet file sink that later queries stream from.
-    ``timers`` marks queries with processing-time timeouts, which run a
-    micro-batch at every trigger and so are never idle.
+    ``timers`` marks queries that run a micro-batch at every trigger, also
+    without input, and so are never idle. ``spread`` names the columns that
+    pick a message's topic partition.
     """
 
     name: str
@@ -118,6 +119,7 @@ class Output:
     echo: bool = False
     kind: str = "batches"
     timers: bool = False
+    spread: tuple[str, ...] = ("url",)
 
 
 def clicks_of(stream: DataFrame, clock: str | None = None) -> DataFrame:
@@ -131,10 +133,41 @@ def live_clock(stream: DataFrame, name: str = "proc_time") -> DataFrame:
     return stream.withColumn(name, F.current_timestamp())
 
 
-def url_counts(clicks: DataFrame, clock: str = "proc_time", params: JobParams = DEFAULTS) -> DataFrame:
-    """Per-URL counts per processing-time window, as ``counts`` messages."""
-    timed = clicks.where(F.col(clock).isNotNull()).select("url", clock).withWatermark(clock, "0 seconds")
-    return messages.encode_counts(windows.tumbling_counts(timed, clock, params.count_window))
+def url_counts(
+    clicks: DataFrame, clock: str = "proc_time", params: JobParams = DEFAULTS, heartbeat: DataFrame | None = None
+) -> DataFrame:
+    """Per-URL counts per processing-time window, as ``counts`` messages.
+
+    ``heartbeat`` has the columns ``url``, always null, and ``clock``. Its rows
+    are never counted, but they close windows while no clicks arrive.
+    """
+    timed = clicks.where(F.col(clock).isNotNull()).select("url", clock)
+    if heartbeat is None:
+        return messages.encode_counts(windows.tumbling_counts(timed.withWatermark(clock, "0 seconds"), clock, params.count_window))
+    rows = timed.unionByName(heartbeat).withWatermark(clock, "0 seconds")
+    counts = rows.groupBy("url", F.window(clock, params.count_window).alias("window")).agg(F.count("url").alias("count"))
+    # A filter on url would be pushed below the watermark and stop the heartbeat.
+    return messages.encode_counts(counts.where("count > 0").select("url", *windows.window_bounds(), "count"))
+
+
+def heartbeat(spark: SparkSession, clock: str = "proc_time") -> DataFrame:
+    """One row a second that holds no click, only the time of its micro-batch."""
+    beats = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return beats.select(F.lit(None).cast("string").alias("url"), F.current_timestamp().alias(clock))
+
+
+def rescaled_counts(clicks: DataFrame, carried: DataFrame, clock: str = "proc_time", params: JobParams = DEFAULTS) -> DataFrame:
+    """:func:`url_counts` that goes on with the open windows of an earlier run.
+
+    ``carried`` streams those windows as (url, window_start, count); they have
+    to be read before the first click.
+    """
+    one = F.lit(1).cast("long").alias("clicks")
+    before = carried.select("url", F.col("window_start").alias(clock), F.col("count").alias("clicks"))
+    rows = clicks.where(F.col(clock).isNotNull()).select("url", clock, one).unionByName(before)
+    window = F.window(clock, params.count_window).alias("window")
+    counts = rows.withWatermark(clock, "0 seconds").groupBy("url", window).agg(F.sum("clicks").alias("count"))
+    return messages.encode_counts(counts.select("url", *windows.window_bounds(), "count"))
 
 
 def sliding_totals(clicks: DataFrame, params: JobParams = DEFAULTS) -> DataFrame:
@@ -174,21 +207,28 @@ def listed_minutes(
     )
 
 
-def decoded(stream: DataFrame, clock: str = "proc_time") -> DataFrame:
+def with_read_times(decoded_records: DataFrame, read_log: DataFrame) -> DataFrame:
+    """Decoded records with the time ``read_log`` (partition, offset, proc_time) has for them, null if none."""
+    return decoded_records.join(read_log, ["partition", "offset"], "left")
+
+
+def decoded(stream: DataFrame, clock: str = "proc_time", read_log: DataFrame | None = None) -> DataFrame:
     """The decoder stage: every record decoded once, stamped with its processing time.
 
-    The processing time is the ``clock`` column when the stream carries one
-    (a replayed read log), otherwise the wall clock of the micro-batch that
-    reads the record.
+    The processing time comes from ``read_log`` when an earlier run's is
+    replayed, or is the ``clock`` column if the stream carries one; otherwise
+    it is the wall clock of the micro-batch that reads the record.
     """
+    if read_log is not None:
+        return with_read_times(records.decoded_records(stream), read_log).select(*DECODED_SCHEMA.names)
     if clock not in stream.columns:
         stream = live_clock(stream, clock)
     out = records.decoded_records(stream, keep=(clock,))
     return out.withColumnRenamed(clock, "proc_time") if clock != "proc_time" else out
 
 
-def decoder_output(stream: DataFrame, clock: str = "proc_time") -> Output:
-    return Output("decoded", decoded(stream, clock), DECODED_SCHEMA, kind="table")
+def decoder_output(stream: DataFrame, clock: str = "proc_time", read_log: DataFrame | None = None) -> Output:
+    return Output("decoded", decoded(stream, clock, read_log), DECODED_SCHEMA, kind="table")
 
 
 def clicks_from_decoded(decoded_stream: DataFrame) -> DataFrame:
@@ -210,23 +250,21 @@ def counts_output(
 
     By default a built-in window aggregate (partial counts before the
     shuffle) that closes a window when a later micro-batch moves the clock
-    past it. With ``flush_on_idle`` the windows are closed by processing-time
-    timers instead (:mod:`clicklens.streaming.idle`), so the last ones are
-    sent even when no more input arrives. The clock is then the time of the
-    micro-batch that counts a click, not ``clock``: a click that an earlier
-    stage hands on late would otherwise reopen a window already sent.
+    past it. With ``flush_on_idle`` a heartbeat moves the clock too, so the
+    last windows are sent even when no more input arrives. The clock is then
+    the time of the micro-batch that counts a click, not ``clock``: a click
+    that an earlier stage hands on late would otherwise belong to a window
+    already sent, and be dropped.
     """
     if flush_on_idle:
-        from clicklens.streaming.idle import idle_flush_counts
-
-        frame = messages.encode_counts(idle_flush_counts(live_clock(clicks, clock), clock, params.count_window))
+        frame = url_counts(live_clock(clicks, clock), clock, params, heartbeat(clicks.sparkSession, clock))
     else:
         frame = url_counts(clicks, clock, params)
     return Output("counts", frame, COUNTS_SCHEMA, topic=COUNTS_TOPIC, timers=flush_on_idle)
 
 
 def totals_output(clicks: DataFrame, params: JobParams = DEFAULTS) -> Output:
-    return Output("total", sliding_totals(clicks, params), TOTALS_SCHEMA, topic=TOTAL_TOPIC)
+    return Output("total", sliding_totals(clicks, params), TOTALS_SCHEMA, topic=TOTAL_TOPIC, spread=("window_start",))
 
 
 def console_output(

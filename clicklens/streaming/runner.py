@@ -15,19 +15,34 @@ checkpoint with Spark's state data source and stored as one last batch.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.operators.messages import encode_counts
 from clicklens.sources import fs
-from clicklens.sources.replay import TopicReplay
+from clicklens.sources.replay import StoredTopic, TopicReplay
 from clicklens.settings import DEFAULTS, JobParams
+from clicklens.sources.topics import TopicLog
 from clicklens.streaming.jobs import DECODED_SCHEMA, Output, click_job_outputs, decoder_output
 from clicklens.streaming.sinks import BatchTableSink
 
+# Open windows live in RocksDB on the executors' disks, so they may outgrow
+# memory; each micro-batch saves only what it changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def folder_and_file(path: str) -> Column:
+    """The end of a path. Slices written together have files of the same names, in folders of their own."""
+    return F.regexp_extract(path, "[^/]+/[^/]+$", 0)
+
 
 class StreamRun:
     """Queries of one job run, their checkpoints and their stored outputs."""
@@ -39,7 +54,9 @@ class StreamRun:
         trigger: str = "2 seconds",
         state_partitions: int | None = None,
         kafka_servers: str | None = None,
+        topics_root: str | None = None,
     ):
+        """With ``topics_root``, outputs with a topic append every micro-batch to its stored topic there."""
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.trigger = trigger
@@ -47,6 +64,7 @@ class StreamRun:
         # to the cluster's task slots unless the caller chooses.
         self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.kafka_servers = kafka_servers
+        self.topics_root = topics_root
         self.outputs: dict[str, Output] = {}
         self.sinks: dict[str, BatchTableSink] = {}
         self.queries: dict[str, StreamingQuery] = {}
@@ -61,6 +79,11 @@ class StreamRun:
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
+    @property
+    def writer(self) -> str:
+        """Name of this run's saved progress among the writers of a topic."""
+        return self.folder.rsplit("/", 1)[-1]
+
     def table_path(self, name: str) -> str:
         return f"{self.folder}/tables/{name}"
 
@@ -70,11 +93,14 @@ class StreamRun:
 
     def sink(self, name: str, attempt: str = "out") -> BatchTableSink:
         output = self.outputs[name]
+        log = TopicLog(self.spark, self.topics_root, output.topic, self.writer) if self.topics_root and output.topic else None
         return BatchTableSink(
             f"{self.folder}/{attempt}/{name}",
             topic=output.topic,
             kafka_servers=self.kafka_servers,
             echo=output.echo,
+            log=log,
+            spread=output.spread,
         )
 
     def start(
@@ -84,10 +110,7 @@ class StreamRun:
         attempt: str = "out",
     ) -> dict[str, StreamingQuery]:
         """Start one query per output; ``checkpoints`` may point to copied progress."""
-        previous = self.spark.conf.get("spark.sql.shuffle.partitions")
-        if self.state_partitions:
-            self.spark.conf.set("spark.sql.shuffle.partitions", str(self.state_partitions))
-        try:
+        with self._state_settings():
             for output in outputs:
                 self.outputs[output.name] = output
                 location = (checkpoints or {}).get(output.name, self.checkpoint(output.name))
@@ -103,10 +126,22 @@ class StreamRun:
                 self.queries[output.name] = (
                     writer.option("checkpointLocation", location).trigger(processingTime=self.trigger).start()
                 )
-        finally:
-            self.spark.conf.set("spark.sql.shuffle.partitions", previous)
         return self.queries
 
+    @contextmanager
+    def _state_settings(self) -> Iterator[None]:
+        """Settings that a query takes over when it starts."""
+        conf = self.spark.conf
+        settings = STATE_STORE | {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        previous = {name: conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in previous.items():
+                conf.unset(name) if value is None else conf.set(name, value)
+
     def _last_batch(self, name: str) -> int:
         progress = self.queries[name].lastProgress
         return progress["batchId"] if progress else -1
@@ -138,7 +173,7 @@ class StreamRun:
             else:
                 query.processAllAvailable()
 
-    def feed(self, replay: TopicReplay, slices: list[int], after_each: Callable[[int], None] | None = None) -> None:
+    def feed(self, replay: TopicReplay | StoredTopic, slices: list[int], after_each: Callable[[int], None] | None = None) -> None:
         """Release slices one at a time; each becomes its own micro-batch."""
         for i in slices:
             if replay.release(i):
@@ -151,37 +186,54 @@ class StreamRun:
             query.stop()
         self.queries = {}
 
-    def kill(self, wait_for_trigger: float = 3.0) -> None:
-        """Stop every query without waiting for its running micro-batch to finish."""
-        deadline = time.monotonic() + wait_for_trigger
-        while time.monotonic() < deadline:
-            if any(q.status.get("isTriggerActive") for q in self.queries.values()):
-                break
-            time.sleep(0.05)
-        self.stop()
+    def kill(self) -> None:
+        """Stop all queries at the same moment, in the middle of a micro-batch if one is running."""
+        with ThreadPoolExecutor(max(1, len(self.queries))) as pool:
+            list(pool.map(StreamingQuery.stop, self.queries.values()))
+        self.queries = {}
+
+    def kill_midway(self, name: str) -> None:
+        """Kill the run as soon as query ``name`` works on new input."""
+        query = self.queries[name]
+        while query.isActive and not (query.status["isTriggerActive"] and query.status["isDataAvailable"]):
+            time.sleep(0.01)
+        self.kill()
+
+    def commits(self, name: str) -> list[int]:
+        """Numbers of the micro-batches that query ``name`` has finished."""
+        return [int(n) for n in fs.list_names(self.spark, f"{self.checkpoint(name)}/commits") if n.isdigit()]
+
+    def open_counts(self, name: str = "counts") -> DataFrame:
+        """The per-URL windows still open in a counts query's saved progress.
+
+        The state of the last committed micro-batch is read with Spark's state
+        data source (key: url and window; value: the count).
+        """
+        state = self.spark.read.format("statestore").load(self.checkpoint(name))
+        count = state.schema["value"].dataType.names[0]
+        return state.select("key.url", "key.window.*", F.col(f"value.`{count}`").alias("count")).withColumnsRenamed(
+            {"start": "window_start", "end": "window_end"}
+        )
+
+    def read_files(self, name: str) -> DataFrame:
+        """(file) of all input files that query ``name`` has finished, from its saved progress, as :func:`folder_and_file`."""
+        done = self.commits(name)
+        log = self.spark.read.text(f"{self.checkpoint(name)}/sources/0/*")
+        entry = F.from_json("value", "path string, batchId long")
+        files = log.select(entry.alias("entry")).where(F.col("entry.batchId") <= max(done, default=-1))
+        return files.select(folder_and_file("entry.path").alias("file")).distinct()
 
     def flush_open_counts(self, name: str = "counts", attempt: str = "out") -> None:
         """Store the per-URL windows still open in a counts query's state as a final batch.
 
         Only valid once the input has ended for good: processing time then
-        passes every open window, so their counts are final. The state of the
-        last committed micro-batch is read with Spark's state data source
-        (key: url and window; value: the count) and encoded like the query's
-        own output.
+        passes every open window, so their counts are final. They are encoded
+        like the query's own output.
         """
-        location = self.checkpoint(name)
-        commits = [int(n) for n in fs.list_names(self.spark, f"{location}/commits") if n.isdigit()]
-        if not commits:
-            return
-        state = self.spark.read.format("statestore").load(location)
-        open_windows = state.select(
-            F.col("key.url").alias("url"),
-            F.col("key.window.start").alias("window_start"),
-            F.col("key.window.end").alias("window_end"),
-            F.col("value.count").alias("count"),
-        )
-        rows = encode_counts(open_windows).select(*self.outputs[name].schema.names)
-        self.sink(name, attempt)(rows, max(commits) + 1)
+        done = self.commits(name)
+        if done:
+            rows = encode_counts(self.open_counts(name)).select(*self.outputs[name].schema.names)
+            self.sink(name, attempt)(rows, max(done) + 1)
 
     def read(self, name: str, attempt: str = "out") -> DataFrame:
         """Everything output ``name`` stored, without the batch id."""
@@ -199,21 +251,22 @@ def start_click_job(
     params: JobParams = DEFAULTS,
     attempt: str = "out",
     flush_on_idle: bool = False,
+    read_log: DataFrame | None = None,
 ) -> StreamRun:
     """Start the whole click job on a record stream: one entry point, all outputs.
 
     ``records`` is a stream with the message-record schema (a Kafka topic or
     a replay), read once by the decoder query; the ``counts``, ``total``,
     ``console`` and ``quarantine`` queries then stream from the decoded
-    table, each with its own checkpoint under ``run``'s folder. A stream
-    carrying a ``proc_time`` column (a replayed read log) uses it as the
-    processing clock; otherwise the decoder stamps the wall clock.
+    table, each with its own checkpoint under ``run``'s folder. The decoder
+    stamps the wall clock, or the times in ``read_log`` when an earlier run is
+    replayed.
     ``multiplicity`` is the lookup list as (url, listed), held fixed for the
     run. Starting again on the same folder resumes every query after its
     last committed micro-batch. ``flush_on_idle`` closes processing-time
     windows by timers, for a live topic that may go quiet.
     """
-    run.start([decoder_output(records)], attempt=attempt)
+    run.start([decoder_output(records, read_log=read_log)], attempt=attempt)
     decoded = run.table_stream("decoded", DECODED_SCHEMA)
     run.start(click_job_outputs(decoded, multiplicity, params, flush_on_idle), attempt=attempt)
     return run

@@ -6,7 +6,8 @@ after a failure or restart (Spark re-runs the last uncommitted batch with
 the same offsets and state) therefore replaces its earlier attempt instead
 of adding to it, and a resumed query may write to a fresh folder. The
 stored rows are what a topic or the console received; optionally each batch
-is also sent to a Kafka topic (at least once) or printed.
+is also sent to a Kafka topic (at least once), appended to a stored topic
+(once) or printed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clicklens.sources import fs
+from clicklens.sources.topics import TopicLog
 
 # Functions of this module run in Python workers. Ship them by value, so the
 # workers need not have this package installed.
@@ -35,12 +37,16 @@ class BatchTableSink:
         kafka_servers: str | None = None,
         echo: bool = False,
         echo_columns: list[str] | None = None,
+        log: TopicLog | None = None,
+        spread: tuple[str, ...] = ("url",),
     ):
         self.path = path.rstrip("/")
         self.topic = topic
         self.kafka_servers = kafka_servers
         self.echo = echo
         self.echo_columns = echo_columns
+        self.log = log
+        self.spread = spread
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/batch_id={batch_id}"
@@ -50,6 +56,8 @@ class BatchTableSink:
             from clicklens.sources.kafka import write_topic
 
             write_topic(stored, self.kafka_servers, self.topic)
+        if self.log:
+            self.log.append(stored, batch_id, self.spread)
         if self.echo:
             print_rows(stored, self.echo_columns)
 

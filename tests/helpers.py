@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ["click_records", "click_arrivals", "count_messages", "total_messages", "url_lookup", "web_clicks"]
+TABLES = ["click_records", "click_arrivals", "count_messages", "total_messages", "url_lookup", "web_clicks", "job_runs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

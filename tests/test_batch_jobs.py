@@ -2,7 +2,7 @@
 
 import pytest
 
-from clicklens.plans import batch, duckdb_sql, reports
+from clicklens.plans import audits, batch, duckdb_sql, reports
 from tests.helpers import assert_same, duck, duck_rows, spark_rows
 
 JOBS = [
@@ -26,6 +26,12 @@ JOBS = [
     "reconcile_counts",
     "topic_delivery_audit",
     "watermark_delay_report",
+    "daily_section_counts",
+    "nightly_url_report_job",
+    "restart_recovery_report",
+    "late_drop_report",
+    "lookup_list_audit",
+    "producer_health_report",
 ]
 
 
@@ -35,7 +41,7 @@ def test_job_matches_duckdb_sql(spark, name, folder):
     from tests.conftest import data_root
 
     data_dir = f"{data_root()}/{folder}"
-    module = reports if hasattr(reports, name) else batch
+    module = next(m for m in (reports, audits, batch) if hasattr(m, name))
     df = getattr(module, name)(spark, data_dir)
     got = spark_rows(df)
     want = duck_rows(duck(data_dir), duckdb_sql(name), df.columns)

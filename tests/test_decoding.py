@@ -200,6 +200,22 @@ def test_quarantine_reasons_in_order(decoded):
     assert key_reasons[b"  17 "] is None
 
 
+NUMBERS = {
+    b'{"url":1.50,"time":1}': "1.50",
+    b'{"a":{"url":7},"url":1e3 ,"time":1,"z":"\\"url\\":5"}': "1e3",
+    b'{"time":1,"url":1E400}': "1E400",
+    b'{"url":"/a","time":1,"url":-0.0}': "-0.0",
+    b'{"url":%s,"time":1}' % (b"9" * 50): "9" * 50,
+    b'{"b":"caf\\u00e9 12 \\\\","url":735,"c":[1,{"url":8}],"time":1}': "735",
+}
+
+
+def test_numeric_urls_keep_their_spelling(spark):
+    rows = [(None, value, "clicks", 0, i, None, 0, []) for i, value in enumerate(NUMBERS)]
+    clicks = records.project_clicks(spark.createDataFrame(rows, RECORD)).collect()
+    assert {rows[click["offset"]][1]: click["url"] for click in clicks} == NUMBERS
+
+
 json_values = st.recursive(
     st.none() | st.booleans() | st.integers(-(10**12), 10**12) | st.text(max_size=8),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["url", "time", "a", "]"]), inner, max_size=3),
