@@ -15,11 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.shared import blocks_of, document_blocks, open_block
-from clicklens.llm.words import Words, among, split_words, window_hashes, window_starts, word_hashes
+from clicklens.llm.shared import blocks_of, document_blocks, frugal, give_back, open_block
+from clicklens.llm.words import Lookup, Words, among, split_words, window_hashes, window_starts, word_hashes
 
 # Words whose windows are hashed at once, which bounds the memory of a task.
 HASHED_WORDS = 200_000
+# Text in a block. A task holds the hashes of all windows of one block.
+BLOCK_BYTES = 8 * 1024 * 1024
 
 
 def text_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +60,7 @@ def window_counts(blocks: DataFrame, width: int, ranges: int) -> DataFrame:
                 columns = [pa.array(column) for column in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["range", "block", "hashes", "repeated"])
 
-    return blocks.mapInArrow(count, "range long, block long, hashes binary, repeated binary")
+    return blocks.mapInArrow(frugal(count), "range long, block long, hashes binary, repeated binary")
 
 
 def repeated_windows(group: pa.Table) -> pa.Table:
@@ -67,7 +69,10 @@ def repeated_windows(group: pa.Table) -> pa.Table:
     flags = [np.frombuffer(r, bool) for r in group["repeated"].to_pylist()]
     ordered = np.sort(np.concatenate(parts))
     shared = ordered[1:][ordered[1:] == ordered[:-1]]
-    found = [part[flag | among(part, shared)] for part, flag in zip(parts, flags, strict=True)]
+    del ordered
+    # One look-up table serves all blocks, so the work grows with the hashes alone.
+    lookup = Lookup(shared)
+    found = [part[flag | lookup.has(part)] for part, flag in zip(parts, flags, strict=True)]
     keep = [i for i, hashes in enumerate(found) if len(hashes)]
     return pa.table(
         {
@@ -104,13 +109,13 @@ def without_repeated_passages(
     """
     others = [c for c in docs.columns if c not in (text_column, "n_words", "n_removed", "text")]
     packed = docs.select(docs[text_column].alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("others"))
-    blocks = document_blocks(packed, "passage-blocks")
+    blocks = document_blocks(packed, "passage-blocks", BLOCK_BYTES)
     counts = window_counts(blocks, width, max(1, blocks.count()))
     repeats = counts.groupBy("range").applyInArrow(repeated_windows, "block long, hashes binary")
     out = packed.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
 
     def cut(block: pa.Table, found: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
+        give_back()
         documents = open_block(block["documents"][0].as_py())
         words = split_words(documents["text"])
         parts = [np.frombuffer(h, np.uint64) for h in found["hashes"].to_pylist()]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -14,6 +15,24 @@ from clicklens.settings import run_dir
 BATCH_BYTES = 16 * 1024 * 1024
 
 
+def give_back() -> None:
+    """Return freed memory to the system. A worker that waits for its next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # Only glibc has it, and needs it.
+    if trim:
+        trim(0)
+
+
+def frugal(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work`` on the batches of a task, giving back its memory at the end."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        give_back()
+
+    return run
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the checkpoint root and read it back.
 
@@ -53,7 +72,7 @@ def document_blocks(docs: DataFrame, name: str, size: int = BATCH_BYTES) -> Data
                     }
                 )
 
-    return store(bound_batches(docs, size).mapInArrow(pack, "block long, documents binary"), name)
+    return store(bound_batches(docs, size).mapInArrow(frugal(pack), "block long, documents binary"), name)
 
 
 def open_block(documents: bytes) -> pa.Table:
@@ -66,4 +85,4 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch["block"][i].as_py(), open_block(batch["documents"][i].as_py())
-            pa.default_memory_pool().release_unused()
+            give_back()

@@ -94,16 +94,28 @@ def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(inside)[:total])
 
 
-def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which hashes of ``values`` occur in ``known``.
+class Lookup:
+    """A set of hashes that is asked for many others at once.
 
-    A table of low bits rules out most values before the exact comparison.
+    A table of low bits rules out most of them before the exact comparison.
     """
-    if not len(known):
-        return np.zeros(len(values), bool)
-    mask = np.uint64(2 ** max(16, int(len(known) * 8).bit_length()) - 1)
-    table = np.zeros(int(mask) + 1, bool)
-    table[known & mask] = True
-    found = table[values & mask]
-    found[found] = np.isin(values[found], known)
-    return found
+
+    def __init__(self, known: np.ndarray):
+        self.known = np.unique(known)
+        self.mask = np.uint64(2 ** max(16, int(len(known) * 8).bit_length()) - 1)
+        self.table = np.zeros(int(self.mask) + 1, bool)
+        self.table[self.known & self.mask] = True
+
+    def has(self, values: np.ndarray) -> np.ndarray:
+        """Which of ``values`` are in the set."""
+        found = self.table[values & self.mask]
+        likely = values[found]
+        if len(likely):
+            places = np.searchsorted(self.known, likely)
+            found[found] = self.known[np.minimum(places, len(self.known) - 1)] == likely
+        return found
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes of ``values`` occur in ``known``."""
+    return Lookup(known).has(values) if len(known) else np.zeros(len(values), bool)
