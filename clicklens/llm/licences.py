@@ -61,6 +61,35 @@ SENTENCES = {
         "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
         "the free software foundation either version 3 of the license or at your option any later version"
     ),
+    "lgpl21-later": (
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by "
+        "the free software foundation either version 2 1 of the license or at your option any later version"
+    ),
+    "lgpl3-later": (
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by "
+        "the free software foundation either version 3 of the license or at your option any later version"
+    ),
+    "agpl3-later": (
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by "
+        "the free software foundation either version 3 of the license or at your option any later version"
+    ),
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl21-title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
+    "apache-title": "apache license version 2 0 january 2004",
+    "apache-copyright": (
+        "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide "
+        "non exclusive no charge royalty free irrevocable copyright license to reproduce prepare derivative works of "
+        "publicly display publicly perform sublicense and distribute the work and such derivative works in source or "
+        "object form"
+    ),
+    "epl2-notice": (
+        "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0 "
+        "which is available at https www eclipse org legal epl 2 0"
+    ),
+    "boost-notice": "distributed under the boost software license version 1 0",
     "mpl2-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
     "cc-by-notice": "licensed under cc by 4 0",
@@ -87,6 +116,18 @@ RULES = [
     ("GPL-2.0-only", ["gpl2-notice"]),
     ("GPL-2.0-or-later", ["gpl2-later"]),
     ("GPL-3.0-or-later", ["gpl3-later"]),
+    ("LGPL-2.1-or-later", ["lgpl21-later"]),
+    ("LGPL-3.0-or-later", ["lgpl3-later"]),
+    ("AGPL-3.0-or-later", ["agpl3-later"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl21-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("Apache-2.0", ["apache-copyright"]),
+    ("EPL-2.0", ["epl2-notice"]),
+    ("BSL-1.0", ["boost-notice"]),
     ("MPL-2.0", ["mpl2-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
@@ -100,14 +141,17 @@ RULES = [
 MARKS = "(?i)licen|permi|redistribut|copyright|unencumbered"
 # A sentence ends at a mark followed by white space, or at a line that ends a
 # paragraph or stands by itself; list numbers before a sentence are dropped.
-# "v. 2.0" and "Free Software Foundation; either version 2" go on.
-SENTENCE_END = r"(?<=[.:;!?])(?<!(?i:\bv\.|software foundation;))\s+|\n\s*\n"
+# "v. 2.0", "Free Software Foundation; either version 2" and "Example Inc. nor" go on.
+SENTENCE_END = r"(?<=[.:;!?])(?<!(?i:\bv\.|\b(?:inc|ltd|corp|co)\.|software foundation;))\s+|\n\s*\n"
+# The holder is named in this sentence, and not always as "the copyright holder".
+HOLDER = "^neither the name of .{1,300}? nor the names of (its|the) contributors may "
 
 
 def normalise(sentence: Column) -> Column:
     """Lower-case letters and digits, other runs as one space, without a list number in front."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.regexp_replace(plain, r"^(\d+|[a-z]) (?=redistribution|neither)", "")
+    plain = F.regexp_replace(plain, r"^(\d+|[a-z]) (?=redistribution|neither)", "")
+    return F.regexp_replace(plain, HOLDER, "neither the name of the copyright holder nor the names of its contributors may ")
 
 
 def rule_holds(sentences: Column, rule: list[str]) -> Column:
