@@ -23,6 +23,7 @@ SEGMENT = 1024 * 1024
 # Payloads shorter than this, in bytes, are always written out.
 REVISIT_BYTES = 100
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+PAGE_RECORDS = {"response", "continuation", "revisit"}
 CHUNK_SCHEMA = (
     "page_id long, record_type string, refers_to long, chunk int, data binary, "
     "payload_bytes long, payload_digest string, last boolean"
@@ -131,29 +132,38 @@ def records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes, bo
                     left, gap = -1, len(BLANK)
 
 
+def number_in(header: dict[str, str], name: str) -> int | None:
+    return int(header[name]) if name in header else None
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The chunks of every page record under ``path``, in order within each record.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-256) cover the payload up
     to and including the chunk; on the row marked ``last`` they are those of
     the whole payload. A revisit has one row, without data, and the figures
-    of the payload it stands for.
+    of the payload it stands for. Archives written by others may hold further
+    kinds of records, which are passed over; their pages have no page_id, and
+    their payloads begin with the HTTP header.
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece.as_py() + BLANK.encode() for batch in batches for piece in batch["value"])
-        page, number, length, digest = None, 0, 0, hashlib.sha256()
+        page, page_id, number, length, digest = None, None, 0, 0, hashlib.sha256()
         rows: list[tuple] = []
         held = 0
         for header, content, ended in records(pieces):
+            if header["warc-type"] not in PAGE_RECORDS:
+                continue
             if header["warc-type"] == "revisit":
-                known = header["warc-payload-digest"].removeprefix("sha256:")
-                page, refers_to = int(header["page-id"]), int(header["refers-to-page-id"])
-                rows.append((page, "revisit", refers_to, 0, None, int(header["payload-length"]), known, True))
+                if ended:
+                    known = header.get("warc-payload-digest", "").removeprefix("sha256:")
+                    numbers = [number_in(header, name) for name in ("page-id", "refers-to-page-id", "payload-length")]
+                    rows.append((numbers[0], "revisit", numbers[1], 0, None, numbers[2], known, True))
                 continue
             if header["warc-type"] == "response" and page != header["warc-record-id"]:
                 page, number, length, digest = header["warc-record-id"], 0, 0, hashlib.sha256()
-                page_id = int(header["page-id"])
+                page_id = number_in(header, "page-id")
             digest.update(content)
             length += len(content)
             last = ended and ("warc-segment-number" not in header or "warc-segment-total-length" in header)
