@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.shared import bound_batches
+from clicklens.llm.shared import bound_batches, frugal
 from clicklens.llm.words import among, split_words, window_hashes, window_starts, word_hashes
 
 # Bytes of benchmark text that tasks hold at once; more text takes more passes.
@@ -156,6 +156,6 @@ def contaminated(
                         }
                     )
 
-        return texts.mapInArrow(find, schema)
+        return texts.mapInArrow(frugal(find), schema)
 
     return reduce(DataFrame.union, map(compare, range(passes)))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.shared import bound_batches
+from clicklens.llm.shared import bound_batches, frugal
 
 UNKNOWN = "und"
 # Bytes that the network reads in one run; longer texts are read run by run.
@@ -183,4 +183,4 @@ def identify_languages(
     text = docs[text_column]
     rows = docs.select(docs[id_column].alias("id"), F.when(text.rlike(r"\p{L}"), text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return bound_batches(rows).mapInArrow(predict, f"id {kind}, lang_pred string, score double")
+    return bound_batches(rows).mapInArrow(frugal(predict), f"id {kind}, lang_pred string, score double")

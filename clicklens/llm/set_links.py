@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.components import connected_components
-from clicklens.llm.shared import bound_batches, store
+from clicklens.llm.shared import bound_batches, frugal, store
 from clicklens.llm.vector_links import smallest_reached
 from clicklens.llm.words import mix, split_words, window_hashes, word_hashes
 
@@ -87,7 +87,7 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
             )
 
     schema = "id long, content binary, sketch binary, choices array<array<bigint>>"
-    return store(bound_batches(texts).mapInArrow(describe, schema), "shingle-sets")
+    return store(bound_batches(texts).mapInArrow(frugal(describe), schema), "shingle-sets")
 
 
 def descend(sets: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def propose_groups(buckets: DataFrame, sets: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(reach[moved])], ["a", "b"])
 
     dealt = deal(buckets.join(sets.select("id", "sketch"), "id"), "bucket", F.col("n"))
-    return bound_batches(dealt).mapInArrow(propose, "a long, b long").distinct()
+    return bound_batches(dealt).mapInArrow(frugal(propose), "a long, b long").distinct()
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -235,8 +235,8 @@ def exact_links(groups: DataFrame, width: int, similarity: float) -> DataFrame:
             yield batch.drop_columns(["text"]).append_column("shingles", shingles)
 
     schema = "id long, component long, size long, copies long, shingles binary"
-    dealt = deal(bound_batches(groups).mapInArrow(attach, schema), "component", F.col("size"))
-    return store(dealt.mapInArrow(compare, "id long, links long, reach long"), "text-links")
+    dealt = deal(bound_batches(groups).mapInArrow(frugal(attach), schema), "component", F.col("size"))
+    return store(dealt.mapInArrow(frugal(compare), "id long, links long, reach long"), "text-links")
 
 
 def link_texts(docs: DataFrame, id_column: str, text_column: str, width: int = 5, similarity: float = 0.8) -> DataFrame:

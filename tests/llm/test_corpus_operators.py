@@ -161,6 +161,29 @@ def test_scores(spark):
         assert rows[i].score < 0
 
 
+@pytest.mark.parametrize("letters", [100, 10_000])
+def test_long_new_words_have_finite_scores(spark, letters):
+    word = "".join(random.Random(letters).choices("klmnopqrstuvwxyz", k=letters))
+    docs = spark.createDataFrame([(1, prose(300, 1)), (2, word), (3, f"{word} {word}")], "id long, text string")
+    rows = by_id(context_tree.score_texts(docs, "id", "text", F.col("id") == 1))
+    assert -10 * letters < rows[2].score < -letters / 2
+    # The word is no longer new when it comes again.
+    assert rows[2].score - 3 < rows[3].score < rows[2].score
+
+
+def test_repeated_windows_of_many_blocks():
+    from clicklens.llm.repeated_passages import repeated_windows
+
+    rng = np.random.default_rng(1)
+    blocks = [np.unique(rng.integers(0, 5000, 100, np.uint64)) for _ in range(30)]
+    flags = [rng.random(len(hashes)) < 0.1 for hashes in blocks]
+    seen = Counter(np.concatenate(blocks).tolist())
+    table = pa.table({"block": range(30), "hashes": [h.tobytes() for h in blocks], "repeated": [f.tobytes() for f in flags]})
+    found = {row["block"]: np.frombuffer(row["hashes"], np.uint64).tolist() for row in repeated_windows(table).to_pylist()}
+    expected = {i: [x for x, flag in zip(h.tolist(), f, strict=True) if flag or seen[x] > 1] for i, (h, f) in enumerate(zip(blocks, flags, strict=True))}
+    assert found == {i: hashes for i, hashes in expected.items() if hashes}
+
+
 def test_spelling_is_a_distribution(spark):
     # All single-byte words together, each with its closing space, cannot exceed 1.
     letters = pa.array([bytes([b]) for b in range(256) if b != 32])
@@ -226,6 +249,36 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/."""
     assert names == {2: ["GPL-2.0-or-later"], 3: ["GPL-3.0-or-later"], 4: ["MPL-2.0"], 5: ["MPL-2.0"]}
 
 
+@pytest.mark.parametrize("holder", ["the copyright holder", "the University of Somewhere", "Example Inc.", "Made-Up & Sons Ltd."])
+def test_bsd_licences_name_their_holder(spark, holder):
+    text = f"""Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of {holder} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    row = licences.find_licences(spark.createDataFrame([(1, text)], "id long, t string"), "id", "t").head()
+    assert row.licences == ["BSD-3-Clause"]
+
+
+def test_licence_titles_and_lesser_notices(spark):
+    lesser = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+    title = "\n                    GNU AFFERO GENERAL PUBLIC LICENSE\n                       Version 3, 19 November 2007\n\n Copyright"
+    texts = spark.createDataFrame([(1, lesser), (2, title)], "id long, t string")
+    names = {i: r.licences for i, r in by_id(licences.find_licences(texts, "id", "t")).items()}
+    assert names == {1: ["LGPL-2.1-or-later"], 2: ["AGPL-3.0-only"]}
+
+
 def test_licence_sentences_keep_their_order(spark):
     grant, keep = (licences.SENTENCES[x] for x in ("mit-grant", "mit-keep"))
     text = f"{grant.replace(' to deal', chr(10) + 'to deal')}:\n\n{keep}."
@@ -295,6 +348,21 @@ def test_archive_round_trip(spark, tmp_path, monkeypatch):
     assert {i: r.refers_to for i, r in last.items() if r.record_type == "revisit"} == {2: 1, 8: 7}
 
 
+def test_archives_of_others_are_read(spark, tmp_path):
+    """A made-up archive with records that are no pages."""
+    import gzip
+
+    kinds = [("warcinfo", b"software: none"), ("request", b"GET / HTTP/1.1"), ("response", b"HTTP/1.1 200 OK\r\n\r\n<p>"), ("metadata", b"x: y")]
+    data = b"".join(
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+        for kind, body in kinds
+    )
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(data))
+    rows = web_archive.read_archive(spark, str(tmp_path)).collect()
+    assert b"".join(r.data for r in rows) == kinds[2][1]
+    assert {(r.page_id, r.record_type) for r in rows} == {(None, "response")} and rows[-1]["last"]
+
+
 def test_empty_tables(spark):
     docs = documents(spark)[0].limit(0)
     assert repeated_passages.without_repeated_passages(docs, "text").count() == 0
