@@ -66,13 +66,14 @@ def token_counts(docs: DataFrame, id_column: str, text_column: str, tokenizer: s
     texts = texts.withColumn("content", F.unhex(F.sha2("text", 256)))
     known = read_cache(spark, cache).where(F.col("tokenizer") == version)
 
-    # Copies collapse before the shuffle, so a text held by a third of all
-    # rows sends one row per task.
-    missing = texts.join(known, "content", "left_anti").select("content", "text").dropDuplicates(["content"])
+    # Digests are looked up without their texts. Copies of a text collapse
+    # within each task before the one left of each is shuffled.
+    sizes = store(texts.select("id", "content", F.octet_length("text").cast("long").alias("n_bytes")), "text-digests")
+    lacking = store(sizes.select("content").distinct().join(known, "content", "left_anti"), "uncounted-digests")
+    missing = texts.select("content", "text").dropDuplicates(["content"]).join(lacking, "content", "left_semi")
     encode_texts(missing, model).select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode(
         "append"
     ).parquet(cache)
 
     counts = read_cache(spark, cache).where(F.col("tokenizer") == version).select("content", "n_tokens")
-    sizes = store(texts.select("id", "content", F.octet_length("text").cast("long").alias("n_bytes")), "text-digests")
     return sizes.join(counts, "content").select(F.col("id").alias(id_column), "n_bytes", "n_tokens")

@@ -86,6 +86,17 @@ def test_token_counts_and_cache(spark, tmp_path):
         assert spark.read.parquet(cache).count() == len({t or "" for t in texts.values()})
 
 
+def test_token_counts_with_a_partly_filled_cache(spark, tmp_path):
+    docs, texts = documents(spark)
+    model, cache = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", str(tmp_path / "cache")
+    assert token_counts.token_counts(docs.limit(0), "doc_id", "text", model, cache).count() == 0
+    few = by_id(token_counts.token_counts(docs.where("doc_id < 4"), "doc_id", "text", model, cache), "doc_id")
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert token_counts.token_counts(docs.union(nameless), "doc_id", "text", model, cache).count() == 2 * len(texts)
+    assert spark.read.parquet(cache).count() == len({t or "" for t in texts.values()})
+    assert few[1].n_tokens == few[2].n_tokens > 0
+
+
 def test_repeated_passages(spark):
     docs, texts = documents(spark)
     width = 35
@@ -137,15 +148,19 @@ def test_vector_links(spark):
     vectors = [rng.normal(size=8) for _ in range(60)] + [near + rng.normal(size=8) * 0.15 for _ in range(60)]
     rows = [(i, [float(x) for x in v], i % 2) for i, v in enumerate(vectors)]
     odd = [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [float("inf")] * 8]
-    rows += [(200 + i, v, 0) for i, v in enumerate(odd)] + [(300, rows[-1][1], None), (301, rows[-1][1], 1)]
+    # Copies, one of them longer, one under another label and one without any.
+    copied = rows[119][1]
+    rows += [(200 + i, v, 0) for i, v in enumerate(odd)] + [(300, copied, None), (302, copied, 0)]
+    rows += [(301, copied, 1), (303, copied, 1), (304, [2 * x for x in copied], 1), (305, rows[0][1], 0)]
     df = spark.createDataFrame(rows, "id long, v array<double>, label int")
     found = by_id(vector_links.link_vectors(df, "id", "v", "label"))
-    good = {i: (np.array(v) / np.linalg.norm(v), k) for i, v, k in rows if i < 200 or i == 301}
+    good = {i: (np.array(v) / np.linalg.norm(v), k) for i, v, k in rows if i < 200 or i > 300}
     for i, _, _ in rows:
         links = sum(j != i and k == good[i][1] and v @ good[i][0] >= 0.93 for j, (v, k) in good.items()) if i in good else 0
         assert found[i].n_links == links, i
     assert sum(r.n_links for r in found.values()) > 100
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
+    assert found[305].component_id == 0 and len({found[i].component_id for i in (119, 301, 303, 304)}) == 1
 
 
 def test_scores(spark):
