@@ -5,6 +5,7 @@ a grid on the leading ones, so that near vectors lie near in the sequence.
 The sequence is cut into blocks; intervals of blocks are joined recursively,
 and pairs of intervals that lie too far apart in any leading axis are
 dropped. The vectors of the block pairs that remain are compared exactly.
+Vectors of one label and direction are compared once, for all of them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,8 +72,8 @@ def principal_axes(vectors: DataFrame) -> np.ndarray | None:
     return np.linalg.eigh(total)[1][:, ::-1][:, :AXES]
 
 
-def vector_blocks(vectors: DataFrame, axes: np.ndarray, distance: float) -> DataFrame:
-    """Blocks of the grid order: (part, nth, label, ids, units, low, high), low and high per axis."""
+def place_vectors(vectors: DataFrame, axes: np.ndarray, distance: float) -> DataFrame:
+    """(id, label, content, cells, unit) of every usable vector, content a digest of the unit vector."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,14 +86,20 @@ def vector_blocks(vectors: DataFrame, axes: np.ndarray, distance: float) -> Data
                 {
                     "id": taken["id"],
                     "label": taken["label"],
+                    "content": pa.array([xxhash.xxh3_128_digest(unit.tobytes()) for unit in units], pa.binary()),
                     "cells": pa.array(cells.tolist(), pa.list_(pa.int32())),
                     "unit": pa.array([unit.tobytes() for unit in units], pa.binary()),
                 }
             )
 
     kind = vectors.schema["label"].dataType.simpleString()
-    placed = bound_batches(vectors).mapInArrow(place, f"id long, label {kind}, cells array<int>, unit binary")
-    placed = store(placed, "grid-cells")
+    schema = f"id long, label {kind}, content binary, cells array<int>, unit binary"
+    return store(bound_batches(vectors).mapInArrow(place, schema), "grid-cells")
+
+
+def vector_blocks(placed: DataFrame, axes: np.ndarray) -> DataFrame:
+    """Blocks of the grid order: (node, label, ids, copies, units, low, high), low and high per axis."""
+    kind = placed.schema["label"].dataType.simpleString()
     parts = max(1, placed.count() // (16 * BLOCK))
     order = ["label", "cells", "id"]
 
@@ -111,6 +119,7 @@ def vector_blocks(vectors: DataFrame, axes: np.ndarray, distance: float) -> Data
                             "nth": pa.array([nth]),
                             "label": rows["label"].slice(0, 1),
                             "ids": pa.array([rows["id"].to_pylist()]),
+                            "copies": pa.array([rows["copies"].to_pylist()]),
                             "units": pa.array([units.tobytes()], pa.binary()),
                             "low": pa.array([turned.min(axis=0).tolist()]),
                             "high": pa.array([turned.max(axis=0).tolist()]),
@@ -119,7 +128,7 @@ def vector_blocks(vectors: DataFrame, axes: np.ndarray, distance: float) -> Data
                     nth += 1
 
     ordered = placed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    schema = f"part long, nth long, label {kind}, ids array<long>, units binary, low array<double>, high array<double>"
+    schema = f"part long, nth long, label {kind}, ids array<long>, copies array<long>, units binary, low array<double>, high array<double>"
     blocks = store(ordered.mapInArrow(cut, schema), "grid-blocks")
     # Number the blocks along the whole sequence.
     counts = sorted(blocks.groupBy("part").count().collect())
@@ -158,18 +167,18 @@ def near_blocks(blocks: DataFrame, distance: float) -> DataFrame:
 
 
 def compare_blocks(row: dict, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors of a block pair that have links: their ids, links, and smallest linked id in reach."""
-    ids = np.array(row["a_ids"])
+    """Ids of a block pair, their links (a link to a vector with copies counts for each), and smallest linked id in reach."""
+    ids, copies = np.array(row["a_ids"]), np.array(row["a_copies"])
     left = np.frombuffer(row["a_units"]).reshape(len(ids), -1)
     if row["a"] == row["b"]:
         close = left @ left.T >= cosine
         np.fill_diagonal(close, False)
-        links = close.sum(axis=1)
+        links = close @ copies
         x, y = np.nonzero(np.triu(close))
     else:
-        others = np.array(row["b_ids"])
+        others, more = np.array(row["b_ids"]), np.array(row["b_copies"])
         close = left @ np.frombuffer(row["b_units"]).reshape(len(others), -1).T >= cosine
-        links = np.concatenate([close.sum(axis=1), close.sum(axis=0)])
+        links = np.concatenate([close @ more, copies @ close])
         x, y = np.nonzero(close)
         y = y + len(ids)
         ids = np.concatenate([ids, others])
@@ -209,7 +218,11 @@ def link_vectors(vectors: DataFrame, id_column: str, vector_column: str, label_c
         axes = np.pad(axes, ((0, 0), (0, AXES - axes.shape[1])))
     # Unit vectors of that cosine are this far apart, with room for rounding.
     distance = float(np.sqrt(2 - 2 * cosine)) + 1e-9
-    blocks = vector_blocks(compared, axes, distance)
+    placed = place_vectors(compared, axes, distance)
+    classes = placed.groupBy("label", "content").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
+    classes = store(classes, "vector-classes")
+    distinct = placed.drop("content").join(classes.select(F.col("class_id").alias("id"), "copies"), "id")
+    blocks = vector_blocks(store(distinct, "distinct-vectors"), axes)
     pairs = near_blocks(blocks, distance).select("a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,12 +235,20 @@ def link_vectors(vectors: DataFrame, id_column: str, vector_column: str, label_c
                 )
 
     sides = [
-        blocks.select(F.col("node").alias(x), F.col("ids").alias(f"{x}_ids"), F.col("units").alias(f"{x}_units")) for x in "ab"
+        blocks.select(F.col("node").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in ("ids", "copies", "units"))) for x in "ab"
     ]
     both = bound_batches(pairs.join(sides[0], "a").join(sides[1], "b"))
     links = store(both.mapInArrow(compare, "id long, links long, reach long"), "vector-links")
     components = connected_components(links.select(F.col("id").alias("a"), F.col("reach").alias("b")))
-    counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
-    out = rows.select("id").join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
-    component = F.coalesce("component", "id")
-    return out.select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    found = classes.join(links.groupBy(F.col("id").alias("class_id")).agg(F.sum("links").alias("links")), "class_id", "left")
+    # Stored, so that the joins below can split the rows of a vector with very many copies.
+    found = store(found.join(components.withColumnRenamed("node", "class_id"), "class_id", "left"), "vector-components")
+    members = placed.select("id", "label", "content").join(found, ["label", "content"])
+    out = rows.select("id").join(members, "id", "left")
+    component = F.coalesce("component", "class_id", "id")
+    return out.select(
+        "id",
+        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("id")).alias("kept"),
+    )
