@@ -109,7 +109,7 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = context_tree.score_texts(read(spark, data_dir, "documents"), "doc_id", "text", ~held_out(7, 2))
     scores = scores.withColumnRenamed("id", "doc_id")
     return scores.select(
-        "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 
 

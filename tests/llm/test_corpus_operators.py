@@ -174,6 +174,7 @@ def test_scores(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(w), sum(train[x] > 0 for x in w), total)
         assert rows[i].base_score == pytest.approx(base)
         assert rows[i].score < 0
+        assert rows[i].bits_per_byte == pytest.approx(-rows[i].score / np.log10(2) / (len((texts[i] or "").encode()) + 1))
 
 
 @pytest.mark.parametrize("letters", [100, 10_000])
