@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from clicklens.settings import run_dir
 
 # Text handed to a Python worker at once; a longer single text travels alone.
-BATCH_BYTES = 16 * 1024 * 1024
+BATCH_BYTES = 8 * 1024 * 1024
 
 
 def give_back() -> None:
