@@ -40,43 +40,50 @@ def windows(bounds: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.ndar
     return starts, window_hashes(hashes, width)[starts] if len(starts) else np.zeros(0, np.uint64)
 
 
-def tile(matches: list[tuple[int, int]], width: int) -> list[tuple[int, int, int]]:
+def free_runs(taken: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
+    """Start and length of every run of at least ``width`` words that are not taken."""
+    edges = np.flatnonzero(np.concatenate([[True], taken, [True]]))
+    lengths = np.diff(edges) - 1
+    wide = lengths >= width
+    return zip(edges[:-1][wide].tolist(), lengths[wide].tolist(), strict=True)
+
+
+def common_runs(places: np.ndarray, starts: np.ndarray, width: int) -> list[tuple[int, int, int]]:
+    """(-length, item start, diagonal) of all longest runs of consecutive matches."""
+    order = np.lexsort((starts, places - starts))
+    diagonals, starts = (places - starts)[order], starts[order]
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(diagonals) != 0) | (np.diff(starts) != 1)
+    first = np.flatnonzero(new)
+    lengths = np.diff(np.append(first, len(starts))) + width - 1
+    return list(zip((-lengths).tolist(), starts[first].tolist(), diagonals[first].tolist(), strict=True))
+
+
+def tile(places: np.ndarray, starts: np.ndarray, width: int) -> list[tuple[int, int, int]]:
     """Greedy tiles (document start, item start, length) from all shared windows.
 
-    ``matches`` are the (document, item) starts of equal windows of ``width``
-    words. Equal runs are diagonals of consecutive matches; the longest goes
-    first, ties by position, and what earlier tiles left of a run is tried again.
+    Equal windows of ``width`` words start at ``places`` of the document and
+    ``starts`` of the item. The longest common run goes first, ties by
+    position, and what earlier tiles left of a run is tried again, until no
+    ``width`` free words of the item lie together.
     """
-    runs: list[tuple[int, int, int]] = []
-    previous, length = None, 0
-    for diagonal, start in sorted((d - i, i) for d, i in matches):
-        if previous == (diagonal, start - 1):
-            length += 1
-        else:
-            if previous:
-                runs.append((-length, previous[1] + width - length, previous[0]))
-            length = width
-        previous = (diagonal, start)
-    if previous:
-        runs.append((-length, previous[1] + width - length, previous[0]))
+    runs = common_runs(places, starts, width)
     heapq.heapify(runs)
-    document: set[int] = set()
-    item: set[int] = set()
+    document = np.zeros(int(places.max()) + width, bool)
+    item = np.zeros(int(starts.max()) + width, bool)
     tiles = []
     while runs:
         length, start, diagonal = heapq.heappop(runs)
-        free = [i not in item and i + diagonal not in document for i in range(start, start - length)]
-        if all(free):
-            tiles.append((start + diagonal, start, -length))
-            item.update(range(start, start - length))
-            document.update(range(start + diagonal, start + diagonal - length))
+        here, there = slice(start, start - length), slice(start + diagonal, start + diagonal - length)
+        taken = item[here] | document[there]
+        if taken.any():
+            for begin, size in free_runs(taken, width):
+                heapq.heappush(runs, (-size, start + begin, diagonal))
             continue
-        begin = 0
-        for i, ok in enumerate([*free, False]):
-            if not ok:
-                if i - begin >= width:
-                    heapq.heappush(runs, (begin - i, start + begin, diagonal))
-                begin = i + 1
+        tiles.append((start + diagonal, start, -length))
+        item[here] = document[there] = True
+        if not any(free_runs(item, width)):
+            break
     return tiles
 
 
@@ -99,18 +106,21 @@ def tiled_items(items: Items, texts: pa.Array, width: int, min_coverage: float)
     bounds, hashes = plain_words(texts)
     starts, seeds = windows(bounds, hashes, width)
     hits = np.flatnonzero(among(seeds, items.seeds))
-    owners = np.searchsorted(bounds, starts[hits], side="right") - 1
-    pairs: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for hit, owner in zip(hits.tolist(), owners.tolist(), strict=True):
-        first, end = np.searchsorted(items.seeds, seeds[hit]), np.searchsorted(items.seeds, seeds[hit], side="right")
-        for k in range(first, end):
-            match = int(starts[hit] - bounds[owner]), int(items.starts[k])
-            pairs.setdefault((owner, int(items.items[k])), []).append(match)
-    for (owner, item), matches in pairs.items():
-        tiles = tile(matches, width)
-        coverage = sum(length for _, _, length in tiles) / int(items.sizes[item])
-        if coverage >= min_coverage:
-            yield owner, item, coverage, len(tiles), max(length for _, _, length in tiles)
+    places, first = starts[hits], np.searchsorted(items.seeds, seeds[hits])
+    times = np.searchsorted(items.seeds, seeds[hits], side="right") - first
+    owners, cuts = np.unique(np.searchsorted(bounds, places, side="right") - 1, return_index=True)
+    # One document at a time, so that only its matches are held.
+    for owner, a, b in zip(owners.tolist(), cuts, [*cuts[1:], len(hits)], strict=True):
+        n = times[a:b]
+        matches = np.repeat(first[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        where = np.repeat(places[a:b] - bounds[owner], n)
+        order = np.argsort(items.items[matches], kind="stable")
+        numbers, edges = np.unique(items.items[matches[order]], return_index=True)
+        for item, part in zip(numbers.tolist(), np.split(order, edges[1:]), strict=True):
+            tiles = tile(where[part], items.starts[matches[part]], width)
+            coverage = sum(length for _, _, length in tiles) / int(items.sizes[item])
+            if coverage >= min_coverage:
+                yield owner, item, coverage, len(tiles), max(length for _, _, length in tiles)
 
 
 def contaminated(
