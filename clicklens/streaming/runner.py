@@ -18,6 +18,7 @@ import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from clicklens.sources.replay import StoredTopic, TopicReplay
 from clicklens.settings import DEFAULTS, JobParams
 from clicklens.sources.topics import TopicLog
 from clicklens.streaming.jobs import DECODED_SCHEMA, Output, click_job_outputs, decoder_output
-from clicklens.streaming.sinks import BatchTableSink
+from clicklens.streaming.sinks import BatchTableSink, PassingTable
 
 # Open windows live in RocksDB on the executors' disks, so they may outgrow
 # memory; each micro-batch saves only what it changed.
@@ -55,8 +56,14 @@ class StreamRun:
         state_partitions: int | None = None,
         kafka_servers: str | None = None,
         topics_root: str | None = None,
+        forget_every: int | None = None,
     ):
-        """With ``topics_root``, outputs with a topic append every micro-batch to its stored topic there."""
+        """With ``topics_root``, outputs with a topic append every micro-batch to its stored topic there.
+
+        With ``forget_every``, tables between queries lose what all their
+        readers have finished, each time after so many micro-batches. A run
+        without end needs this; by default such tables are kept whole.
+        """
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.trigger = trigger
@@ -65,6 +72,9 @@ class StreamRun:
         self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.kafka_servers = kafka_servers
         self.topics_root = topics_root
+        self.forget_every = forget_every
+        # Queries that read a table between queries, by its name.
+        self.readers: dict[str, list[str]] = {}
         self.outputs: dict[str, Output] = {}
         self.sinks: dict[str, BatchTableSink] = {}
         self.queries: dict[str, StreamingQuery] = {}
@@ -87,9 +97,13 @@ class StreamRun:
     def table_path(self, name: str) -> str:
         return f"{self.folder}/tables/{name}"
 
+    def table_files(self, name: str) -> str:
+        """What to read of a table between queries."""
+        return f"{self.table_path(name)}/segment-*" if self.forget_every else self.table_path(name)
+
     def table_stream(self, name: str, schema) -> DataFrame:
         """Stream the rows a ``table`` output commits, batch by batch, exactly once."""
-        return self.spark.readStream.schema(schema).parquet(self.table_path(name))
+        return self.spark.readStream.schema(schema).parquet(self.table_files(name))
 
     def sink(self, name: str, attempt: str = "out") -> BatchTableSink:
         output = self.outputs[name]
@@ -117,7 +131,10 @@ class StreamRun:
                 writer = output.frame.writeStream.queryName(f"{output.name}-{time.monotonic_ns()}").outputMode(
                     output.mode
                 )
-                if output.kind == "table":
+                if output.kind == "table" and self.forget_every:
+                    done = partial(self.finished_segments, output.name)
+                    writer = writer.foreachBatch(PassingTable(self.spark, self.table_path(output.name), self.forget_every, done))
+                elif output.kind == "table":
                     writer = writer.format("parquet").option("path", self.table_path(output.name))
                 else:
                     sink = self.sink(output.name, attempt)
@@ -215,14 +232,42 @@ class StreamRun:
             {"start": "window_start", "end": "window_end"}
         )
 
-    def read_files(self, name: str) -> DataFrame:
-        """(file) of all input files that query ``name`` has finished, from its saved progress, as :func:`folder_and_file`."""
+    def last_read(self, name: str) -> int:
+        """Number of the last list of input files that query ``name`` has finished, -1 if none."""
         done = self.commits(name)
-        log = self.spark.read.text(f"{self.checkpoint(name)}/sources/0/*")
+        if not done:
+            return -1
+        # A few lines: a version, settings, and the offset of every source.
+        offset = F.get_json_object("value", "$.logOffset").cast("int")
+        saved = self.spark.read.text(f"{self.checkpoint(name)}/offsets/{max(done)}").select(offset.alias("n")).where("n is not null").head()
+        return saved["n"] if saved else -1
+
+    def read_files(self, name: str, before: int = 0) -> DataFrame:
+        """(file) of all input files that query ``name`` has finished, from its saved progress, as :func:`folder_and_file`.
+
+        The newest ``before`` lists of files are left out.
+        """
+        log = self.spark.read.schema("value string").text(f"{self.checkpoint(name)}/sources/0")
         entry = F.from_json("value", "path string, batchId long")
-        files = log.select(entry.alias("entry")).where(F.col("entry.batchId") <= max(done, default=-1))
+        files = log.select(entry.alias("entry")).where(F.col("entry.batchId") <= self.last_read(name) - before)
         return files.select(folder_and_file("entry.path").alias("file")).distinct()
 
+    def finished_segments(self, name: str, segments: list[str]) -> list[str]:
+        """Those of ``segments`` of table ``name`` that all its readers have finished.
+
+        A query that starts again looks at the files of its last micro-batch
+        once more, so these don't count as finished.
+        """
+        readers = self.readers.get(name, [])
+        left = segments if readers else []
+        for reader in readers:
+            if self.last_read(reader) < 1:
+                return []
+            folder = F.substring_index("file", "/", 1)
+            rows = self.read_files(reader, before=1).select(folder.alias("folder")).where(F.col("folder").isin(left)).distinct()
+            left = [row["folder"] for row in rows.collect()]
+        return left
+
     def flush_open_counts(self, name: str = "counts", attempt: str = "out") -> None:
         """Store the per-URL windows still open in a counts query's state as a final batch.
 
@@ -239,7 +284,7 @@ class StreamRun:
         """Everything output ``name`` stored, without the batch id."""
         output = self.outputs[name]
         if output.kind == "table":
-            return self.spark.read.schema(output.schema).parquet(self.table_path(name))
+            return self.spark.read.schema(output.schema).parquet(self.table_files(name))
         sink = BatchTableSink(f"{self.folder}/{attempt}/{name}")
         return sink.read(self.spark, output.schema).select(*output.schema.names)
 
@@ -268,5 +313,7 @@ def start_click_job(
     """
     run.start([decoder_output(records, read_log=read_log)], attempt=attempt)
     decoded = run.table_stream("decoded", DECODED_SCHEMA)
-    run.start(click_job_outputs(decoded, multiplicity, params, flush_on_idle), attempt=attempt)
+    outputs = click_job_outputs(decoded, multiplicity, params, flush_on_idle)
+    run.readers["decoded"] = [output.name for output in outputs]
+    run.start(outputs, attempt=attempt)
     return run

@@ -13,6 +13,7 @@ is also sent to a Kafka topic (at least once), appended to a stored topic
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,44 @@ class BatchTableSink:
         return spark.read.schema(full).parquet(self.path)
 
 
+class PassingTable:
+    """A table between two queries that holds only what is still to be read.
+
+    Every micro-batch becomes a segment, a folder that appears in one step. A
+    batch that is run again finds its segment and leaves it, so readers get
+    every row once. Each ``every`` batches, segments that ``finished`` names
+    are removed. Only segments written through this object are: those that
+    were left when an earlier session ended stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, every: int, finished: Callable[[list[str]], list[str]]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.every = every
+        self.finished = finished
+        self.segments: list[str] = []
+        fs.mkdirs(spark, self.path)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Before this batch is stored: all segments so far are of batches that will not run again.
+        if batch_id % self.every == 0 and self.segments:
+            self.forget()
+        name = f"segment-{batch_id}"
+        if fs.exists(self.spark, f"{self.path}/{name}"):
+            return
+        staged = f"{self.path}-staged/{fs.new_name()}"
+        batch.write.parquet(staged)
+        if not fs.rename(self.spark, staged, f"{self.path}/{name}"):
+            raise OSError(f"could not publish {name} in {self.path}")
+        self.segments.append(name)
+
+    def forget(self) -> None:
+        """Remove the segments that nobody needs any more."""
+        for name in self.finished(self.segments):
+            fs.delete_tree(self.spark, f"{self.path}/{name}")
+            self.segments.remove(name)
+
+
 def _print_lines(batches):
     import pyarrow as pa
 
