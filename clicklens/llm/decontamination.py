@@ -110,7 +110,7 @@ def tiled_items(items: Items, texts: pa.Array, width: int, min_coverage: float)
     times = np.searchsorted(items.seeds, seeds[hits], side="right") - first
     owners, cuts = np.unique(np.searchsorted(bounds, places, side="right") - 1, return_index=True)
     # One document at a time, so that only its matches are held.
-    for owner, a, b in zip(owners.tolist(), cuts, [*cuts[1:], len(hits)], strict=True):
+    for owner, a, b in zip(owners.tolist(), cuts, np.append(cuts, len(hits))[1:], strict=True):
         n = times[a:b]
         matches = np.repeat(first[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
         where = np.repeat(places[a:b] - bounds[owner], n)

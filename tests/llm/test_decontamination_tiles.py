@@ -54,3 +54,8 @@ def test_repetitive_texts_are_tiled_once():
     text = " ".join(["over and out"] * 20_000)
     found = list(tiled_items(Items([7], [item], 5), pa.array([text, None, ""]), 5, 0.5))
     assert found == [(0, 0, 1.0, 1, 120)]
+
+
+def test_texts_without_matches_have_no_tiles():
+    items = Items([7], ["one two three four five six"], 5)
+    assert list(tiled_items(items, pa.array(["nothing of that kind in here", None, ""]), 5, 0.5)) == []
