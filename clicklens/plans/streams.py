@@ -15,11 +15,10 @@ Run folders are created under the session's checkpoint directory
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from clicklens import schemas
 from clicklens.operators import joins, messages
@@ -396,43 +395,32 @@ def _idle_counts(spark: SparkSession, data_dir: str, name: str, live: bool) -> D
     with run:
         if live:
             clicks = jobs.clicks_of(jobs.live_clock(replay.stream()), "proc_time")
+            beats = jobs.heartbeat(spark)
         else:
-            clicks = jobs.with_read_times(jobs.clicks_of(replay.stream()), _read_log(spark, data_dir))
-        counts = idle_flush_counts(clicks, "proc_time")
-        schema = counts.schema
-        run.start([jobs.Output("counts", counts, schema)])
-        released = False
-        for i in _all_slices(replay):
-            # An empty slice makes no micro-batch.
-            if replay.release(i):
-                released = True
-                _wait_for(run, "counts", _read_input)
-        if released:
-            _wait_for(run, "counts", _flushed)
+            read_log = _read_log(spark, data_dir)
+            clicks = jobs.with_read_times(jobs.clicks_of(replay.stream()), read_log)
+            # The log's clock goes on from its last entry.
+            last = read_log.agg(F.unix_micros(F.max("proc_time"))).head()[0]
+            beats = jobs.heartbeat(spark, ahead=last - time.time_ns() // 1000 if last is not None else 0)
+        counts = idle_flush_counts(clicks, beats)
+        run.start([jobs.Output("counts", counts, counts.schema, timers=True)])
+        run.feed(replay, _all_slices(replay))
+        _wait_for_windows(run, "counts")
         run.stop()
     return run.read("counts")
 
 
-def _wait_for(run: StreamRun, name: str, done: Callable[[StreamingQueryProgress], bool]) -> None:
-    """Wait until a micro-batch of ``name`` that ends from now on is as ``done`` asks."""
+def _wait_for_windows(run: StreamRun, name: str, size: timedelta = timedelta(seconds=5)) -> None:
+    """Wait until the clock of ``name`` has passed the end of every window that holds a click read so far."""
     query = run.queries[name]
-    last = query.lastProgress
-    seen = last["batchId"] if last else -1
-    while query.isActive:
-        if any(done(p) for p in query.recentProgress if p["batchId"] > seen):
+    latest = max((p["eventTime"]["max"] for p in query.recentProgress if "max" in p["eventTime"]), default=None)
+    while latest and query.isActive:
+        watermark = query.lastProgress["eventTime"].get("watermark")
+        if watermark and datetime.fromisoformat(watermark) >= datetime.fromisoformat(latest) + size:
             return
         time.sleep(0.2)
-    raise query.exception() or RuntimeError(f"{name} was stopped before it had read its input")
-
-
-def _read_input(progress: StreamingQueryProgress) -> bool:
-    return progress["numInputRows"] > 0
-
-
-def _flushed(progress: StreamingQueryProgress) -> bool:
-    """Whether a batch had no input and left no open window in state."""
-    operators = progress["stateOperators"]
-    return not progress["numInputRows"] and bool(operators) and all(op["numRowsTotal"] == 0 for op in operators)
+    if latest:
+        raise query.exception() or RuntimeError(f"{name} was stopped before it had sent its windows")
 
 
 def url_counts_idle_flush(spark: SparkSession, data_dir: str) -> DataFrame:

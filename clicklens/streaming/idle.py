@@ -1,10 +1,11 @@
 """Processing-time window counts that are emitted even when input goes idle.
 
 Spark closes an append-mode window only when a later micro-batch moves the
-watermark past it, which needs new input. This operator instead keeps one
-counter per (url, window) in Spark's state store and arms a processing-time
-timeout for the moment the window's end will have passed; when it fires,
-the count is emitted once and the state removed, with or without new input.
+watermark past it, which needs new input. Here a heartbeat, a stream of rows
+that hold no click but only the time, moves the watermark at every trigger. So
+each window is sent once, as soon as the clock has passed its end, with or
+without new clicks. All windows are kept and sent by Spark's own aggregate, so
+many windows cost no more than those of a job whose input never ends.
 
 Clicks are counted per URL and window before the shuffle, one Arrow batch at
 a time, so the task that keeps the state of a hot URL gets a few partial
@@ -16,30 +17,18 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from clicklens.operators.windows import window_bounds
 from clicklens.settings import DEFAULTS
 
 # Functions of this module run in Python workers. Ship them by value, so the
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_OUT = StructType(
-    [
-        StructField("url", StringType()),
-        StructField("start_ms", LongType()),
-        StructField("end_ms", LongType()),
-        StructField("count", LongType()),
-    ]
-)
-_STATE = StructType([StructField("count", LongType()), StructField("end_ms", LongType())])
-
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -55,33 +44,15 @@ def batch_counts(batch: pa.RecordBatch) -> pa.Table:
     return counted.select(["url", "start_ms", "end_ms", "clock_ms_max", "clock_ms_count"]).rename_columns(names)
 
 
-def _count_window(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    url, start_ms = key
-    if state.hasTimedOut:
-        count, end_ms = state.get
-        state.remove()
-        yield pd.DataFrame({"url": [url], "start_ms": [start_ms], "end_ms": [end_ms], "count": [count]})
-        return
-    seen, latest, end_ms = 0, None, None
-    for batch in batches:
-        seen += int(batch["clicks"].sum())
-        newest = int(batch["clock_ms"].max())
-        latest = newest if latest is None else max(latest, newest)
-        end_ms = int(batch["end_ms"].iloc[0])
-    previous = state.get[0] if state.exists else 0
-    state.update((previous + seen, end_ms))
-    # The clock has reached `latest`; the window is final once it passes its end.
-    state.setTimeoutDuration(max(1, end_ms - latest))
-
-
-def idle_flush_counts(clicks: DataFrame, clock: str = "proc_time", size: str = DEFAULTS.count_window) -> DataFrame:
+def idle_flush_counts(clicks: DataFrame, beats: DataFrame, clock: str = "proc_time", size: str = DEFAULTS.count_window) -> DataFrame:
     """Per-URL processing-time window counts, each emitted once its end has passed.
 
-    Needs a processing-time trigger: timeouts are checked at every trigger,
-    also when no new records arrive. Clicks without a clock value are in no
-    window. A window sent is forgotten, so all its clicks must be read before
-    its timer fires. That always holds when ``clock`` is the time of the
-    micro-batch that counts the click (``current_timestamp()`` in this query).
+    ``beats`` streams the time in a column ``clock``, on the same clock as the
+    clicks (:func:`clicklens.streaming.jobs.heartbeat`). Clicks without a clock
+    value are in no window. A window sent is forgotten, so all its clicks must
+    be read before a micro-batch whose heartbeat is past its end. That always
+    holds when ``clock`` is the time of the micro-batch that counts the click
+    (``current_timestamp()`` in this query).
     """
     window = F.window(clock, size)
     keyed = clicks.where(F.col(clock).isNotNull()).select(
@@ -91,12 +62,8 @@ def idle_flush_counts(clicks: DataFrame, clock: str = "proc_time", size: str = D
         F.unix_millis(F.col(clock)).alias("clock_ms"),
     )
     partial = keyed.mapInArrow(_count_batches, "url string, start_ms long, end_ms long, clock_ms long, clicks long")
-    counted = partial.groupBy("url", "start_ms").applyInPandasWithState(
-        _count_window, _OUT, _STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
-    )
-    return counted.select(
-        "url",
-        F.timestamp_millis("start_ms").alias("window_start"),
-        F.timestamp_millis("end_ms").alias("window_end"),
-        "count",
-    )
+    counted = partial.select("url", F.timestamp_millis("clock_ms").alias(clock), "clicks")
+    nothing = beats.select(F.lit(None).cast("string").alias("url"), clock, F.lit(0).cast("long").alias("clicks"))
+    rows = counted.unionByName(nothing).withWatermark(clock, "0 seconds")
+    counts = rows.groupBy("url", F.window(clock, size).alias("window")).agg(F.sum("clicks").alias("count"))
+    return counts.where("count > 0").select("url", *window_bounds(), "count")

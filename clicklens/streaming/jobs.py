@@ -150,10 +150,15 @@ def url_counts(
     return messages.encode_counts(counts.where("count > 0").select("url", *windows.window_bounds(), "count"))
 
 
-def heartbeat(spark: SparkSession, clock: str = "proc_time") -> DataFrame:
-    """One row a second that holds no click, only the time of its micro-batch."""
+def heartbeat(spark: SparkSession, clock: str = "proc_time", ahead: int = 0) -> DataFrame:
+    """One row a second that holds no click, only the time of its micro-batch.
+
+    A replayed clock is ``ahead`` microseconds before the wall clock, or behind
+    it if that is negative.
+    """
     beats = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    return beats.select(F.lit(None).cast("string").alias("url"), F.current_timestamp().alias(clock))
+    now = F.timestamp_micros(F.unix_micros(F.current_timestamp()) + F.lit(ahead)) if ahead else F.current_timestamp()
+    return beats.select(F.lit(None).cast("string").alias("url"), now.alias(clock))
 
 
 def rescaled_counts(clicks: DataFrame, carried: DataFrame, clock: str = "proc_time", params: JobParams = DEFAULTS) -> DataFrame:

@@ -8,7 +8,10 @@ import os
 from collections import Counter
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicklens import schemas
 
 TABLES = ["click_records", "click_arrivals", "count_messages", "total_messages", "url_lookup", "web_clicks", "job_runs"]
 
@@ -67,3 +70,13 @@ def assert_same(left: Counter, right: Counter, label: str = "") -> None:
             f"{label}: {sum(left.values())} vs {sum(right.values())} rows; "
             f"only left: {only_l}; only right: {only_r}"
         )
+
+
+def click_records(spark: SparkSession, n: int) -> DataFrame:
+    """``n`` records of valid clicks, made up for the tests: one URL and one second each."""
+    value = F.format_string('{"url": "/%d", "time": 1}', "id")
+    columns = {"value": value.cast("binary"), "topic": F.lit("clicks"), "partition": (F.col("id") % 3).cast("int"), "offset": F.col("id")}
+    timestamp = F.timestamp_seconds(F.col("id") + 1_700_000_000)
+    rows = spark.range(n).withColumns(columns | {"timestamp": timestamp, "timestampType": F.lit(0)})
+    rows = rows.withColumns({"key": F.lit(None).cast("binary"), "headers": F.array().cast(schemas.RECORD["headers"].dataType)})
+    return rows.select(*schemas.RECORD.names)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicklens.plans import batch, duckdb_sql, streams
-from tests.helpers import assert_same, duck, duck_rows, spark_rows
+from tests.helpers import assert_same, click_records, duck, duck_rows, spark_rows
 
 FIXED = [
     "read_click_stream",
@@ -217,3 +217,25 @@ def test_decoder_stage_quarantines_what_batch_quarantines(spark, data_dir):
     valid = decoded.where("valid").select("topic", "partition", "offset", "url", "time", "event_time")
     want_clicks = batch.project_clicks(spark, data_dir).where("valid").drop("valid")
     assert_same(spark_rows(valid), spark_rows(want_clicks, valid.columns), "decoded clicks")
+
+
+def test_idle_windows_are_kept_by_the_built_in_aggregate(spark):
+    from clicklens import schemas
+    from clicklens.settings import run_dir
+    from clicklens.streaming import jobs
+    from clicklens.streaming.idle import idle_flush_counts
+    from clicklens.streaming.runner import StreamRun
+
+    folder = run_dir(spark, "many-idle-windows")
+    click_records(spark, 20_000).write.parquet(f"{folder}/topic")
+    run = StreamRun(spark, folder, trigger="1 second")
+    with run:
+        clicks = jobs.clicks_of(jobs.live_clock(spark.readStream.schema(schemas.RECORD).parquet(f"{folder}/topic")), "proc_time")
+        # A clock 10 minutes ahead closes the windows with the second micro-batch.
+        counts = idle_flush_counts(clicks, jobs.heartbeat(spark, ahead=600_000_000))
+        run.start([jobs.Output("counts", counts, counts.schema, timers=True)])
+        run.drain()
+        run.drain()
+        assert [op["operatorName"] for op in run.queries["counts"].lastProgress["stateOperators"]] == ["stateStoreSave"]
+    rows = run.read("counts")
+    assert rows.agg(F.count("*"), F.count_distinct("url"), F.sum("count")).head() == (20_000, 20_000, 20_000)
