@@ -208,3 +208,15 @@ def test_published_records_decode_back_to_the_click_log(spark, sf0001):
         if r["url"] is not None and r["clicked_at"] is not None
     )
     assert got == want
+
+
+def test_parts_of_the_read_log_do_not_grow_with_it(spark, monkeypatch, tmp_path):
+    from clicklens.operators import joins
+    from tests.helpers import click_records
+
+    monkeypatch.setattr(joins, "PART_RECORDS", 50)
+    click_records(spark, 1000).select("partition", "offset", F.col("timestamp").alias("arrived_at")).write.parquet(f"{tmp_path}/log")
+    log = spark.read.parquet(f"{tmp_path}/log")
+    timed = joins.with_arrival_clock(click_records(spark, 1000), log.union(log))
+    assert timed.rdd.getNumPartitions() == 41
+    assert timed.count() == 1000
