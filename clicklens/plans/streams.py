@@ -303,10 +303,11 @@ def topic_retention_job(spark: SparkSession, data_dir: str, retention: str = "1
     """
     run, replay = _replay(spark, data_dir, "topic_retention_job")
     topic = RetainedTopic(spark, f"{run.folder}/clicks")
+    query = replay.stream().writeStream.foreachBatch(topic.add).option("checkpointLocation", run.checkpoint("clicks"))
     for i in _all_slices(replay):
-        replay.release(i)
-    query = replay.stream(files_at_once=1).writeStream.foreachBatch(topic.add)
-    query.option("checkpointLocation", run.checkpoint("clicks")).trigger(availableNow=True).start().awaitTermination()
+        # Each slice is a micro-batch, whose files are stored side by side.
+        if replay.release(i):
+            query.trigger(availableNow=True).start().awaitTermination()
     if not topic.segments:
         return spark.createDataFrame([], "topic string, partition int, kept long, removed long, first_offset long, last_offset long")
     removed = topic.clean(retention)

@@ -17,6 +17,15 @@ from clicklens.sources import fs
 FILE_RECORDS = 2_000_000
 
 
+def merged_records(records: DataFrame, files: int) -> DataFrame:
+    """``records``, each once, in ``files`` parts in offset order, which keeps a file's range of offsets narrow.
+
+    Copies of a record come to the same part, so whole records are shuffled only once.
+    """
+    parts = records.repartitionByRange(files, *schemas.RECORD_KEY)
+    return parts.dropDuplicates(schemas.RECORD_KEY).sortWithinPartitions(*schemas.RECORD_KEY)
+
+
 class RetainedTopic:
     """The stored topic of one run.
 
@@ -65,17 +74,14 @@ class RetainedTopic:
         summary = f"{self.path}-removed/{len(self.segments)}-{fs.new_name()}"
         counts.fillna(0, ["removed"]).coalesce(1).write.parquet(summary)
         if self.segments and self.segments != [self.cleaned]:
-            self._replace(kept.dropDuplicates(schemas.RECORD_KEY))
+            self._replace(kept)
         return self.spark.read.schema("topic string, partition int, removed long").parquet(summary)
 
     def _replace(self, records: DataFrame) -> None:
         # Written beside the topic first, so that readers never find half of a segment.
         name = fs.new_name()
         merged, segment = f"{self.path}-merged/{name}", f"{self.path}/segment=merged-{name}"
-        # Rows of a file lie in offset order, which keeps its range of offsets narrow.
-        files = records.count() // FILE_RECORDS + 1
-        ordered = records.repartitionByRange(files, *schemas.RECORD_KEY).sortWithinPartitions(*schemas.RECORD_KEY)
-        ordered.write.parquet(merged)
+        merged_records(records, records.count() // FILE_RECORDS + 1).write.parquet(merged)
         for old in self.segments:
             fs.delete_tree(self.spark, old)
         fs.rename(self.spark, merged, segment)

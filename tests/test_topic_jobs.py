@@ -11,8 +11,8 @@ from clicklens.settings import run_dir
 from clicklens.sources import fs, tables
 from clicklens.sources.replay import StoredTopic, TopicReplay
 from clicklens.sources.topics import TopicLog
-from clicklens.streaming.retention import RetainedTopic
-from tests.helpers import assert_same, duck, duck_rows, spark_rows
+from clicklens.streaming.retention import RetainedTopic, merged_records
+from tests.helpers import assert_same, click_records, duck, duck_rows, spark_rows
 
 
 def test_results_are_appended_once_over_a_kill(spark, odd):
@@ -127,3 +127,12 @@ def test_positions_follow_files_and_rows(spark, odd, tmp_path):
     query = stored.stream().writeStream.foreachBatch(lambda rows, _: seen.extend(tuple(r) for r in rows.select(schemas.RECORD_KEY).collect()))
     query.option("checkpointLocation", f"{tmp_path}/reader").trigger(availableNow=True).start().awaitTermination()
     assert sorted(seen) == sorted(first)
+
+
+def test_merging_shuffles_records_once(spark):
+    records = click_records(spark, 3000)
+    merged = merged_records(records.union(records), 4)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    files = merged.select(F.spark_partition_id().alias("part"), *schemas.RECORD_KEY)
+    assert files.distinct().count() == 3000 and files.select("part").distinct().count() == 4
