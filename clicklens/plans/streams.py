@@ -53,9 +53,14 @@ def _replay(
     return StreamRun(spark, folder, trigger=DEFAULTS.trigger_interval), replay
 
 
+def _latest_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the job read each record last."""
+    return joins.latest_arrivals(tables.read_arrivals(spark, data_dir))
+
+
 def _read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the job read each record last, fixed for the run."""
-    return joins.hold_fixed(joins.latest_arrivals(tables.read_arrivals(spark, data_dir)))
+    """:func:`_latest_reads`, fixed for a run that joins it with its stream."""
+    return joins.hold_fixed(_latest_reads(spark, data_dir))
 
 
 def _fixed_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,8 +273,7 @@ def append_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The run is killed midway and restarted from its saved progress. Returns
     the appended messages, read from the topics.
     """
-    read_log = _read_log(spark, data_dir)
-    run, timed = _replay(spark, data_dir, "append_results_job", read_log=read_log)
+    run, timed = _replay(spark, data_dir, "append_results_job", read_log=_latest_reads(spark, data_dir))
     ordered = TopicReplay(spark, tables.read_records(spark, data_dir), f"{run.folder}/ordered", timed.batches).stage()
     run.topics_root = f"{run.folder}/topics"
     stored = {COUNTS_TOPIC: "count_messages", TOTAL_TOPIC: "total_messages"}
@@ -278,7 +282,7 @@ def append_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
         log.create(tables.read_records(spark, data_dir, table))
 
     def start() -> None:
-        clicks = jobs.with_read_times(jobs.clicks_of(timed.stream()), read_log)
+        clicks = jobs.clicks_of(timed.stream(), "proc_time")
         run.start([jobs.counts_output(clicks), jobs.totals_output(jobs.clicks_of(ordered.stream()))])
 
     with run:

@@ -49,9 +49,8 @@ def with_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
 
 def later_copies(positioned: DataFrame) -> DataFrame:
     """Places of the rows whose record stands earlier in the table too."""
-    keys = positioned.select(*schemas.RECORD_KEY, _POS)
-    repeated = keys.groupBy(*schemas.RECORD_KEY).agg(F.min(_POS).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(repeated, schemas.RECORD_KEY).where(F.col(_POS) > F.col("first")).select(_POS)
+    nth = F.row_number().over(W.partitionBy(*schemas.RECORD_KEY).orderBy(_POS))
+    return positioned.select(*schemas.RECORD_KEY, _POS).withColumn("nth", nth).where("nth > 1").select(_POS)
 
 
 class StoredTopic:
@@ -98,7 +97,9 @@ class TopicReplay:
         """The dump is cut into ``batches`` about equal slices, in table order.
 
         With ``read_log``, (partition, offset, proc_time), slices follow the
-        times at which an earlier run read the records. ``batch_of`` names a
+        times at which an earlier run read the records, and every record keeps
+        its time in a column ``proc_time``, null if it was never read. So the
+        log is joined once, not with every micro-batch. ``batch_of`` names a
         column of ``records`` that already says which micro-batch (0, 1, ...)
         each record belongs to; ``batches`` must then cover its largest value.
         """
@@ -111,6 +112,8 @@ class TopicReplay:
         self.batches = batches
         self.read_log = read_log
         self.schema: StructType = (records.drop(batch_of) if batch_of else records).schema
+        if read_log is not None:
+            self.schema = StructType([*self.schema.fields, read_log.schema["proc_time"]])
 
     @property
     def staging(self) -> str:
@@ -145,12 +148,9 @@ class TopicReplay:
         later = [(F.unix_micros("proc_time") > cut).cast("int") for cut in cuts or []]
         return F.coalesce(sum(later, F.lit(0)), F.lit(0))
 
-    def stream(self, files_at_once: int | None = None) -> DataFrame:
-        """A file stream over the released slices, with the dump's schema."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_at_once:
-            reader = reader.option("maxFilesPerTrigger", files_at_once)
-        return reader.parquet(f"{self.landing}/batch-*")
+    def stream(self) -> DataFrame:
+        """A file stream over the released slices, with the dump's schema and the read times if there are any."""
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.landing}/batch-*")
 
     def released(self, i: int) -> DataFrame | None:
         """The records of slice ``i`` once it is published, None if it holds none."""

@@ -129,6 +129,18 @@ def test_positions_follow_files_and_rows(spark, odd, tmp_path):
     assert sorted(seen) == sorted(first)
 
 
+def test_replayed_records_carry_their_read_time(spark, tmp_path):
+    click_records(spark, 90).write.parquet(f"{tmp_path}/topic")
+    records = spark.read.schema(schemas.RECORD).parquet(f"{tmp_path}/topic")
+    log = records.where("offset < 80").select("partition", "offset", F.expr("timestamp + INTERVAL 7 SECONDS").alias("proc_time"))
+    replay = TopicReplay(spark, records, f"{tmp_path}/replay", 3, log).stage()
+    assert all(replay.release(i) for i in range(3))
+    rows = [row for i in range(3) for row in replay.released(i).collect()]
+    assert len(rows) == 90
+    assert all((row.proc_time is None) if row.offset >= 80 else (row.proc_time - row.timestamp).seconds == 7 for row in rows)
+    assert "proc_time" in replay.stream().columns
+
+
 def test_merging_shuffles_records_once(spark):
     records = click_records(spark, 3000)
     merged = merged_records(records.union(records), 4)
