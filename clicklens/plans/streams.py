@@ -330,12 +330,11 @@ def rescale_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run therefore has one of its own: it reads the open windows of the first
     run as its first input, and of the topic only what that run had not read.
     """
-    read_log = _read_log(spark, data_dir)
-    first, replay = _replay(spark, data_dir, "rescale_and_resume", 2 * SEVERAL_BATCHES, read_log)
+    first, replay = _replay(spark, data_dir, "rescale_and_resume", 2 * SEVERAL_BATCHES, _latest_reads(spark, data_dir))
     first.state_partitions = 4
     released = 0
     with first:
-        first.start([jobs.counts_output(jobs.with_read_times(jobs.clicks_of(replay.stream()), read_log))])
+        first.start([jobs.counts_output(jobs.clicks_of(replay.stream(), "proc_time"))])
         while released < replay.batches // 2:
             first.feed(replay, [released])
             released += 1
@@ -346,7 +345,7 @@ def rescale_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = spark.readStream.schema("url string, window_start timestamp, window_end timestamp, count long").parquet(carried)
     placed = replay.stream().select("*", folder_and_file("_metadata.file_path").alias("file"))
     unread = placed.join(spark.read.parquet(done), "file", "left_anti").drop("file")
-    clicks = jobs.with_read_times(jobs.clicks_of(unread), read_log)
+    clicks = jobs.clicks_of(unread, "proc_time")
     with second:
         counts = jobs.rescaled_counts(clicks, windows)
         second.start([jobs.Output("counts", counts, jobs.COUNTS_SCHEMA)])
