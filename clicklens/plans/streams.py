@@ -167,14 +167,13 @@ def checkpoint_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     restart, tagged by output.
     """
     multiplicity = _fixed_multiplicity(spark, data_dir)
-    read_log = _read_log(spark, data_dir)
-    run, replay = _replay(spark, data_dir, "checkpoint_restart", read_log=read_log)
+    run, replay = _replay(spark, data_dir, "checkpoint_restart", read_log=_latest_reads(spark, data_dir))
     with run:
-        start_click_job(run, replay.stream(), multiplicity, attempt="before", read_log=read_log)
+        start_click_job(run, replay.stream(), multiplicity, attempt="before")
         run.feed(replay, [0, 1])
         if replay.release(2):
             run.kill_midway("decoded")
-        start_click_job(run, replay.stream(), multiplicity, attempt="after", read_log=read_log)
+        start_click_job(run, replay.stream(), multiplicity, attempt="after")
         run.drain()
         run.feed(replay, list(range(3, replay.batches)))
         run.stop()
