@@ -1,166 +1,234 @@
 """Scoring of texts with context-tree weighting over bytes.
 
-Every byte is coded as eight binary decisions. A decision's Krichevsky-
-Trofimov estimates in contexts of none up to DEPTH preceding bytes are mixed
-by the weights that the training text gives them. Texts are read as
-lower-case words, each followed by a space, and one end mark; contexts reach
-back to the space before the word. A word's probability mixes this spelling
-with how often the word occurs in the training texts and earlier in the text.
+Texts are read as lower-case words, each followed by a space, and one end
+mark. Every byte is coded as eight binary decisions. A decision's Krichevsky-
+Trofimov estimates in contexts of none up to DEPTH preceding bytes, which
+reach across words, are mixed by the weights that the training texts give
+them. A text's probability is the product over its bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.shared import blocks_of, bound_batches, document_blocks, open_block, store
+from clicklens.llm.shared import blocks_of, document_blocks, open_block, store
 from clicklens.llm.words import Words, split_words
 
-DEPTH = 4
+DEPTH = 5
+# Contexts of this length begin the branches of the tree that are weighed apart.
+SHORT = 2
+# Grams in the branches that are weighed together.
+PART_GRAMS = 100_000
 END = "\n"
 # No decision is surer than this.
 SURE = 1e-6
-LN10 = float(np.log(10))
-# Weight of a word's share in the text so far.
-RECENT = 0.2
-# Words scored at once, which bounds the memory of a task; a longer text is scored whole.
+# Words whose bytes are looked at together, which bounds the memory of a task.
 PART_WORDS = 200_000
-# Text in a block. Smaller blocks take less memory, but repeat more words.
-BLOCK_BYTES = 8 * 1024 * 1024
+# Neighbouring blocks share one list of grams: 2 to the power of this many.
+GROUP_BITS = 3
 
 
-def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct grams of the words, the gram at every byte, and where each word starts.
+def text_words(texts: pa.ChunkedArray) -> Words:
+    """Lower-case words of every text, and the end mark as its last."""
+    words = split_words(pc.ascii_lower(texts))
+    codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
+    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)])
+    return Words(words.bounds + np.arange(len(words.bounds)), codes, vocabulary)
+
+
+def word_runs(words: Words) -> Iterator[tuple[slice, pa.Array, np.ndarray, int]]:
+    """Runs of PART_WORDS words: (place, words, which begin a text, how many at the start only give context)."""
+    first = np.zeros(len(words.codes), bool)
+    first[words.bounds[:-1]] = True
+    for low in range(0, len(first), PART_WORDS):
+        high, back = low + PART_WORDS, max(0, low - DEPTH)
+        yield slice(low, high), words.vocabulary.take(pa.array(words.codes[back:high])), first[back:high], low - back
+
+
+def word_grams(words: pa.Array, first: np.ndarray | None = None, skip: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams of a run of words, the gram at every byte, and where each word starts.
 
     A word is its bytes and a closing space. A gram is a byte, lowest, below
-    the DEPTH bytes before it, which end at the space before the word.
+    the DEPTH bytes before it. Before a text there are only spaces. ``first``
+    tells which words begin a text: each one, if not given. The first ``skip``
+    words only give context.
     """
-    words = words.cast(pa.binary())
-    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    closed = pc.binary_join_element_wise(words.cast(pa.binary()), b"", b" ")
+    sizes = pc.binary_length(closed).to_numpy(zero_copy_only=False).astype(np.int64)
     starts = np.cumsum(sizes) - sizes
-    text = np.frombuffer(b" ".join([*words.to_pylist(), b""]), np.uint8)
-    offsets = np.arange(len(text)) - np.repeat(starts, sizes)
-    grams = text.astype(np.uint64)
+    text = np.frombuffer(closed.buffers()[2], np.uint8, sizes.sum())
+    begins = starts if first is None else starts[first]
+    grams = text.astype(np.int64)
     for depth in range(1, DEPTH + 1):
-        before = np.zeros(len(text), np.uint64)
+        before = np.full(len(text), 32, np.int64)
         before[depth:] = text[:-depth]
-        before[offsets < depth] = 0
-        before[offsets == depth - 1] = 32
-        grams |= before << np.uint64(8 * depth)
-    return *np.unique(grams, return_inverse=True), starts
+        for offset in range(depth):
+            early = begins + offset
+            before[early[early < len(text)]] = 32
+        grams |= before << (8 * depth)
+    encoded = pa.array(grams[starts[skip] :]).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), starts[skip:] - starts[skip]
 
 
-def block_grams(vocabulary: DataFrame) -> DataFrame:
-    """Distinct grams of every block of words: (block, gram, n), n counted in the texts to learn from."""
+def group_of(block: Column) -> Column:
+    return F.shiftright(block, GROUP_BITS).alias("group")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, words in blocks_of(batches):
-            grams, at, starts = word_grams(words["word"])
-            weights = np.repeat(words["n"].to_numpy(), np.diff(np.append(starts, len(at))))
-            n = np.bincount(at, weights, len(grams)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(grams), block)), pa.array(grams.astype(np.int64)), pa.array(n)], ["block", "gram", "n"]
-            )
 
-    return vocabulary.mapInArrow(count, "block long, gram long, n long")
+def group_grams(blocks: DataFrame) -> DataFrame:
+    """Grams of every group of blocks: (group, gram, n), n counted in the texts to learn from.
+
+    A gram comes more than once if the blocks of its group are read by several tasks.
+    """
+
+    def count(documents: pa.Table) -> Iterator[pa.Table]:
+        words = text_words(documents["text"])
+        learn = np.repeat(documents["learn"].to_numpy(), np.diff(words.bounds))
+        for run, *part in word_runs(words):
+            grams, at, starts = word_grams(*part)
+            weights = np.repeat(learn[run], np.diff(np.append(starts, len(at))))
+            yield pa.table({"gram": grams, "n": np.bincount(at, weights, len(grams)).astype(np.int64)})
 
+    def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, members in groupby(blocks_of(batches), lambda member: member[0] >> GROUP_BITS):
+            parts = pa.concat_tables([part for _, documents in members for part in count(documents)])
+            sums = parts.group_by("gram").aggregate([("n", "sum")])
+            found = pa.table({"group": np.full(len(sums), group), "gram": sums["gram"], "n": sums["n_sum"]})
+            yield from found.combine_chunks().to_batches()
 
-def log_gamma(x: Column) -> Column:
+    return blocks.mapInArrow(count_groups, "group long, gram long, n long")
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for positive x, by Stirling's series above 8."""
     y = x + 8.0
-    series = (y - 0.5) * F.log(y) - y + 0.5 * np.log(2 * np.pi).item() + 1 / (12 * y) - 1 / (360 * y * y * y)
+    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
     for k in range(8):
-        series = series - F.log(x + float(k))
+        series -= np.log(x + k)
     return series
 
 
-def weigh_contexts(decisions: DataFrame) -> DataFrame:
-    """Mix the estimates of all context lengths by context-tree weighting.
+def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
+
 
-    Takes (at, zeros, ones): how often each decision in a context of DEPTH
-    bytes was 0 and 1. ``at`` is the decision's node in the binary tree of a
-    byte, lowest, below the context, so its low bytes name the same decision
-    in a shorter context. Returns (at, chance), the chance of a 1.
+class Level(NamedTuple):
+    """The decisions in all contexts of one length.
 
-    From the longest contexts up, a context's block probability is half its
-    own Krichevsky-Trofimov one and half the product of its longer
-    contexts'. From the shortest down, each context adds its own estimate with
-    the weight that this gives it; a context that was never seen leaves the
-    chance as the one before it has it.
+    ``at`` is the decision's node in the binary tree of a byte, lowest, below
+    the context, so its low bytes name the same decision in a shorter context.
+    ``total`` is the logarithm of the weighted probability of the decisions
+    seen there, and ``share`` the part of it that the context's own estimate has.
     """
-    zeros, ones = F.col("zeros"), F.col("ones")
-    own = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi).item() - log_gamma(zeros + ones + 1)
-    levels = [store(decisions.select("at", "zeros", "ones", own.alias("total"), F.lit(1.0).alias("share")), "contexts")]
-    for depth in range(DEPTH, 0, -1):
-        shorter = F.col("at").bitwiseAND(256**depth - 1).alias("at")
-        sums = levels[0].groupBy(shorter).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("longer"))
-        sums = sums.withColumn("own", own)
-        both = F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("longer"))))
-        sums = sums.withColumn("total", both - np.log(2).item())
-        share = F.exp(F.col("own") - np.log(2).item() - F.col("total")).alias("share")
-        levels.insert(0, store(sums.select("at", "zeros", "ones", "total", share), "contexts"))
-    # Merge joins: compressed tables look small enough to broadcast when they are not.
-    above = None
-    for depth, level in enumerate(levels):
-        level = level.withColumn("estimate", (ones + 0.5) / (zeros + ones + 1))
-        if above is None:
-            level = level.withColumns({"given": F.lit(0.0), "left": F.lit(1.0), "before": F.lit(0.5)})
-        else:
-            level = level.withColumn("shorter", F.col("at").bitwiseAND(256**depth - 1)).join(above.hint("merge"), "shorter")
-        given, left, estimate = F.col("given"), F.col("left"), F.col("estimate")
-        chance = F.when(zeros + ones > 0, given + left * estimate).otherwise(F.col("before"))
-        above = level.select(
-            F.col("at").alias("shorter"),
-            (given + left * F.col("share") * estimate).alias("given"),
-            (left * (1 - F.col("share"))).alias("left"),
-            chance.alias("before"),
-        )
-    return above.select(F.col("shorter").alias("at"), F.least(F.greatest("before", F.lit(SURE)), F.lit(1 - SURE)).alias("chance"))
 
+    at: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    total: np.ndarray
+    share: np.ndarray
 
-def gram_scores(grams: DataFrame) -> DataFrame:
-    """log10 probability of each gram's byte after the bytes before it: (gram, score), from distinct (gram, n)."""
-    byte = F.col("gram").bitwiseAND(255)
-    # A byte is eight decisions, each at a node of its binary tree.
-    steps = [
-        F.struct(
-            (F.col("gram") - byte + F.shiftright(byte.bitwiseOR(256), 8 - i)).alias("at"),
-            (F.shiftright(byte, 7 - i).bitwiseAND(1) == 1).alias("one"),
-        )
-        for i in range(8)
-    ]
-    decisions = grams.select("gram", "n", F.inline(F.array(*steps)))
-    one = F.col("one")
-    counts = decisions.groupBy("at").agg(
-        F.sum(F.when(one, 0).otherwise(F.col("n"))).alias("zeros"), F.sum(F.when(one, F.col("n")).otherwise(0)).alias("ones")
-    )
-    found = decisions.join(weigh_contexts(counts).hint("merge"), "at")
-    return found.groupBy("gram").agg(F.sum(F.log10(F.when(one, F.col("chance")).otherwise(1 - F.col("chance")))).alias("score"))
-
-
-def word_scores(words: pa.ChunkedArray, known: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """log10 probability of every word, its closing space included, from the scores of all its grams."""
-    grams, at, starts = word_grams(words)
-    order = np.argsort(known)
-    score = scores[order][np.searchsorted(known[order], grams.astype(np.int64))]
-    return np.add.reduceat(score[at], starts)
 
+class Chances(NamedTuple):
+    """What contexts up to some length give a decision: ``given`` is settled, ``left`` is the weight of longer ones.
+
+    ``chance`` is that of a 1 if no longer context was seen.
+    """
 
-def earlier_shares(words: Words) -> np.ndarray:
-    """For every word of every text, its share among the words before it."""
-    texts = words.text_numbers()
-    keys = texts * len(words.vocabulary) + words.codes
-    order = np.argsort(keys, kind="stable")
-    places = np.arange(len(keys))
-    new = np.diff(keys[order], prepend=-1) != 0
-    earlier = np.empty(len(keys))
-    earlier[order] = places - np.maximum.accumulate(np.where(new, places, 0))
-    return earlier / np.maximum(1, places - words.bounds[texts])
+    given: np.ndarray
+    left: np.ndarray
+    chance: np.ndarray
+
+
+def shorten(level: Level, longest: int, shortest: int) -> list[tuple[Level, np.ndarray]]:
+    """Levels from the longest contexts to the shortest, each with its decisions' places in the next.
+
+    A context's weighted probability is half its own estimate and half the
+    product of its longer contexts'.
+    """
+    levels = []
+    for length in range(longest, shortest, -1):
+        at, place = np.unique(level.at & (256**length - 1), return_inverse=True)
+        levels.append((level, place))
+        zeros, ones, longer = (np.bincount(place, x, len(at)) for x in (level.zeros, level.ones, level.total))
+        own = log_estimate(zeros, ones)
+        total = np.logaddexp(own, longer) - np.log(2)
+        level = Level(at, zeros, ones, total, np.exp(own - np.log(2) - total))
+    return [*levels, (level, np.arange(len(level.at)))]
+
+
+def lengthen(levels: list[tuple[Level, np.ndarray]], chances: Chances) -> Chances:
+    """Add the estimates of longer and longer contexts to what the shortest give.
+
+    A context that was never seen leaves the chance as it is.
+    """
+    for level, place in reversed(levels):
+        given, left, chance = (x[place] for x in chances)
+        seen = level.zeros + level.ones
+        estimate = (level.ones + 0.5) / (seen + 1)
+        chance = np.where(seen > 0, given + left * estimate, chance)
+        chances = Chances(given + left * level.share * estimate, left * (1 - level.share), chance)
+    return chances
+
+
+def gram_level(grams: np.ndarray, n: np.ndarray) -> tuple[Level, np.ndarray, np.ndarray]:
+    """Decisions in the longest contexts, and the place and outcome of the eight decisions of every gram."""
+    byte, step = grams & 255, np.arange(8)[:, None]
+    one = (byte >> (7 - step) & 1).astype(bool)
+    at, place = np.unique(grams - byte + ((byte | 256) >> (8 - step)), return_inverse=True)
+    ones = np.bincount(place.ravel(), (one * n).ravel(), len(at))
+    zeros = np.bincount(place.ravel(), (~one * n).ravel(), len(at))
+    return Level(at, zeros, ones, log_estimate(zeros, ones), np.ones(len(at))), place.reshape(one.shape), one
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """log10 probability of each gram's byte after the bytes before it: (gram, score), from distinct (gram, n).
+
+    The tree is cut into branches at the contexts of SHORT bytes. Branches are
+    weighed side by side; the contexts above them are few in any text.
+    """
+    grams = store(grams, "gram-counts")
+    parts = grams.count() // PART_GRAMS + 1
+
+    def part_of(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.shiftright(column, 8).bitwiseAND(256**SHORT - 1)), F.lit(parts)).alias("part")
+
+    def weigh_branches(part: pa.Table) -> pa.Table:
+        level, _, _ = gram_level(part["gram"].to_numpy(), part["n"].to_numpy())
+        return pa.table(shorten(level, DEPTH, SHORT)[-1][0]._asdict())
+
+    def weigh_top(tops: pa.Table) -> pa.Table:
+        levels = shorten(Level(*(tops[name].to_numpy() for name in Level._fields)), SHORT, 0)
+        start = np.ones(len(levels[-1][0].at))
+        return pa.table({"at": tops["at"], **lengthen(levels, Chances(0 * start, start, start / 2))._asdict()})
+
+    def score(part: pa.Table, tops: pa.Table) -> pa.Table:
+        level, place, one = gram_level(part["gram"].to_numpy(), part["n"].to_numpy())
+        levels = shorten(level, DEPTH, SHORT)[:-1]
+        tops = tops.sort_by("at")
+        chances = lengthen(levels, Chances(*(tops[name].to_numpy() for name in Chances._fields)))
+        chance = np.clip(chances.chance, SURE, 1 - SURE)[place]
+        return pa.table({"gram": part["gram"], "score": np.log10(np.where(one, chance, 1 - chance)).sum(axis=0)})
+
+    numbers = "at long, zeros double, ones double, total double, share double"
+    tops = grams.groupBy(part_of("gram")).applyInArrow(weigh_branches, numbers)
+    tops = tops.groupBy().applyInArrow(weigh_top, "at long, given double, left double, chance double")
+    return grams.groupBy(part_of("gram")).cogroup(tops.groupBy(part_of("at"))).applyInArrow(score, "gram long, score double")
+
+
+def word_scores(words: pa.Array, known: np.ndarray, scores: np.ndarray, first: np.ndarray | None = None, skip: int = 0) -> np.ndarray:
+    """log10 probability of every word, its closing space included, from the scores of all grams of the run."""
+    grams, at, starts = word_grams(words, first, skip)
+    order = np.argsort(known, kind="stable")
+    score = scores[order][np.searchsorted(known, grams, sorter=order)]
+    return np.add.reduceat(score[at], starts)
 
 
 def block_words(blocks: DataFrame) -> DataFrame:
@@ -168,7 +236,7 @@ def block_words(blocks: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, documents in blocks_of(batches):
-            words = split_words(pc.ascii_lower(documents["text"]))
+            words = text_words(documents["text"])
             learn = documents["learn"].to_numpy()
             del documents
             size = len(words.vocabulary)
@@ -188,90 +256,61 @@ def score_texts(docs: DataFrame, id_column: str, text_column: str, learn: Column
     Returns (id, n_tokens, n_known, train_tokens, base_score, score,
     bits_per_byte).
     Tokens are the lower-case words and one end mark. ``score`` is the
-    model's log10 probability of the text; ``base_score`` that of its tokens
-    by their own training counts, plus one each. ``bits_per_byte`` is the code
-    length that ``score`` gives, spread over the UTF-8 bytes of the text and
-    its end mark. Null texts have the end mark only. With no text to learn from, every decision is even.
+    context tree's log10 probability of the text; ``base_score`` that of its
+    tokens by their own training counts, plus one each. ``bits_per_byte`` is
+    the code length that ``score`` gives, spread over the UTF-8 bytes of the
+    text and its end mark. Null texts have the end mark only. With no text to
+    learn from, every decision is even.
     """
-    spark = docs.sparkSession
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = document_blocks(rows, "score-blocks", BLOCK_BYTES)
-    # A word keeps the blocks that it occurs in, so its score finds the way back without a join.
-    places = F.collect_list(F.struct("block", "code")).alias("places")
-    vocabulary = document_blocks(block_words(blocks).groupBy("word").agg(F.sum("n").alias("n"), places), "vocabulary", BLOCK_BYTES)
-    ends = rows.where("learn").count()
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in blocks_of(batches):
-            n = words["n"].to_numpy()
-            yield pa.RecordBatch.from_pydict({"total": [int(n.sum())], "used": [int(np.count_nonzero(n))]})
-
-    counted = vocabulary.mapInArrow(count_words, "total long, used long")
-    total, distinct = counted.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("used"), F.lit(0))).head()
-    total, distinct = total + ends, distinct + (ends > 0)
-
-    end_grams = word_grams(pa.array([END]))[0].tolist()
-    end_rows = spark.createDataFrame([(None, gram, ends) for gram in end_grams], "block long, gram long, n long")
-    # A gram keeps its blocks of words, as a word does its blocks of texts.
-    grams = block_grams(vocabulary).union(end_rows).groupBy("gram")
-    grams = store(grams.agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "grams")
-    spelled_grams = store(gram_scores(grams.select("gram", "n")), "gram-scores")
-    end_spelling = spelled_grams.where(F.col("gram").isin(end_grams)).agg(F.sum("score")).head()[0]
-    # As many words are new, as a rule, as there were distinct ones in training.
-    spelled = distinct / (total + distinct) if total else 1.0
-
-    def mix(spelling: np.ndarray, known: np.ndarray, earlier: np.ndarray | float, first: np.ndarray | bool) -> np.ndarray:
-        # In logarithms, as the spelling of a long new word is rarer than any number above 0.
-        with np.errstate(divide="ignore"):
-            still = np.logaddexp(np.log(spelled) + spelling * LN10, np.log((1 - spelled) * known / max(1, total)))
-            return np.where(first, still, np.logaddexp(np.log(1 - RECENT) + still, np.log(RECENT * earlier))) / LN10
-
-    def score_words(block: pa.Table, found: pa.Table) -> pa.Table:
-        words = open_block(block["documents"][0].as_py())
-        spelling = word_scores(words["word"], found["gram"].to_numpy(), found["score"].to_numpy())
-        places = words["places"].combine_chunks()
-        sizes = places.value_lengths().to_numpy()
-        block, code = places.flatten().flatten()
-        known = np.repeat(words["n"].to_numpy(), sizes)
-        return pa.table({"block": block, "code": code, "known": known, "spelling": np.repeat(spelling, sizes)})
-
-    back = grams.join(spelled_grams.hint("merge"), "gram").select(F.explode("blocks").alias("block"), "gram", "score")
-    schema = "block long, code int, known long, spelling double"
-    found = vocabulary.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(score_words, schema)
+    blocks = document_blocks(rows, "score-blocks")
+
+    same = Window.partitionBy("word")
+    known, leads = F.sum("n").over(same).alias("known"), (F.min("block").over(same) == F.col("block")).alias("leads")
+    # A block knows the count of words that only its own texts have.
+    words = block_words(blocks).select("block", "code", "n", known, leads).where("leads or known > n")
+    words = store(words.select("block", "code", "known", "leads", (F.col("known") > F.col("n")).alias("elsewhere")), "word-counts")
+    total, distinct = words.where("leads and known > 0").agg(F.coalesce(F.sum("known"), F.lit(0)), F.count("*")).head()
     base = np.log10(total + distinct + 1)
 
-    def text_sums(words: Words, known: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-        """Known words, base score and score of every text, end marks left out."""
-        texts, known, spelling = words.text_numbers(), known[words.codes], spelling[words.codes]
-        first = np.arange(len(texts)) == words.bounds[texts]
-        score = mix(spelling, known, earlier_shares(words), first)
-        size = len(words.bounds) - 1
-        return np.stack([np.bincount(texts, values, size) for values in (known > 0, np.log10(known + 1), score)])
-
-    def add_up(block: pa.Table, found: pa.Table) -> pa.Table:
-        documents = open_block(block["documents"][0].as_py())
-        words, ids = split_words(pc.ascii_lower(documents["text"])), documents["id"]
+    grams = store(group_grams(blocks), "grams")
+    scores = gram_scores(grams.groupBy("gram").agg(F.sum("n").alias("n")))
+    # What a group needs to score its texts: counts of the words of each block, and scores of its grams.
+    word_rows = words.where("elsewhere").select(group_of(F.col("block")), "block", F.col("code").cast("long").alias("key"), F.col("known").cast("double").alias("value"))
+    gram_rows = grams.join(scores.hint("merge"), "gram").select("group", F.lit(None).cast("long"), "gram", "score")
+
+    def score_block(documents: pa.Table, counts: pa.Table, grams: np.ndarray, scores: np.ndarray) -> pa.Table:
+        words = text_words(documents["text"])
+        learn = np.repeat(documents["learn"].to_numpy(), np.diff(words.bounds))
+        known = np.bincount(words.codes[learn], minlength=len(words.vocabulary)).astype(float)
+        known[counts["key"].to_numpy()] = counts["value"].to_numpy()
+        known = known[words.codes]
+        score = np.concatenate([word_scores(part, grams, scores, *context) for _, part, *context in word_runs(words)])
         n_bytes = pc.fill_null(pc.binary_length(documents["text"]), 0).to_numpy()
-        del documents
-        known, spelling = np.zeros(len(words.vocabulary)), np.zeros(len(words.vocabulary))
-        codes = found["code"].to_numpy()
-        known[codes], spelling[codes] = found["known"].to_numpy(), found["spelling"].to_numpy()
-        sizes = np.diff(words.bounds)
-        sums = [text_sums(part, known, spelling) for part in words.parts(PART_WORDS)]
-        n_known, base_score, score = np.concatenate(sums, axis=1) if sums else np.zeros((3, 0))
-        score = score + mix(end_spelling, ends, 0.0, sizes == 0)
+        n_tokens = np.diff(words.bounds)
+        # Every text has its end mark, so no sum is empty.
+        n_known, base_score, score = (np.add.reduceat(x, words.bounds[:-1]) for x in ((known > 0).astype(np.int64), np.log10(known + 1), score))
         return pa.table(
             {
-                "id": ids,
-                "n_tokens": pa.array(sizes + 1, pa.int64()),
-                "n_known": pa.array(n_known.astype(np.int64) + (ends > 0)),
-                "train_tokens": pa.array(np.full(len(sizes), total), pa.int64()),
-                "base_score": pa.array(base_score + np.log10(ends + 1) - (sizes + 1) * base),
-                "score": pa.array(score),
-                "bits_per_byte": pa.array(-score * np.log2(10) / (n_bytes + 1.0)),
+                "id": documents["id"],
+                "n_tokens": n_tokens,
+                "n_known": n_known,
+                "train_tokens": np.full(len(n_tokens), total),
+                "base_score": base_score - n_tokens * base,
+                "score": score,
+                "bits_per_byte": -score * np.log2(10) / (n_bytes + 1.0),
             }
         )
 
+    def score_group(blocks: pa.Table, found: pa.Table) -> pa.Table:
+        spelled = found.filter(pc.is_null(found["block"])).sort_by("key")
+        grams, scores = spelled["key"].to_numpy(), spelled["value"].to_numpy()
+        return pa.concat_tables(
+            score_block(open_block(documents.as_py()), found.filter(pc.equal(found["block"], block)), grams, scores)
+            for block, documents in zip(blocks["block"], blocks["documents"], strict=True)
+        )
+
     schema = "id {}, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     schema = schema.format(rows.schema["id"].dataType.simpleString())
-    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(add_up, schema)
+    groups = blocks.groupBy(group_of(F.col("block")))
+    return groups.cogroup(word_rows.union(gram_rows).groupBy("group")).applyInArrow(score_group, schema)

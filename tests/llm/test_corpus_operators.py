@@ -180,11 +180,13 @@ def test_scores(spark):
 @pytest.mark.parametrize("letters", [100, 10_000])
 def test_long_new_words_have_finite_scores(spark, letters):
     word = "".join(random.Random(letters).choices("klmnopqrstuvwxyz", k=letters))
-    docs = spark.createDataFrame([(1, prose(300, 1)), (2, word), (3, f"{word} {word}")], "id long, text string")
+    copies = [(i, " ".join([word] * (i - 1))) for i in (2, 3, 4)]
+    docs = spark.createDataFrame([(1, prose(300, 1)), *copies], "id long, text string")
     rows = by_id(context_tree.score_texts(docs, "id", "text", F.col("id") == 1))
     assert -10 * letters < rows[2].score < -letters / 2
-    # The word is no longer new when it comes again.
-    assert rows[2].score - 3 < rows[3].score < rows[2].score
+    # The model is that of the training texts alone, so every copy of the word costs the same.
+    assert rows[3].score < rows[2].score - letters / 2
+    assert rows[4].score - rows[3].score == pytest.approx(rows[3].score - rows[2].score)
 
 
 def test_repeated_windows_of_many_blocks():
@@ -211,6 +213,66 @@ def test_spelling_is_a_distribution(spark):
     assert 0.1 < (10**scores).sum() <= 1
 
 
+def test_scores_are_those_of_the_context_tree(spark):
+    texts = {1: "abba cab abba", 2: "cab abba ab", 3: "abba cab", 4: "zu abba", 5: None}
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    rows = by_id(context_tree.score_texts(docs, "id", "text", F.col("id") < 3))
+
+    def decisions(text):
+        """Every bit of the text, with the bits before it in its byte and the bytes before that."""
+        data = b" " * context_tree.DEPTH + "".join(f"{word} " for word in [*split(text or ""), "\n"]).encode()
+        for i in range(context_tree.DEPTH, len(data)):
+            bits = f"{data[i]:08b}"
+            yield from ((data[i - context_tree.DEPTH : i], bits[:k], int(bits[k])) for k in range(8))
+
+    seen = Counter()
+    for i in (1, 2):
+        for context, before, bit in decisions(texts[i]):
+            seen.update((context[k:], before, bit) for k in range(len(context) + 1))
+
+    def estimate(zeros, ones):
+        odds = [(k + 0.5) / (k + 1 + other) for count, other in ((zeros, 0), (ones, zeros)) for k in range(count)]
+        return float(np.prod(odds))
+
+    def weighted(context, before):
+        """Probability of the seen decisions in a context and all longer ones."""
+        counts = [seen[context, before, bit] for bit in (0, 1)]
+        own = estimate(*counts)
+        if len(context) == context_tree.DEPTH:
+            return own
+        longer = {c for c, b, _ in seen if b == before and len(c) == len(context) + 1 and c.endswith(context)}
+        return own / 2 + float(np.prod([weighted(c, before) for c in longer])) / 2
+
+    def chance(context, before, bit):
+        """Each context's estimate by its part of the weighted probability, from none to the longest one seen."""
+        found, left, last = 0.0, 1.0, 0.5
+        for k in range(len(context), -1, -1):
+            zeros, ones = (seen[context[k:], before, b] for b in (0, 1))
+            if zeros + ones:
+                now = (ones + 0.5) / (zeros + ones + 1)
+                part = 1.0 if k == 0 else estimate(zeros, ones) / 2 / weighted(context[k:], before)
+                last = found + left * now
+                found, left = found + left * part * now, left * (1 - part)
+        return last if bit else 1 - last
+
+    for i, text in texts.items():
+        assert rows[i].score == pytest.approx(sum(np.log10(chance(*decision)) for decision in decisions(text))), i
+    # Word order counts, across words too.
+    assert rows[3].score > rows[4].score
+
+
+def test_contexts_reach_across_runs_of_words(monkeypatch):
+    words = context_tree.text_words(pa.chunked_array([["a b c d e f g h", None, "", "i jk a b", "a b c d e f g"]]))
+
+    def grams():
+        found = [context_tree.word_grams(*run) for _, *run in context_tree.word_runs(words)]
+        return np.concatenate([distinct[at] for distinct, at, _ in found]).tolist()
+
+    whole = grams()
+    monkeypatch.setattr(context_tree, "PART_WORDS", 3)
+    assert grams() == whole
+
+
 def test_long_contexts_last_in_varied_text(spark):
     signs = "abcdefghijklmnopqrstuvwxyz0123456789!#$%&()*+,-./:;<=>?@[]^_{|}~"
     draw = random.Random(5)
